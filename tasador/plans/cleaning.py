@@ -169,9 +169,3 @@ def silver_from_raw(raw: DataFrame, cfg: RunConfig) -> DataFrame:
     trimmed = trim_listings(prepared, price_bounds(prepared, cfg), area_bounds(prepared, cfg))
     return build_silver(latest_per_listing(trimmed), cfg)
 
-
-__all__ = [
-    "prepare_listings", "reject_listings", "price_bounds", "area_bounds",
-    "trim_listings", "latest_per_listing", "build_silver", "silver_from_raw",
-    "rules",
-]

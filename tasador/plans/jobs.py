@@ -83,7 +83,7 @@ def rejected_listings_job(spark: SparkSession, data_dir: str, config: RunConfig
     """Rejected rows, written to the quarantine table and read back."""
     wh = Warehouse.in_shared_dir(spark)
     rejected = cleaning.reject_listings(listings(spark, data_dir))
-    return wh.overwrite(rejected, "bronze", "quarantine_listings")
+    return wh.overwrite(rejected, "quarantine", "rejected_listings")
 
 
 def price_bounds_by_operation_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
@@ -223,3 +223,316 @@ def weekday_publication_counts_job(spark: SparkSession, data_dir: str, config: R
 
 def approx_median_by_zone_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
     return market.approx_median_by_zone(_star(spark, data_dir, config).wide())
+
+
+# Exploration ---------------------------------------------------------------
+
+def _raw(spark, data_dir):
+    return listings(spark, data_dir)
+
+
+def null_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tasador.operators.profiling import null_profile
+
+    return null_profile(listings(spark, data_dir))
+
+
+def null_profile_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tasador.operators.profiling import null_profile
+
+    return null_profile(read_table(spark, data_dir, "events"))
+
+
+def schema_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tasador.operators.profiling import schema_profile
+
+    return schema_profile(listings(spark, data_dir))
+
+
+def operation_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tasador.operators.profiling import value_distribution
+
+    return value_distribution(listings(spark, data_dir), "tipo_de_operacion", 4)
+
+
+def currency_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tasador.operators.profiling import value_distribution
+
+    return value_distribution(listings(spark, data_dir), "moneda", 4)
+
+
+def condition_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tasador.operators.profiling import value_distribution
+
+    return value_distribution(listings(spark, data_dir), "estado", 2)
+
+
+def rooms_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tasador.plans.exploration import rooms_distribution
+
+    return rooms_distribution(listings(spark, data_dir))
+
+
+def frequent_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tasador.operators.profiling import frequent_values
+
+    return frequent_values(listings(spark, data_dir), "zona", 0.5)
+
+
+def numeric_typed_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tasador.plans.exploration import numeric_typed
+
+    return _view(numeric_typed(listings(spark, data_dir)), "properties_clean")
+
+
+def coarse_usd_listings_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    from tasador.plans.exploration import coarse_usd, numeric_typed
+
+    cfg = resolve(spark, config)
+    return _view(coarse_usd(numeric_typed(listings(spark, data_dir)), cfg), "properties_usd")
+
+
+def eda_price_bounds_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    from tasador.plans.exploration import coarse_bounds
+
+    return coarse_bounds(coarse_usd_listings_job(spark, data_dir, config))
+
+
+def eda_trimmed_listings_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    from tasador.plans.exploration import eda_trimmed
+
+    cfg = resolve(spark, config)
+    return _view(eda_trimmed(listings(spark, data_dir), cfg), "properties_clean_2")
+
+
+def price_quantiles_by_currency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tasador.plans.exploration import price_quantiles_by_currency
+
+    return price_quantiles_by_currency(listings(spark, data_dir))
+
+
+def area_summary_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    from tasador.plans.exploration import area_summary
+
+    return area_summary(eda_trimmed_listings_job(spark, data_dir, config))
+
+
+def duplicate_summary_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    from tasador.operators.profiling import duplicate_summary
+
+    return duplicate_summary(eda_trimmed_listings_job(spark, data_dir, config), ["precio", "url"])
+
+
+def top_duplicates_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    from tasador.operators.profiling import top_duplicates
+
+    return top_duplicates(eda_trimmed_listings_job(spark, data_dir, config), ["precio", "url"], 5)
+
+
+def stage_row_counts_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Row counts from raw to silver; silver is written once and counted."""
+    from tasador.plans.exploration import coarse_bounds, coarse_trimmed, coarse_usd, numeric_typed
+
+    cfg = resolve(spark, config)
+    raw = listings(spark, data_dir)
+    typed = numeric_typed(raw)
+    coarse = coarse_usd(typed, cfg)
+    prepared = cleaning.prepare_listings(raw, cfg)
+    trimmed = cleaning.trim_listings(prepared, cleaning.price_bounds(prepared, cfg), cleaning.area_bounds(prepared, cfg))
+    silver = build_silver_job(spark, data_dir, cfg)
+    stages = [
+        ("bronze", raw), ("numeric_typed", typed), ("coarse_usd", coarse),
+        ("eda_trimmed", coarse_trimmed(coarse, coarse_bounds(coarse))),
+        ("prepared", prepared), ("trimmed", trimmed), ("silver", silver),
+    ]
+    return _stack_counts(stages, "etapa")
+
+
+def _stack_counts(stages, label: str) -> DataFrame:
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("registros")).select(F.lit(name).alias(label), "registros")
+        for name, df in stages
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def layer_counts_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    return _stack_counts(
+        [("bronze", listings(spark, data_dir)), ("silver", build_silver_job(spark, data_dir, config))], "tabla"
+    )
+
+
+# Rule reports --------------------------------------------------------------
+
+def usd_price_rule_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    from tasador.plans.rule_reports import usd_price_rule
+
+    return usd_price_rule(listings(spark, data_dir), resolve(spark, config))
+
+
+def usd_fee_rule_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    from tasador.plans.rule_reports import usd_fee_rule
+
+    return usd_fee_rule(listings(spark, data_dir), resolve(spark, config))
+
+
+def rooms_bucket_rule_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tasador.plans.rule_reports import rooms_bucket_rule
+
+    return rooms_bucket_rule(listings(spark, data_dir))
+
+
+def area_text_rule_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tasador.plans.rule_reports import area_text_rule
+
+    return area_text_rule(listings(spark, data_dir))
+
+
+def age_rule_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tasador.plans.rule_reports import age_rule
+
+    return age_rule(listings(spark, data_dir))
+
+
+def garage_rule_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tasador.plans.rule_reports import garage_rule
+
+    return garage_rule(listings(spark, data_dir))
+
+
+def condition_rule_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tasador.plans.rule_reports import condition_rule
+
+    return condition_rule(listings(spark, data_dir))
+
+
+def publication_date_rule_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    from tasador.plans.rule_reports import publication_date_rule
+
+    return publication_date_rule(listings(spark, data_dir), resolve(spark, config))
+
+
+def zone_rule_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tasador.plans.rule_reports import zone_rule
+
+    return zone_rule(listings(spark, data_dir))
+
+
+# Finer grains, rule maintenance and rates ----------------------------------
+
+def price_bounds_by_zone_operation_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    from tasador.functions.listing import district
+    from tasador.operators.quantiles import exact_percentiles
+
+    cfg = resolve(spark, config)
+    prepared = cleaning.prepare_listings(listings(spark, data_dir), cfg).where(F.col("precio_usd").isNotNull())
+    zoned = prepared.withColumn("partido", district(F.col("zona")))
+    by = ["partido", "tipo_operacion"]
+    counts = zoned.groupBy(*by).agg(F.count(F.lit(1)).alias("n_precios"))
+    pct = exact_percentiles(zoned, "precio_usd", by, list(cfg.price_probs), ["p05_precio", "p95_precio"])
+    return counts.join(pct, by, "left").select(*by, "n_precios", "p05_precio", "p95_precio")
+
+
+def approx_price_bounds_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    from tasador.operators.quantiles import approx_percentiles
+
+    cfg = resolve(spark, config)
+    prepared = cleaning.prepare_listings(listings(spark, data_dir), cfg)
+    out = approx_percentiles(prepared, "precio_usd", ["tipo_operacion"], list(cfg.price_probs), ["p05_precio", "p95_precio"])
+    return out.select("tipo_operacion", F.col("n_values").alias("n_precios"), "p05_precio", "p95_precio")
+
+
+def unmapped_zones_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    from tasador import rules
+    from tasador.functions.listing import district, region
+    from tasador.operators.aggregates import pct_half_up
+
+    cfg = resolve(spark, config)
+    prepared = cleaning.prepare_listings(listings(spark, data_dir), cfg)
+    total = prepared.agg(F.count(F.lit(1)).alias("_all"))
+    unmapped = prepared.where(district(F.col("zona")) == rules.UNKNOWN_AREA)
+    per_zone = unmapped.groupBy("zona").agg(F.count(F.lit(1)).alias("total"))
+    return per_zone.crossJoin(F.broadcast(total)).select(
+        "zona", region(F.col("zona")).alias("region"), "total",
+        pct_half_up(F.col("total"), F.col("_all"), 2).alias("pct"),
+    )
+
+
+def usd_price_daily_rate_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    from tasador.plans.rates import usd_price_daily_rate
+
+    return usd_price_daily_rate(listings(spark, data_dir), read_table(spark, data_dir, "fx_daily"), resolve(spark, config))
+
+
+def trim_lineitem_by_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tasador.operators.trim import group_bounds, trim_by_group
+
+    items = read_table(spark, data_dir, "lineitem").where(
+        F.col("l_extendedprice").isNotNull() & F.col("l_returnflag").isNotNull()
+    )
+    bounds = group_bounds(items, "l_extendedprice", ["l_returnflag"], 0.05, 0.95, ("p05", "p95"))
+    kept = trim_by_group(items, "l_extendedprice", bounds, ["l_returnflag"], names=("p05", "p95"))
+    n_rows = items.groupBy("l_returnflag").agg(F.count(F.lit(1)).alias("n_rows"))
+    n_kept = kept.groupBy("l_returnflag").agg(F.count(F.lit(1)).alias("n_kept"))
+    return n_rows.join(n_kept, "l_returnflag", "left").join(bounds, "l_returnflag", "left").select(
+        "l_returnflag", "n_rows", F.coalesce(F.col("n_kept"), F.lit(0)).cast("long").alias("n_kept"), "p05", "p95"
+    )
+
+
+# Landing lines and the warehouse -------------------------------------------
+
+LINES = "landing_lines"
+
+
+def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, LINES)
+
+
+def parse_landing_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tasador.sources import landing
+
+    return landing.well_formed_rows(landing.classify_lines(landing_lines(spark, data_dir)))
+
+
+def quarantine_malformed_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tasador.sources import landing
+
+    bad = landing.malformed_rows(landing.classify_lines(landing_lines(spark, data_dir)))
+    return Warehouse.in_shared_dir(spark).overwrite(bad, "quarantine", "landing_lines")
+
+
+def arrival_file_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tasador.plans.audit import arrival_file_audit
+
+    return arrival_file_audit(landing_lines(spark, data_dir))
+
+
+def load_bronze_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    from tasador.plans.refresh import load_bronze
+
+    return load_bronze(Warehouse.in_shared_dir(spark), landing_lines(spark, data_dir), resolve(spark, config))
+
+
+def refresh_warehouse_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    from tasador.plans.refresh import refresh_warehouse
+
+    return refresh_warehouse(Warehouse.in_shared_dir(spark), landing_lines(spark, data_dir), resolve(spark, config))
+
+
+def layer_inventory_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    from tasador.plans.refresh import refresh_tables
+
+    wh = Warehouse.in_shared_dir(spark)
+    refresh_tables(wh, landing_lines(spark, data_dir), resolve(spark, config))
+    return wh.inventory()
+
+
+def publish_semantic_views_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    from tasador.plans.refresh import refresh_tables, view_counts
+
+    wh = Warehouse.in_shared_dir(spark)
+    refresh_tables(wh, landing_lines(spark, data_dir), resolve(spark, config))
+    return view_counts(wh)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasador import rules
-from tasador.operators.aggregates import drop_mean_parts, half_up_mean, mean_parts
+from tasador.operators.aggregates import half_up_mean, mean_parts
 from tasador.operators.quantiles import approx_percentiles, exact_percentiles
 
 
@@ -163,5 +163,4 @@ __all__ = [
     "market_by_zone", "rental_yield_by_zone", "yield_by_region", "dashboard_kpis",
     "kpis_by_region_operation", "monthly_median_price_by_zone", "price_per_m2_by_rooms",
     "condition_garage_mix", "weekday_publication_counts", "approx_median_by_zone",
-    "drop_mean_parts",
 ]

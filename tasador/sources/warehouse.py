@@ -41,7 +41,7 @@ class Warehouse:
         return f"{self.database(layer)}.{table}"
 
     def ensure_databases(self) -> None:
-        for layer in (*LAYERS, "semantic"):
+        for layer in (*LAYERS, "semantic", "quarantine"):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
 
     def overwrite(
@@ -58,6 +58,7 @@ class Warehouse:
         columns, so Parquet min/max statistics let later filters skip files.
         """
         self.ensure_databases()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
         location = os.path.join(self.root, layer, table, uuid.uuid4().hex)
         out = df
         if cluster_by:
