@@ -67,7 +67,8 @@ def exact_percentiles(
     interpolated percentile of ``value`` (as a double) at each of ``probs``.
 
     Group keys may be NULL; they form a group, as in ``groupBy``. Groups
-    without any non-NULL value give no row.
+    without any non-NULL value give no row; with no ``by`` the result is one
+    row, NULL when there are no values, as for any global aggregate.
 
     Plan: distinct values with their multiplicity (partial aggregation before
     the shuffle); a running count inside each (group, bucket), computed in

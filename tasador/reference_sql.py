@@ -1,9 +1,9 @@
-"""DuckDB reference SQL of the queries it can state exactly, gathered from
-the modules that hold each query's code. Each text reads the input tables as
-views named after them and returns the same rows as the Spark query."""
+"""DuckDB reference SQL of the queries it can state exactly, by query name."""
 
 from __future__ import annotations
 
+from tasador.plans.reference_sql import REFERENCE_SQL
+
 
 def reference_sql() -> dict[str, str]:
-    return {}
+    return dict(REFERENCE_SQL)
