@@ -26,14 +26,16 @@ def is_pesos(currency: Column) -> Column:
     return contains_any(F.lower(currency), rules.PESOS_TOKENS)
 
 
+def usd_from_number(x: Column, pesos: Column, rate: float) -> Column:
+    """A parsed amount in dollars: positive amounts only (NaN counts as
+    positive), converted when ``pesos``, rounded half-up to 2 places."""
+    return F.when(x > 0, F.round(F.when(pesos, x / F.lit(float(rate))).otherwise(x), 2))
+
+
 def usd_amount(amount: Column, currency: Column, rate: float) -> Column:
     """Positive amount in dollars, rounded half-up to 2 places; NULL when the
     text is unreadable, zero or negative. NaN counts as positive."""
-    x = parse_double(amount)
-    return F.when(
-        x > 0,
-        F.round(F.when(is_pesos(currency), x / F.lit(float(rate))).otherwise(x), 2),
-    )
+    return usd_from_number(parse_double(amount), is_pesos(currency), rate)
 
 
 def usd_price(amount: Column, currency: Column, rate: float) -> Column:
@@ -48,7 +50,10 @@ def usd_fees(amount: Column, currency: Column, rate: float) -> Column:
 def rooms_bucket(rooms: Column) -> Column:
     """'1'..'9' for [1, 10) rounded half-up ('9.5' gives '10'), '10+' for
     [10, 20], else 'No Especificado'."""
-    x = parse_double(rooms)
+    return rooms_bucket_from_number(parse_double(rooms))
+
+
+def rooms_bucket_from_number(x: Column) -> Column:
     return (
         F.when((x >= 1) & (x < 10), F.round(x).cast("int").cast("string"))
         .when((x >= 10) & (x <= 20), F.lit(rules.ROOMS_TOP_BUCKET))
@@ -63,7 +68,10 @@ def area_m2(text: Column) -> Column:
 
 def age_years(text: Column) -> Column:
     """Whole years within the allowed range, else the sentinel 999."""
-    n = parse_int(text)
+    return age_from_number(parse_int(text))
+
+
+def age_from_number(n: Column) -> Column:
     low, high = rules.AGE_RANGE
     return F.when(n.between(low, high), n).otherwise(F.lit(rules.AGE_SENTINEL))
 

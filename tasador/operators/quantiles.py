@@ -151,11 +151,13 @@ def exact_percentiles(
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on ``keys`` where NULL keys match each other."""
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-    return left.join(right, cond, "inner").select(
-        *[left[k] for k in keys],
-        *[left[c] for c in left.columns if c not in keys],
-        *[right[c] for c in right.columns if c not in keys],
+    lc, rc = left.columns, right.columns
+    a, b = left.alias("_l"), right.alias("_r")
+    cond = reduce(lambda x, y: x & y, [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys])
+    return a.join(b, cond, "inner").select(
+        *[F.col(f"_l.{k}").alias(k) for k in keys],
+        *[F.col(f"_l.{c}").alias(c) for c in lc if c not in keys],
+        *[F.col(f"_r.{c}").alias(c) for c in rc if c not in keys],
     )
 
 

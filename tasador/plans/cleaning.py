@@ -14,12 +14,11 @@ from tasador import rules
 from tasador.config import RunConfig
 from tasador.functions import listing as L
 from tasador.functions.hashing import row_hash
-from tasador.functions.parsing import normalize_text
+from tasador.functions.parsing import normalize_text, parse_double, parse_int
 from tasador.operators.conform import conform_schema
 from tasador.operators.dedup import keep_first, text_order
 from tasador.operators.keys import dense_keys_by_hash
 from tasador.operators.quantiles import exact_percentiles
-from tasador.operators.trim import trim_by_group, trim_global
 from tasador.schemas import LANDING_COLUMNS, MONEY, SILVER_SCHEMA
 
 PREPARED_COLUMNS = [
@@ -34,24 +33,38 @@ TRIMMED_COLUMNS = [
 
 
 def prepare_listings(raw: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Admissible raw rows with every field parsed; repeats kept."""
+    """Admissible raw rows with every field parsed; repeats kept.
+
+    Texts are parsed once in a first projection and the rules applied to the
+    parsed values in a second, so no text is read twice per row.
+    """
     ok = L.admissible(F.col("url"), F.col("tipo_de_operacion"), F.col("moneda"))
     rate = cfg.usd_rate
-    return raw.where(ok).select(
+    parsed = raw.where(ok).select(
         F.col("id"),
         F.col("url"),
         normalize_text(F.col("tipo_de_operacion")).alias("tipo_operacion"),
         normalize_text(F.col("zona")).alias("zona"),
-        L.usd_price(F.col("precio"), F.col("moneda"), rate).alias("precio_usd"),
-        L.usd_fees(F.col("expensas"), F.col("moneda"), rate).alias("expensas_usd"),
-        L.rooms_bucket(F.col("ambientes")).alias("ambientes"),
+        parse_double(F.col("precio")).alias("_price"),
+        parse_double(F.col("expensas")).alias("_fees"),
+        F.coalesce(L.is_pesos(F.col("moneda")), F.lit(False)).alias("_pesos"),
+        parse_double(F.col("ambientes")).alias("_rooms"),
         L.area_m2(F.col("metros_cuadrados_totales")).alias("m2_totales"),
         L.area_m2(F.col("metros_cuadrados_cubiertos")).alias("m2_cubiertos"),
-        L.age_years(F.col("antiguedad")).alias("antiguedad"),
+        parse_int(F.col("antiguedad")).alias("_age"),
         L.garage_flag(F.col("cochera")).alias("cochera"),
         L.condition_label(F.col("estado")).alias("estado"),
         L.publication_date(F.col("fecha"), cfg.run_date).alias("fecha_publicacion"),
     )
+    return parsed.select(
+        "id", "url", "tipo_operacion", "zona",
+        L.usd_from_number(F.col("_price"), F.col("_pesos"), rate).alias("precio_usd"),
+        F.coalesce(L.usd_from_number(F.col("_fees"), F.col("_pesos"), rate), F.lit(0.0)).alias("expensas_usd"),
+        L.rooms_bucket_from_number(F.col("_rooms")).alias("ambientes"),
+        "m2_totales", "m2_cubiertos",
+        L.age_from_number(F.col("_age")).alias("antiguedad"),
+        "cochera", "estado", "fecha_publicacion",
+    )
 
 
 def reject_listings(raw: DataFrame) -> DataFrame:
@@ -60,6 +73,62 @@ def reject_listings(raw: DataFrame) -> DataFrame:
     return raw.select(*LANDING_COLUMNS, reason.alias("motivo")).where(F.col("motivo").isNotNull())
 
 
+def _stacked_bounds(prepared: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Price cut-offs per operation and the global area cut-offs in one exact
+    percentile pass: the three series are stacked as (series, operation,
+    value) rows and ranked together."""
+    plo, phi = cfg.price_probs
+    alo, ahi = cfg.area_probs
+    no_op = F.lit(None).cast("string")
+    positive_total = F.col("m2_totales") > 0
+    stacked = prepared.select(
+        F.explode(
+            F.array(
+                F.struct(
+                    F.lit("price").alias("_w"), F.col("tipo_operacion").alias("tipo_operacion"),
+                    F.col("precio_usd").alias("_x"),
+                ),
+                F.struct(
+                    F.lit("total").alias("_w"), no_op.alias("tipo_operacion"),
+                    F.when(positive_total, F.col("m2_totales").cast("double")).alias("_x"),
+                ),
+                F.struct(
+                    F.lit("covered").alias("_w"), no_op.alias("tipo_operacion"),
+                    F.when(positive_total, F.col("m2_cubiertos").cast("double")).alias("_x"),
+                ),
+            )
+        ).alias("_s")
+    ).select("_s.*")
+    return exact_percentiles(
+        stacked, "_x", ["_w", "tipo_operacion"], [plo, phi, alo, ahi], ["_plo", "_phi", "_alo", "_ahi"]
+    )
+
+
+def cut_offs(prepared: DataFrame, cfg: RunConfig) -> DataFrame:
+    """One row per operation with its price cut-offs and the global area
+    cut-offs, from the same untrimmed prepared rows and one percentile pass.
+    At most two rows (the admissible operations)."""
+    stacked = _stacked_bounds(prepared, cfg)
+    one = stacked.agg(
+        F.max(F.when(F.col("_w") == "total", F.col("_alo"))).alias("p001_totales"),
+        F.max(F.when(F.col("_w") == "total", F.col("_ahi"))).alias("p999_totales"),
+        F.max(F.when(F.col("_w") == "covered", F.col("_alo"))).alias("p001_cubiertos"),
+        F.max(F.when(F.col("_w") == "covered", F.col("_ahi"))).alias("p999_cubiertos"),
+        F.collect_list(
+            F.when(
+                F.col("_w") == "price",
+                F.struct(
+                    F.col("tipo_operacion"), F.col("_plo").alias("p05_precio"), F.col("_phi").alias("p95_precio")
+                ),
+            )
+        ).alias("_ops"),
+    )
+    return one.select(F.explode("_ops").alias("_o"), "*").select(
+        "_o.tipo_operacion", "_o.p05_precio", "_o.p95_precio",
+        "p001_totales", "p999_totales", "p001_cubiertos", "p999_cubiertos",
+    )
+
+
 def price_bounds(prepared: DataFrame, cfg: RunConfig) -> DataFrame:
     """Exact price cut-offs per operation over the untrimmed prepared rows."""
     low, high = cfg.price_probs
@@ -83,30 +152,27 @@ def area_bounds(prepared: DataFrame, cfg: RunConfig) -> DataFrame:
         ).alias("_s")
     ).select("_s._w", "_s._a")
     pct = exact_percentiles(stacked, "_a", ["_w"], [low, high], ["_lo", "_hi"])
-    one_row = pct.agg(
+    return pct.agg(
         F.max(F.when(F.col("_w") == "t", F.col("_lo"))).alias("p001_totales"),
         F.max(F.when(F.col("_w") == "t", F.col("_hi"))).alias("p999_totales"),
         F.max(F.when(F.col("_w") == "c", F.col("_lo"))).alias("p001_cubiertos"),
         F.max(F.when(F.col("_w") == "c", F.col("_hi"))).alias("p999_cubiertos"),
     )
-    return one_row
 
 
-def trim_listings(prepared: DataFrame, pbounds: DataFrame, abounds: DataFrame) -> DataFrame:
+def trim_listings(prepared: DataFrame, bounds: DataFrame) -> DataFrame:
     """Prepared rows inside their price and area cut-offs, with geography.
 
-    The price bounds hold one row per operation, and operations are limited to
-    the admissible vocabulary, so they are broadcast.
+    ``bounds`` (from ``cut_offs``) holds one row per admissible operation, at
+    most two, so it is broadcast once and every test runs map-side.
     """
-    priced = trim_by_group(
-        prepared, "precio_usd", pbounds, ["tipo_operacion"],
-        names=("p05_precio", "p95_precio"), small_bounds=True,
-    )
     m2t, m2c = F.col("m2_totales"), F.col("m2_cubiertos")
-    area_ok = m2t.between(F.col("p001_totales"), F.col("p999_totales")) & (
-        m2c.isNull() | m2c.between(F.col("p001_cubiertos"), F.col("p999_cubiertos"))
+    keep = (
+        F.col("precio_usd").between(F.col("p05_precio"), F.col("p95_precio"))
+        & m2t.between(F.col("p001_totales"), F.col("p999_totales"))
+        & (m2c.isNull() | m2c.between(F.col("p001_cubiertos"), F.col("p999_cubiertos")))
     )
-    trimmed = trim_global(priced, abounds, area_ok)
+    trimmed = prepared.join(F.broadcast(bounds), ["tipo_operacion"], "inner").where(keep)
     return trimmed.select(
         *[
             L.district(F.col("zona")).alias("partido") if c == "partido"
@@ -163,9 +229,22 @@ def build_silver(latest: DataFrame, cfg: RunConfig) -> DataFrame:
     return conform_schema(keyed, SILVER_SCHEMA)
 
 
-def silver_from_raw(raw: DataFrame, cfg: RunConfig) -> DataFrame:
-    """The whole cleaning chain from raw (bronze) rows to silver rows."""
+def deduplicated(raw: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Raw rows through admissibility, trimming and deduplication."""
     prepared = prepare_listings(raw, cfg)
-    trimmed = trim_listings(prepared, price_bounds(prepared, cfg), area_bounds(prepared, cfg))
-    return build_silver(latest_per_listing(trimmed), cfg)
+    return latest_per_listing(trim_listings(prepared, cut_offs(prepared, cfg)))
+
+
+def silver_from_raw(raw: DataFrame, cfg: RunConfig, scratch: str | None = None) -> DataFrame:
+    """The whole cleaning chain from raw (bronze) rows to silver rows.
+
+    With ``scratch`` (a folder in the shared working area) the deduplicated
+    rows are written there once, so numbering and clustering read them back
+    instead of recomputing the chain.
+    """
+    latest = deduplicated(raw, cfg)
+    if scratch is not None:
+        latest.write.mode("errorifexists").parquet(scratch)
+        latest = raw.sparkSession.read.parquet(scratch)
+    return build_silver(latest, cfg)
 

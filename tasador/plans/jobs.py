@@ -41,7 +41,7 @@ class StarTables:
 def load_silver(wh: Warehouse, raw: DataFrame, cfg: RunConfig) -> DataFrame:
     """Build silver from raw rows and replace the silver table, clustered by
     operation, region and district."""
-    silver = cleaning.silver_from_raw(raw, cfg)
+    silver = cleaning.silver_from_raw(raw, cfg, wh.scratch("deduplicated"))
     return wh.overwrite(
         silver, "silver", "propiedades", cluster_by=("tipo_operacion", "region", "partido"),
         comment="Clean listings, one row per URL and USD price",
@@ -99,9 +99,7 @@ def area_bounds_job(spark: SparkSession, data_dir: str, config: RunConfig | None
 def trimmed_listings_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
     cfg = resolve(spark, config)
     prepared = cleaning.prepare_listings(listings(spark, data_dir), cfg)
-    return cleaning.trim_listings(
-        prepared, cleaning.price_bounds(prepared, cfg), cleaning.area_bounds(prepared, cfg)
-    )
+    return cleaning.trim_listings(prepared, cleaning.cut_offs(prepared, cfg))
 
 
 def latest_per_listing_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
@@ -134,28 +132,28 @@ def _star(spark, data_dir, config) -> StarTables:
 def load_dim_caracteristicas_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
     cfg = resolve(spark, config)
     wh = Warehouse.in_shared_dir(spark)
-    silver = cleaning.silver_from_raw(listings(spark, data_dir), cfg)
+    silver = cleaning.silver_from_raw(listings(spark, data_dir), cfg, wh.scratch("deduplicated"))
     return wh.overwrite(star.features_dimension(silver, cfg), "gold", "dim_caracteristicas")
 
 
 def load_dim_tiempo_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
     cfg = resolve(spark, config)
     wh = Warehouse.in_shared_dir(spark)
-    silver = cleaning.silver_from_raw(listings(spark, data_dir), cfg)
+    silver = cleaning.silver_from_raw(listings(spark, data_dir), cfg, wh.scratch("deduplicated"))
     return wh.overwrite(star.date_dimension(silver, cfg), "gold", "dim_tiempo")
 
 
 def load_dim_tipo_operacion_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
     cfg = resolve(spark, config)
     wh = Warehouse.in_shared_dir(spark)
-    silver = cleaning.silver_from_raw(listings(spark, data_dir), cfg)
+    silver = cleaning.silver_from_raw(listings(spark, data_dir), cfg, wh.scratch("deduplicated"))
     return wh.overwrite(star.operation_dimension(silver, cfg), "gold", "dim_tipo_operacion")
 
 
 def load_dim_zona_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
     cfg = resolve(spark, config)
     wh = Warehouse.in_shared_dir(spark)
-    silver = cleaning.silver_from_raw(listings(spark, data_dir), cfg)
+    silver = cleaning.silver_from_raw(listings(spark, data_dir), cfg, wh.scratch("deduplicated"))
     return wh.overwrite(star.zone_dimension(silver, cfg), "gold", "dim_zona")
 
 
@@ -338,7 +336,7 @@ def stage_row_counts_job(spark: SparkSession, data_dir: str, config: RunConfig |
     typed = numeric_typed(raw)
     coarse = coarse_usd(typed, cfg)
     prepared = cleaning.prepare_listings(raw, cfg)
-    trimmed = cleaning.trim_listings(prepared, cleaning.price_bounds(prepared, cfg), cleaning.area_bounds(prepared, cfg))
+    trimmed = cleaning.trim_listings(prepared, cleaning.cut_offs(prepared, cfg))
     silver = build_silver_job(spark, data_dir, cfg)
     stages = [
         ("bronze", raw), ("numeric_typed", typed), ("coarse_usd", coarse),

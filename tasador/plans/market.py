@@ -17,14 +17,26 @@ def _with_medians(
     agg: DataFrame, wide: DataFrame, by: Sequence[str], medians: dict[str, str]
 ) -> DataFrame:
     """Join exact medians (rounded half-up to 2 places) of the given value
-    columns onto a per-group aggregate."""
-    out = agg
-    for name, value in medians.items():
+    columns onto a per-group aggregate. Several columns are stacked as
+    (label, value) rows and ranked in one pass."""
+    by = list(by)
+    if len(medians) == 1:
+        ((name, value),) = medians.items()
         med = exact_percentiles(wide, value, by, [0.5], ["_med"]).select(
             *by, F.round(F.col("_med"), 2).alias(name)
         )
-        out = out.join(med, list(by), "left")
-    return out
+        return agg.join(med, by, "left")
+    stacked = wide.select(
+        *by,
+        F.explode(
+            F.array(*[F.struct(F.lit(n).alias("_m"), F.col(v).cast("double").alias("_x")) for n, v in medians.items()])
+        ).alias("_s"),
+    ).select(*by, "_s._m", "_s._x")
+    med = exact_percentiles(stacked, "_x", [*by, "_m"], [0.5], ["_med"])
+    pivot = med.groupBy(*by).agg(
+        *[F.round(F.max(F.when(F.col("_m") == n, F.col("_med"))), 2).alias(n) for n in medians]
+    )
+    return agg.join(pivot, by, "left")
 
 
 def market_by_zone(wide: DataFrame) -> DataFrame:

@@ -11,8 +11,24 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` stored under ``data_dir``."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    """The Parquet table ``name`` stored under ``data_dir``.
+
+    Parquet splits at row-group boundaries, so a small table written as one
+    row group scans in a single task. When the scan has fewer splits than
+    the session's default parallelism, its rows are spread over that many
+    partitions, so parsing-heavy work uses every core; a large table keeps
+    its natural splits and no shuffle is added.
+    """
+    df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least the default parallelism's worth of partitions."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -73,6 +73,10 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'{note}")
         return self.spark.read.parquet(location)
 
+    def scratch(self, name: str) -> str:
+        """A new folder for an intermediate result of this run."""
+        return os.path.join(self.root, "_scratch", f"{name}-{uuid.uuid4().hex}")
+
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, table))
 
