@@ -99,15 +99,21 @@ def region(zone_norm: Column) -> Column:
     return first_match(zone_norm, rules.REGION_RULES, rules.UNKNOWN_AREA)
 
 
-def admissible(url: Column, operation: Column, currency: Column) -> Column:
-    """The admissibility test: https URL, exact operation, known currency.
-    NULL in any of the three is not admissible (the result is false)."""
-    test = (
+def admissibility_filter(url: Column, operation: Column, currency: Column) -> Column:
+    """The admissibility test as a filter condition: https URL, exact
+    operation, known currency. A NULL in any of them makes the condition
+    NULL, which a filter drops. The URL and operation tests are plain
+    conjuncts, so Parquet scans receive them as pushed filters."""
+    return (
         url.startswith("https")
         & operation.isin(*rules.OPERATIONS)
         & contains_any(F.lower(currency), rules.ADMISSIBLE_CURRENCY_TOKENS)
     )
-    return F.coalesce(test, F.lit(False))
+
+
+def admissible(url: Column, operation: Column, currency: Column) -> Column:
+    """The admissibility test as a boolean column, false for NULL inputs."""
+    return F.coalesce(admissibility_filter(url, operation, currency), F.lit(False))
 
 
 def rejection_reason(url: Column, operation: Column, currency: Column) -> Column:

@@ -20,6 +20,7 @@ from tasador.operators.dedup import keep_first, text_order
 from tasador.operators.keys import dense_keys_by_hash
 from tasador.operators.quantiles import exact_percentiles
 from tasador.schemas import LANDING_COLUMNS, MONEY, SILVER_SCHEMA
+from tasador.sources.tables import spread
 
 PREPARED_COLUMNS = [
     "id", "url", "tipo_operacion", "zona", "precio_usd", "expensas_usd", "ambientes",
@@ -38,9 +39,9 @@ def prepare_listings(raw: DataFrame, cfg: RunConfig) -> DataFrame:
     Texts are parsed once in a first projection and the rules applied to the
     parsed values in a second, so no text is read twice per row.
     """
-    ok = L.admissible(F.col("url"), F.col("tipo_de_operacion"), F.col("moneda"))
+    ok = L.admissibility_filter(F.col("url"), F.col("tipo_de_operacion"), F.col("moneda"))
     rate = cfg.usd_rate
-    parsed = raw.where(ok).select(
+    parsed = spread(raw.where(ok)).select(
         F.col("id"),
         F.col("url"),
         normalize_text(F.col("tipo_de_operacion")).alias("tipo_operacion"),

@@ -23,7 +23,7 @@ def effective_rates(fx: DataFrame) -> DataFrame:
 def usd_price_daily_rate(raw: DataFrame, fx: DataFrame, cfg: RunConfig) -> DataFrame:
     """Admissible rows with the as-of daily rate for pesos prices; dollar
     rows keep the fixed-rule price and no rate."""
-    rows = raw.where(L.admissible(F.col("url"), F.col("tipo_de_operacion"), F.col("moneda"))).select(
+    rows = raw.where(L.admissibility_filter(F.col("url"), F.col("tipo_de_operacion"), F.col("moneda"))).select(
         "id", "url", "moneda", "precio",
         L.publication_date(F.col("fecha"), cfg.run_date).alias("fecha_publicacion"),
     )
