@@ -8,6 +8,7 @@ schema, so silver is computed once per job, not once per consumer.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,12 +50,21 @@ def load_silver(wh: Warehouse, raw: DataFrame, cfg: RunConfig) -> DataFrame:
 
 
 def load_gold(wh: Warehouse, silver: DataFrame, cfg: RunConfig) -> StarTables:
-    """The four dimensions, then the fact table built against the stored
-    dimensions, so its keys are those the dimensions hold."""
-    features = wh.overwrite(star.features_dimension(silver, cfg), "gold", "dim_caracteristicas")
-    dates = wh.overwrite(star.date_dimension(silver, cfg), "gold", "dim_tiempo")
-    operations = wh.overwrite(star.operation_dimension(silver, cfg), "gold", "dim_tipo_operacion")
-    zones = wh.overwrite(star.zone_dimension(silver, cfg), "gold", "dim_zona")
+    """The four dimensions, loaded as concurrent Spark jobs since they only
+    read silver, then the fact table built against the stored dimensions, so
+    its keys are those the dimensions hold."""
+    wh.ensure_databases()
+    loads = {
+        "dim_caracteristicas": star.features_dimension(silver, cfg),
+        "dim_tiempo": star.date_dimension(silver, cfg),
+        "dim_tipo_operacion": star.operation_dimension(silver, cfg),
+        "dim_zona": star.zone_dimension(silver, cfg),
+    }
+    with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+        futures = {name: pool.submit(wh.overwrite, df, "gold", name) for name, df in loads.items()}
+        stored = {name: f.result() for name, f in futures.items()}
+    features, dates = stored["dim_caracteristicas"], stored["dim_tiempo"]
+    operations, zones = stored["dim_tipo_operacion"], stored["dim_zona"]
     fact = star.build_fact(silver, features, dates, operations, zones, cfg)
     fact = wh.overwrite(fact, "gold", "fact_propiedades", cluster_by=("fecha_id", "zona_id"))
     return StarTables(silver, features, dates, operations, zones, fact)
