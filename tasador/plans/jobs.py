@@ -8,6 +8,7 @@ schema, so silver is computed once per job, not once per consumer.
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tasador.config import RunConfig, resolve
 from tasador.plans import cleaning, market, star
-from tasador.sources.tables import read_table
+from tasador.sources.tables import fingerprint, read_table
 from tasador.sources.warehouse import Warehouse
 
 LISTINGS = "landing_listings"
@@ -70,10 +71,23 @@ def load_gold(wh: Warehouse, silver: DataFrame, cfg: RunConfig) -> StarTables:
     return StarTables(silver, features, dates, operations, zones, fact)
 
 
-def stored_star(spark: SparkSession, data_dir: str, cfg: RunConfig) -> StarTables:
-    wh = Warehouse.in_shared_dir(spark)
-    silver = load_silver(wh, listings(spark, data_dir), cfg)
-    return load_gold(wh, silver, cfg)
+_STORED_STARS: dict = {}
+
+
+def stored_star(spark: SparkSession, data_dir: str, cfg: RunConfig, reuse: bool = True) -> StarTables:
+    """The stored star schema for the listings under ``data_dir``.
+
+    Built (silver, then the four dimensions and the fact) on first use, and
+    reused by later analytics jobs of the same session for as long as the
+    input files are unchanged and the run parameters are equal; the reused
+    tables are immutable folders, so later loads do not alter them.
+    """
+    key = (id(spark), fingerprint(spark, os.path.join(data_dir, f"{LISTINGS}.parquet")), cfg)
+    if not reuse or key not in _STORED_STARS:
+        wh = Warehouse.in_shared_dir(spark)
+        silver = load_silver(wh, listings(spark, data_dir), cfg)
+        _STORED_STARS[key] = load_gold(wh, silver, cfg)
+    return _STORED_STARS[key]
 
 
 def _view(df: DataFrame, name: str) -> DataFrame:
@@ -168,7 +182,8 @@ def load_dim_zona_job(spark: SparkSession, data_dir: str, config: RunConfig | No
 
 
 def load_fact_propiedades_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
-    return _star(spark, data_dir, config).fact
+    """Loads silver, the dimensions and then the fact table, always anew."""
+    return stored_star(spark, data_dir, resolve(spark, config), reuse=False).fact
 
 
 def analytics_wide_view_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
@@ -294,10 +309,10 @@ def numeric_typed_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coarse_usd_listings_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
-    from tasador.plans.exploration import coarse_usd, numeric_typed
+    from tasador.plans.exploration import coarse_usd
 
     cfg = resolve(spark, config)
-    return _view(coarse_usd(numeric_typed(listings(spark, data_dir)), cfg), "properties_usd")
+    return _view(coarse_usd(listings(spark, data_dir), cfg), "properties_usd")
 
 
 def eda_price_bounds_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
@@ -344,7 +359,7 @@ def stage_row_counts_job(spark: SparkSession, data_dir: str, config: RunConfig |
     cfg = resolve(spark, config)
     raw = listings(spark, data_dir)
     typed = numeric_typed(raw)
-    coarse = coarse_usd(typed, cfg)
+    coarse = coarse_usd(raw, cfg)
     prepared = cleaning.prepare_listings(raw, cfg)
     trimmed = cleaning.trim_listings(prepared, cleaning.cut_offs(prepared, cfg))
     silver = build_silver_job(spark, data_dir, cfg)

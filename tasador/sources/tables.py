@@ -49,3 +49,19 @@ def shared_dir(spark: SparkSession) -> str:
     spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Sizes and modification times of the files under ``path``: equal
+    fingerprints mean unchanged input. Reads file-system metadata only."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return (path, None)
+    files = fs.listFiles(hpath, True)
+    entries = []
+    while files.hasNext():
+        st = files.next()
+        entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return (path, tuple(sorted(entries)))

@@ -77,6 +77,22 @@ class Warehouse:
         """A new folder for an intermediate result of this run."""
         return os.path.join(self.root, "_scratch", f"{name}-{uuid.uuid4().hex}")
 
+    def create_table(self, layer: str, table: str, schema, comment: str | None = None, replace: bool = True) -> None:
+        """Declare an empty table with ``schema`` at a new folder. With
+        ``replace`` an existing table is dropped first (its files stay);
+        without it an existing table is kept as it is."""
+        self.ensure_databases()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
+        name = self.qualified(layer, table)
+        if self.spark.catalog.tableExists(name):
+            if not replace:
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        location = os.path.join(self.root, layer, table, uuid.uuid4().hex)
+        self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(location)
+        note = f" COMMENT '{comment}'" if comment else ""
+        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'{note}")
+
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, table))
 
