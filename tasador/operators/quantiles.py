@@ -21,17 +21,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets per decade of absolute value: the three leading significant digits.
-_DIGITS_PER_DECADE = 900
+# Buckets per decade of absolute value: the four leading significant digits.
+_DIGITS_PER_DECADE = 9000
 _EXP_OFFSET = 400
-_INF_KEY = 10_000_000
+_INF_KEY = 100_000_000
 
 
 def value_bucket(v: Column) -> Column:
     """A monotone integer key of a double: ``a <= b`` implies
     ``bucket(a) <= bucket(b)`` under Spark's ordering (NaN largest).
 
-    The key is the decimal exponent and the three leading digits of the
+    The key is the decimal exponent and the four leading digits of the
     absolute value, negated for negative numbers.
     """
     a = F.abs(v)
@@ -41,8 +41,8 @@ def value_bucket(v: Column) -> Column:
         .when(a >= F.pow(F.lit(10.0), e0 + 1), e0 + 1)
         .otherwise(e0)
     )
-    digits = F.floor(a / F.pow(F.lit(10.0), e1) * 100)
-    digits = F.least(F.greatest(digits, F.lit(100)), F.lit(999)) - 100
+    digits = F.floor(a / F.pow(F.lit(10.0), e1) * 1000)
+    digits = F.least(F.greatest(digits, F.lit(1000)), F.lit(9999)) - 1000
     mag = (e1 + _EXP_OFFSET) * _DIGITS_PER_DECADE + digits + 1
     mag = F.least(F.greatest(mag, F.lit(1)), F.lit(_INF_KEY - 1))
     return (

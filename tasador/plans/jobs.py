@@ -46,7 +46,7 @@ def load_silver(wh: Warehouse, raw: DataFrame, cfg: RunConfig) -> DataFrame:
     silver = cleaning.silver_from_raw(raw, cfg, wh.scratch("deduplicated"))
     return wh.overwrite(
         silver, "silver", "propiedades", cluster_by=("tipo_operacion", "region", "partido"),
-        comment="Clean listings, one row per URL and USD price",
+        comment="Clean listings, one row per URL and USD price", tie_breaker="propiedad_id",
     )
 
 
@@ -67,7 +67,7 @@ def load_gold(wh: Warehouse, silver: DataFrame, cfg: RunConfig) -> StarTables:
     features, dates = stored["dim_caracteristicas"], stored["dim_tiempo"]
     operations, zones = stored["dim_tipo_operacion"], stored["dim_zona"]
     fact = star.build_fact(silver, features, dates, operations, zones, cfg)
-    fact = wh.overwrite(fact, "gold", "fact_propiedades", cluster_by=("fecha_id", "zona_id"))
+    fact = wh.overwrite(fact, "gold", "fact_propiedades", cluster_by=("fecha_id", "zona_id"), tie_breaker="row_hash")
     return StarTables(silver, features, dates, operations, zones, fact)
 
 

@@ -51,18 +51,23 @@ class Warehouse:
         table: str,
         cluster_by: Sequence[str] = (),
         comment: str | None = None,
+        tie_breaker: str | None = None,
     ) -> DataFrame:
         """Replace ``layer.table`` with ``df`` as a whole; return the stored rows.
 
         ``cluster_by`` lays rows out range-partitioned and sorted on those
         columns, so Parquet min/max statistics let later filters skip files.
+        ``tie_breaker`` (a high-cardinality column) is appended to the range
+        key so that one hot combination of clustering values can still be
+        split across many write tasks.
         """
         self.ensure_databases()
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
         location = os.path.join(self.root, layer, table, uuid.uuid4().hex)
         out = df
         if cluster_by:
-            out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+            keys = [*cluster_by, *([tie_breaker] if tie_breaker else [])]
+            out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
         out.write.mode("errorifexists").parquet(location)
         name = self.qualified(layer, table)
         if self.spark.catalog.tableExists(name):
