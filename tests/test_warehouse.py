@@ -66,3 +66,15 @@ def test_failed_load_keeps_previous_table(spark, refreshed):
         wh.overwrite(bad, "silver", "propiedades")
     assert wh.table("silver", "propiedades").count() == counts[("silver", "propiedades")]
     assert os.path.isdir(wh.root)
+
+
+def test_create_table_declares_empty_table(spark):
+    from tasador.schemas import SILVER_SCHEMA
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"), prefix="c_")
+    wh.create_table("silver", "propiedades", SILVER_SCHEMA, comment="Clean listings")
+    t = wh.table("silver", "propiedades")
+    assert t.count() == 0 and [f.name for f in t.schema.fields] == SILVER_SCHEMA.names
+    wh.overwrite(spark.createDataFrame([(1,)], "propiedad_id bigint"), "silver", "propiedades")
+    wh.create_table("silver", "propiedades", SILVER_SCHEMA, replace=False)
+    assert wh.table("silver", "propiedades").count() == 1
