@@ -184,6 +184,34 @@ def trim_listings(prepared: DataFrame, bounds: DataFrame) -> DataFrame:
     )
 
 
+def outlier_report(prepared: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Per operation: prepared rows and where each one leaves the trimming,
+    tested in order: no price, price outside its cut-offs, total area
+    missing or outside, covered area outside; the rest are kept. The five
+    outcome counts add up to the prepared rows."""
+    p = F.col("precio_usd")
+    m2t, m2c = F.col("m2_totales"), F.col("m2_cubiertos")
+    price_ok = F.coalesce(p.between(F.col("p05_precio"), F.col("p95_precio")), F.lit(False))
+    total_ok = F.coalesce(m2t.between(F.col("p001_totales"), F.col("p999_totales")), F.lit(False))
+    covered_ok = m2c.isNull() | F.coalesce(m2c.between(F.col("p001_cubiertos"), F.col("p999_cubiertos")), F.lit(False))
+    outcome = (
+        F.when(p.isNull(), F.lit("no_price"))
+        .when(~price_ok, F.lit("price"))
+        .when(~total_ok, F.lit("total_area"))
+        .when(~covered_ok, F.lit("covered_area"))
+        .otherwise(F.lit("kept"))
+    )
+    rows = prepared.join(F.broadcast(bounds), ["tipo_operacion"], "left").select("tipo_operacion", outcome.alias("_o"))
+
+    def n(o):
+        return F.count(F.when(F.col("_o") == o, F.lit(1))).alias(f"n_{o}")
+
+    return rows.groupBy("tipo_operacion").agg(
+        F.count(F.lit(1)).alias("n_prepared"),
+        n("no_price"), n("price"), n("total_area"), n("covered_area"), n("kept"),
+    )
+
+
 def whole_number(c) -> F.Column:
     t = F.trim(c)
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("decimal(38,0)"))

@@ -126,6 +126,13 @@ def trimmed_listings_job(spark: SparkSession, data_dir: str, config: RunConfig |
     return cleaning.trim_listings(prepared, cleaning.cut_offs(prepared, cfg))
 
 
+def outlier_report_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """How many prepared rows each cut-off removes, per operation."""
+    cfg = resolve(spark, config)
+    prepared = cleaning.prepare_listings(listings(spark, data_dir), cfg)
+    return cleaning.outlier_report(prepared, cleaning.cut_offs(prepared, cfg))
+
+
 def latest_per_listing_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
     return cleaning.latest_per_listing(trimmed_listings_job(spark, data_dir, config))
 

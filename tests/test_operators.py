@@ -69,3 +69,50 @@ def test_duplicate_summary_and_top(spark):
     assert tuple(duplicate_summary(none, ["precio", "url"]).collect()[0]) == (0, None, None)
     top = [tuple(r) for r in top_duplicates(df, ["precio", "url"], 2).collect()]
     assert top == [(3, 1.0, "a"), (2, 2.0, "b")]
+
+
+def test_daily_rate_as_of_rules(spark, cfg):
+    from datetime import date, datetime
+
+    from tasador.plans.rates import usd_price_daily_rate
+    from tasador.schemas import LANDING_COLUMNS
+
+    # Made-up reference rates: a revision on the 2nd, no rate on the 3rd,
+    # nothing on the weekend of the 4th-5th.
+    fx = spark.createDataFrame(
+        [(date(2024, 1, 1), 1000.0, datetime(2024, 1, 1, 18)),
+         (date(2024, 1, 2), 1010.0, datetime(2024, 1, 2, 18)),
+         (date(2024, 1, 2), 1020.0, datetime(2024, 1, 2, 20)),
+         (date(2024, 1, 3), None, datetime(2024, 1, 3, 18)),
+         (date(2024, 1, 6), 1100.0, datetime(2024, 1, 6, 18))],
+        "rate_date date, ars_per_usd double, published_at timestamp_ntz",
+    )
+
+    def row(i, price, currency, day):
+        vals = {c: None for c in LANDING_COLUMNS}
+        vals.update(id=str(i), precio=price, moneda=currency, tipo_de_operacion="venta",
+                    url=f"https://x.example/{i}", fecha=day)
+        return tuple(vals[c] for c in LANDING_COLUMNS)
+
+    raw = spark.createDataFrame(
+        [row(1, "102000", "ARS", "2024-01-02"), row(2, "102000", "ARS", "2024-01-03"),
+         row(3, "110000", "Pesos", "2024-01-05"), row(4, "100", "ARS", "2023-12-31"),
+         row(5, "500", "USD", "2024-01-02"), row(6, "110000", "ARS", "2024-02-01"), row(7, "0", "ARS", "2024-01-02")],
+        ", ".join(f"{c} string" for c in LANDING_COLUMNS),
+    )
+    got = {r["id"]: (r["tasa"], r["precio_usd_diario"]) for r in usd_price_daily_rate(raw, fx, cfg).collect()}
+    assert got == {
+        "1": (1020.0, 100.0), "2": (1020.0, 100.0), "3": (1020.0, 107.84), "4": (None, None),
+        "5": (None, 500.0), "6": (1100.0, 100.0), "7": (1020.0, None),
+    }
+
+
+def test_outlier_report_adds_up(spark, cfg, sf001):
+    from tasador.plans import cleaning, jobs
+
+    prepared = cleaning.prepare_listings(jobs.listings(spark, sf001), cfg)
+    rows = cleaning.outlier_report(prepared, cleaning.cut_offs(prepared, cfg)).collect()
+    kept = cleaning.trim_listings(prepared, cleaning.cut_offs(prepared, cfg)).count()
+    assert sum(r["n_kept"] for r in rows) == kept
+    for r in rows:
+        assert r["n_prepared"] == r["n_no_price"] + r["n_price"] + r["n_total_area"] + r["n_covered_area"] + r["n_kept"]
