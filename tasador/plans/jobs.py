@@ -82,8 +82,12 @@ def stored_star(spark: SparkSession, data_dir: str, cfg: RunConfig, reuse: bool
     input files are unchanged and the run parameters are equal; the reused
     tables are immutable folders, so later loads do not alter them.
     """
-    key = (id(spark), fingerprint(spark, os.path.join(data_dir, f"{LISTINGS}.parquet")), cfg)
-    if not reuse or key not in _STORED_STARS:
+    sc = spark.sparkContext
+    key = (
+        sc.applicationId, sc.startTime, fingerprint(spark, os.path.join(data_dir, f"{LISTINGS}.parquet")), cfg,
+    )
+    cached = _STORED_STARS.get(key)
+    if not reuse or cached is None or cached.silver.sparkSession is not spark:
         wh = Warehouse.in_shared_dir(spark)
         silver = load_silver(wh, listings(spark, data_dir), cfg)
         _STORED_STARS[key] = load_gold(wh, silver, cfg)
@@ -257,10 +261,6 @@ def approx_median_by_zone_job(spark: SparkSession, data_dir: str, config: RunCon
 
 # Exploration ---------------------------------------------------------------
 
-def _raw(spark, data_dir):
-    return listings(spark, data_dir)
-
-
 def null_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from tasador.operators.profiling import null_profile
 

@@ -116,3 +116,16 @@ def test_outlier_report_adds_up(spark, cfg, sf001):
     assert sum(r["n_kept"] for r in rows) == kept
     for r in rows:
         assert r["n_prepared"] == r["n_no_price"] + r["n_price"] + r["n_total_area"] + r["n_covered_area"] + r["n_kept"]
+
+
+def test_trim_global_against_one_row_bounds(spark):
+    from tasador.operators.trim import trim_global
+
+    df = spark.createDataFrame([(1.0, None), (5.0, 2.0), (9.0, 9.0), (None, 1.0)], "t double, c double")
+    bounds = spark.createDataFrame([(2.0, 9.0, 1.0, 5.0)], "tlo double, thi double, clo double, chi double")
+    cond = F.col("t").between(F.col("tlo"), F.col("thi")) & (
+        F.col("c").isNull() | F.col("c").between(F.col("clo"), F.col("chi"))
+    )
+    assert sorted(tuple(r) for r in trim_global(df, bounds, cond).collect()) == [(5.0, 2.0)]
+    cond2 = F.col("t").between(F.col("tlo"), F.col("thi"))
+    assert sorted(tuple(r) for r in trim_global(df, bounds, cond2).collect()) == [(5.0, 2.0), (9.0, 9.0)]
