@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasador import rules
@@ -111,9 +111,13 @@ def _kpis(wide: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def dashboard_kpis(wide: DataFrame) -> DataFrame:
-    """One row: listings, mean price, mean price per m2, mean total area."""
-    return _kpis(wide, [])
+def dashboard_kpis(wide: DataFrame, where: Column | None = None) -> DataFrame:
+    """One row: listings, mean price, mean price per m2, mean total area.
+
+    ``where`` applies a dashboard filter first (region, operation, rooms,
+    condition, garage, dates: any condition on the analytics view's
+    columns)."""
+    return _kpis(wide if where is None else wide.where(where), [])
 
 
 def kpis_by_region_operation(wide: DataFrame) -> DataFrame:

@@ -129,3 +129,22 @@ def test_trim_global_against_one_row_bounds(spark):
     assert sorted(tuple(r) for r in trim_global(df, bounds, cond).collect()) == [(5.0, 2.0)]
     cond2 = F.col("t").between(F.col("tlo"), F.col("thi"))
     assert sorted(tuple(r) for r in trim_global(df, bounds, cond2).collect()) == [(5.0, 2.0), (9.0, 9.0)]
+
+
+def test_dashboard_kpis_with_filter(spark):
+    from decimal import Decimal
+
+    from tasador.plans.market import dashboard_kpis
+
+    rows = [("capital federal", "venta", Decimal("100.00"), Decimal("2.00"), Decimal("50.00")),
+            ("capital federal", "venta", Decimal("101.00"), None, Decimal("51.00")),
+            ("gba zona sur", "alquiler", Decimal("10.00"), Decimal("1.00"), Decimal("40.00"))]
+    wide = spark.createDataFrame(
+        rows, "region string, tipo_operacion string, precio_usd decimal(15,2), precio_por_m2 decimal(15,2), m2_totales decimal(15,2)"
+    )
+    (all_rows,) = dashboard_kpis(wide).collect()
+    assert tuple(all_rows) == (3, Decimal("70.33"), Decimal("1.50"), Decimal("47.00"))
+    (sales,) = dashboard_kpis(wide, F.col("tipo_operacion") == "venta").collect()
+    assert tuple(sales) == (2, Decimal("100.50"), Decimal("2.00"), Decimal("50.50"))
+    (none,) = dashboard_kpis(wide, F.col("region") == "nowhere").collect()
+    assert tuple(none) == (0, None, None, None)
