@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasador import rules
 from tasador.config import RunConfig
 from tasador.functions import listing as L
 from tasador.functions.hashing import row_hash
