@@ -94,3 +94,23 @@ def test_approx_rank_error(spark):
             at_or_below = sum(1 for k in key if k <= kv)
             tol = max(1.0, 0.001 * n)
             assert below <= p * n + tol and at_or_below >= p * n - tol
+
+
+def test_hot_group_is_spread_over_buckets(spark):
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(5)
+    hot = [("hot", round(rnd.uniform(100.0, 900000.0), 2)) for _ in range(30000)]
+    cold = [("cold", float(i)) for i in range(100)]
+    df = spark.createDataFrame(hot + cold, "g string, v double")
+    got = {r["g"]: r for r in exact_percentiles(df, "v", ["g"], [0.05, 0.5, 0.95]).collect()}
+    vals = [v for g, v in hot]
+    for i, p in enumerate([0.05, 0.5, 0.95]):
+        assert got["hot"][f"p{i}"] == brute(vals, p)
+    per_bucket = (
+        df.where(F.col("g") == "hot").select(value_bucket(F.col("v")).alias("b"))
+        .groupBy("b").count().agg(F.max("count").alias("largest"), F.count(F.lit(1)).alias("buckets"))
+        .collect()[0]
+    )
+    assert per_bucket["buckets"] > 1000
+    assert per_bucket["largest"] < 0.01 * len(hot)

@@ -78,3 +78,20 @@ def test_create_table_declares_empty_table(spark):
     wh.overwrite(spark.createDataFrame([(1,)], "propiedad_id bigint"), "silver", "propiedades")
     wh.create_table("silver", "propiedades", SILVER_SCHEMA, replace=False)
     assert wh.table("silver", "propiedades").count() == 1
+
+
+def test_hot_cluster_key_is_split_across_files(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"), prefix="h_")
+    df = spark.range(20000).select(
+        F.lit("venta").alias("tipo_operacion"), F.lit("capital federal").alias("region"),
+        F.lit("capital federal").alias("partido"), F.col("id").alias("propiedad_id"),
+    )
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stored = wh.overwrite(df, "silver", "hot", cluster_by=("tipo_operacion", "region", "partido"),
+                              tie_breaker="propiedad_id")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert len(stored.inputFiles()) > 1
+    assert stored.count() == 20000
