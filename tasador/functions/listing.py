@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tasador import rules
 from tasador.functions.matching import contains_any, first_match, map_synonyms, parse_flag
 from tasador.functions.parsing import (
+    impute_out_of_range,
     normalize_text,
     parse_date_or,
     parse_decimal,
@@ -73,7 +74,7 @@ def age_years(text: Column) -> Column:
 
 def age_from_number(n: Column) -> Column:
     low, high = rules.AGE_RANGE
-    return F.when(n.between(low, high), n).otherwise(F.lit(rules.AGE_SENTINEL))
+    return impute_out_of_range(n, low, high, rules.AGE_SENTINEL)
 
 
 def garage_flag(text: Column) -> Column:

@@ -86,3 +86,10 @@ def normalize_text(c) -> Column:
 def safe_ratio(num, den, scale: int = 2) -> Column:
     """``num / den`` rounded half-up, NULL when ``den`` is 0 or NULL."""
     return F.round(F.try_divide(_col(num), F.nullif(_col(den), F.lit(0))), scale)
+
+
+def impute_out_of_range(n, low, high, sentinel) -> Column:
+    """``n`` when it lies within ``[low, high]``, else ``sentinel`` (NULL
+    included)."""
+    c = _col(n)
+    return F.when(c.between(low, high), c).otherwise(F.lit(sentinel))

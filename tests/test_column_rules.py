@@ -114,3 +114,10 @@ def test_row_hash(spark):
     df = spark.createDataFrame([("u", Decimal("7.00")), ("https://x.example/1", Decimal("1234567.50"))], "url string, p decimal(15,2)")
     got = [r[0] for r in df.select(row_hash(F.col("url"), F.col("p"))).collect()]
     assert got == [hashlib.md5(b"u|7.00").hexdigest(), hashlib.md5(b"https://x.example/1|1234567.50").hexdigest()]
+
+
+def test_impute_out_of_range(spark):
+    from tasador.functions.parsing import impute_out_of_range
+
+    got = one_col(spark, [0, 150, 151, -1, None], lambda c: impute_out_of_range(c, 0, 150, 999), "int")
+    assert got == [0, 150, 999, 999, 999]
