@@ -114,3 +114,42 @@ def test_hot_group_is_spread_over_buckets(spark):
     )
     assert per_bucket["buckets"] > 1000
     assert per_bucket["largest"] < 0.01 * len(hot)
+
+
+def _rank_ok(values, v, p):
+    key = [(math.isnan(x), x) for x in values]
+    kv = (math.isnan(v), v)
+    n = len(values)
+    below = sum(1 for k in key if k < kv)
+    at_or_below = sum(1 for k in key if k <= kv)
+    tol = max(1.0, 0.001 * n)
+    return v in values or (math.isnan(v) and any(math.isnan(x) for x in values)), (
+        below <= p * n + tol and at_or_below >= p * n - tol
+    )
+
+
+def test_approx_jobs_on_listings(spark, cfg, sf001):
+    from pyspark.sql import functions as F
+
+    from tasador.plans import cleaning, jobs
+
+    prepared = cleaning.prepare_listings(jobs.listings(spark, sf001), cfg).where(F.col("precio_usd").isNotNull())
+    prices = {}
+    for r in prepared.select("tipo_operacion", "precio_usd").collect():
+        prices.setdefault(r[0], []).append(r[1])
+    for r in jobs.approx_price_bounds_job(spark, sf001, cfg).collect():
+        vals = prices[r["tipo_operacion"]]
+        assert r["n_precios"] == len(vals)
+        for col, p in (("p05_precio", 0.05), ("p95_precio", 0.95)):
+            assert _rank_ok(vals, r[col], p) == (True, True)
+
+    wide = jobs.analytics_wide_view_job(spark, sf001, cfg)
+    groups = {}
+    for r in wide.select("region", "partido", "tipo_operacion", "precio_usd").collect():
+        groups.setdefault((r[0], r[1], r[2]), []).append(float(r[3]))
+    got = jobs.approx_median_by_zone_job(spark, sf001, cfg).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        vals = groups[(r["region"], r["partido"], r["tipo_operacion"])]
+        assert r["total_publicaciones"] == len(vals)
+        assert _rank_ok(vals, r["precio_mediana_aprox_usd"], 0.5) == (True, True)
