@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     prefix: str = ""
+    _databases: set = field(default_factory=set, repr=False)
 
     @classmethod
     def in_shared_dir(cls, spark: SparkSession, name: str = "warehouse", prefix: str = "") -> "Warehouse":
@@ -40,9 +41,15 @@ class Warehouse:
     def qualified(self, layer: str, table: str) -> str:
         return f"{self.database(layer)}.{table}"
 
+    def ensure_database(self, layer: str) -> None:
+        db = self.database(layer)
+        if db not in self._databases or not self.spark.catalog.databaseExists(db):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+            self._databases.add(db)
+
     def ensure_databases(self) -> None:
         for layer in (*LAYERS, "semantic", "quarantine"):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
+            self.ensure_database(layer)
 
     def overwrite(
         self,
@@ -61,8 +68,7 @@ class Warehouse:
         key so that one hot combination of clustering values can still be
         split across many write tasks.
         """
-        self.ensure_databases()
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
+        self.ensure_database(layer)
         location = os.path.join(self.root, layer, table, uuid.uuid4().hex)
         out = df
         if cluster_by:
@@ -86,8 +92,7 @@ class Warehouse:
         """Declare an empty table with ``schema`` at a new folder. With
         ``replace`` an existing table is dropped first (its files stay);
         without it an existing table is kept as it is."""
-        self.ensure_databases()
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
+        self.ensure_database(layer)
         name = self.qualified(layer, table)
         if self.spark.catalog.tableExists(name):
             if not replace:
@@ -103,7 +108,7 @@ class Warehouse:
 
     def publish_view(self, name: str, sql: str, comment: str) -> None:
         """Create or replace a persistent view in the semantic layer."""
-        self.ensure_databases()
+        self.ensure_database("semantic")
         text = comment.replace("'", "''")
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.database('semantic')}.{name} COMMENT '{text}' AS {sql}"
