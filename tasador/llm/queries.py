@@ -16,7 +16,10 @@ from tasador.llm.languages import identify_languages, train_languages
 from tasador.llm.lines import dedup_lines
 from tasador.llm.mixing import mix_sources
 from tasador.llm.packing import pack_documents
+from tasador.llm.pages import extract_articles
 from tasador.llm.simhash import simhash_groups
+from tasador.llm.topk import top_k
+from tasador.llm.vectors import near_vectors
 from tasador.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -41,6 +44,21 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash_groups(read_table(spark, data_dir, "documents"), shingle=3, max_bits=2)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best inner products of every hundredth vector with all others."""
+    return top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_articles(read_table(spark, data_dir, "pages"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of vectors of one label with a cosine of 0.93 or more."""
+    return near_vectors(read_table(spark, data_dir, "embeddings"), 0.93)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a model that a fifth of them had no part in."""
     docs = read_table(spark, data_dir, "documents")

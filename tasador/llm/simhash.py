@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasador.llm.components import connected_components
+from tasador.llm.groups import whole_groups
 from tasador.llm.scratch import Scratch
 
 SEED = 42
@@ -112,28 +113,17 @@ def link_at_anchors(sent: DataFrame, max_bits: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = np.empty((2, 0), np.int64)
-
-        def links(rows: np.ndarray) -> pa.RecordBatch:
-            starts = np.flatnonzero(np.diff(rows[0], prepend=rows[0][:1] - 1)) if rows.size else np.empty(0, int)
-            ends = np.append(starts[1:], rows.shape[1])
-            a, b = [], []
-            for s, e in zip(starts[ends - starts > 1].tolist(), ends[ends - starts > 1].tolist()):
-                points = rows[1, s:e]
+        for table, bounds in whole_groups(batches, "anchor"):
+            fps = table["fp"].to_numpy()
+            a, b = [fps[:0]], [fps[:0]]
+            many = np.flatnonzero(np.diff(bounds) > 1)
+            for start, end in zip(bounds[many].tolist(), bounds[many + 1].tolist()):
+                points = fps[start:end]
                 first = _chains(points.view(np.uint64), max_bits)
-                linked = first != np.arange(e - s)
+                linked = first != np.arange(len(points))
                 a.append(points[linked])
                 b.append(points[first[linked]])
-            empty = [np.empty(0, np.int64)]
-            return pa.record_batch([pa.array(np.concatenate(a or empty)), pa.array(np.concatenate(b or empty))], ["a", "b"])
-
-        for batch in batches:
-            rows = np.hstack([rest, np.array([batch["anchor"].to_numpy(), batch["fp"].to_numpy()])])
-            if rows.size:
-                whole = int(np.searchsorted(rows[0], rows[0, -1]))  # the last anchor may go on in the next batch
-                rest = rows[:, whole:]
-                yield links(np.ascontiguousarray(rows[:, :whole]))
-        yield links(np.ascontiguousarray(rest))
+            yield pa.record_batch([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
     return sent.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "a long, b long")
 
