@@ -17,6 +17,7 @@ from tasador.llm.lines import dedup_lines
 from tasador.llm.mixing import mix_sources
 from tasador.llm.packing import pack_documents
 from tasador.llm.pages import extract_articles
+from tasador.llm.scoring import score_texts
 from tasador.llm.simhash import simhash_groups
 from tasador.llm.topk import top_k
 from tasador.llm.vectors import near_vectors
@@ -66,6 +67,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
 
 
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document, by a model that a seventh of them had no part in."""
+    held_out = fold("doc_id", 7) == 2
+    scores = score_texts(read_table(spark, data_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the runs of 20 words or more, in whole lines, that stand earlier."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
