@@ -19,6 +19,7 @@ from tasador.llm.packing import pack_documents
 from tasador.llm.pages import extract_articles
 from tasador.llm.scoring import score_texts
 from tasador.llm.simhash import simhash_groups
+from tasador.llm.substrings import remove_repeated_strings
 from tasador.llm.topk import top_k
 from tasador.llm.vectors import near_vectors
 from tasador.sources.tables import read_table
@@ -80,6 +81,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(docs).select("doc_id", "lines_removed", "runs_removed", "text")
 
 
+def without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that start earlier."""
+    return remove_repeated_strings(read_table(spark, data_dir, "documents"), 100).drop("kept")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document goes into a mix of sources weighted 1, 2 and 3 in turn."""
     return mix_sources(read_table(spark, data_dir, "documents")).drop("copies")
