@@ -8,10 +8,10 @@ language under which the text is likeliest.
 
 from __future__ import annotations
 
-import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_START = "▁"
-LONGEST_PIECE = 16
+LONGEST_PIECE = 6
 #: Longer words are scored in parts of so many characters.
 LONGEST_WORD = 40
 #: Probability of a single character outside the vocabulary, in any language.
 UNKNOWN = 1e-7
-CACHED_WORDS = 300_000
+CACHED_WORDS = 800_000
+#: Texts are scored together up to so many characters.
+CHUNK_CHARS = 500_000
 MARKS = ".,;:!?|()[]\"'*#"
 UNDETERMINED = "und"
 
@@ -52,16 +54,30 @@ def parts_of(word: str) -> list[str]:
     return [word[i : i + LONGEST_WORD] for i in range(0, len(word), LONGEST_WORD)]
 
 
-def lattice(word: str, pieces: dict[str, int]) -> list[tuple[int, int, int]]:
-    """All pieces in a word as (start, end, number), ordered by end; -1 is an unknown character."""
-    found = []
-    for end in range(1, len(word) + 1):
-        for start in range(max(0, end - LONGEST_PIECE), end):
-            piece = pieces.get(word[start:end])
-            if piece is not None:
+def with_beginnings(pieces: dict[str, int]) -> dict[str, int]:
+    """``pieces`` and their beginnings, which have number -1."""
+    table = {piece[:end]: -1 for piece in pieces for end in range(1, len(piece))}
+    return table | pieces
+
+
+def lattice(word: str, table: dict[str, int], unknown: int) -> list[tuple[int, int, int]]:
+    """All pieces in a word as (start, end, number), ordered by start.
+
+    ``table`` comes from :func:`with_beginnings`, so a search ends as soon as
+    no piece goes on that way. ``unknown`` stands for any other character.
+    """
+    found, get = [], table.get
+    for start in range(len(word)):
+        end, piece = start + 1, get(word[start : start + 1])
+        if piece is None or piece < 0:
+            found.append((start, end, unknown))
+        while piece is not None:
+            if piece >= 0:
                 found.append((start, end, piece))
-            elif start == end - 1:
-                found.append((start, end, -1))
+            if end == len(word):
+                break
+            end += 1
+            piece = get(word[start:end])
     return found
 
 
@@ -78,7 +94,8 @@ def fit_pieces(counts: dict[str, int], pieces: dict[str, int], rounds: int = 3)
 
     The last entry is the probability of an unknown character.
     """
-    lattices = [(lattice(part, pieces), len(part), n) for word, n in counts.items() for part in parts_of(word)]
+    table = with_beginnings(pieces)
+    lattices = [(lattice(part, table, len(pieces)), len(part), n) for word, n in counts.items() for part in parts_of(word)]
     chance = [1.0 / len(pieces)] * len(pieces) + [UNKNOWN]
     for _ in range(rounds):
         expected = [0.05] * len(pieces) + [0.0]
@@ -103,14 +120,35 @@ class LanguageModel:
     pieces: dict[str, int]
     chances: dict[str, list[float]]
 
-    def word(self, word: str) -> tuple[float, ...]:
-        """Log probability of a word in each language; zeros if it has no letter."""
-        scores = [0.0] * len(self.chances)
-        for part in parts_of(word):
-            edges = lattice(part, self.pieces)
-            for i, chance in enumerate(self.chances.values()):
-                scores[i] += math.log(max(forward(edges, len(part), chance)[-1], 1e-300))
-        return tuple(scores)
+    def scorer(self) -> Callable[[list[str]], np.ndarray]:
+        """A function that gives words' log probabilities, a row for each word and a column for each language.
+
+        Words without a letter have zeros. The forward pass goes over all words at once.
+        """
+        table, unknown = with_beginnings(self.pieces), len(self.pieces)
+        chances = np.array(list(self.chances.values())).T
+
+        def score(words: list[str]) -> np.ndarray:
+            parts = [(i, part) for i, word in enumerate(words) for part in parts_of(word)]
+            scores = np.zeros((len(words), chances.shape[1]))
+            if not parts:
+                return scores
+            lattices = [lattice(part, table, unknown) for _, part in parts]
+            row = np.repeat(np.arange(len(parts)) * (LONGEST_WORD + 1), [len(x) for x in lattices])
+            start, end, piece = np.array(list(chain.from_iterable(lattices))).T
+            order = np.argsort(start, kind="stable")
+            source, target, chance = (row + start)[order], (row + end)[order], chances[piece[order]]
+            sums = np.zeros((len(parts) * (LONGEST_WORD + 1), chances.shape[1]))
+            sums[:: LONGEST_WORD + 1] = 1.0
+            bounds = np.searchsorted(start[order], np.arange(LONGEST_WORD + 1))
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                if a < b:
+                    np.add.at(sums, target[a:b], sums[source[a:b]] * chance[a:b])
+            last = np.array([i * (LONGEST_WORD + 1) + len(part) for i, (_, part) in enumerate(parts)])
+            np.add.at(scores, [i for i, _ in parts], np.log(np.maximum(sums[last], 1e-300)))
+            return scores
+
+        return score
 
 
 def train_languages(labelled: DataFrame, tokenizer_dir: str, sample_docs: int = 500, text: str = "text") -> LanguageModel:
@@ -121,7 +159,7 @@ def train_languages(labelled: DataFrame, tokenizer_dir: str, sample_docs: int =
     word counts, bounded by ``sample_docs``, come to the driver.
     """
     rows = labelled.select("doc_id", "lang", F.col(text).alias("text")).dropna()
-    share = rows.groupBy("lang").agg((F.lit(float(sample_docs)) / F.count("*")).alias("share"))
+    share = F.broadcast(rows.groupBy("lang").agg((F.lit(float(sample_docs)) / F.count("*")).alias("share")))  # as many as the model has languages
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = rows.join(share, "lang").where(draw < F.col("share"))
     words = sample.select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
@@ -142,36 +180,43 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a fixed vocabulary times the languages
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        names = list(model.chances)
+        names, score = list(shared.value.chances), shared.value.scorer()
         known: dict[str, int] = {}
         table = np.zeros((CACHED_WORDS, len(names)))
 
-        def predict(text: str) -> tuple[str, float]:
-            words = words_of(text)
-            total, block = np.zeros(len(names)), CACHED_WORDS // 2
-            for at in range(0, len(words), block):
-                part = words[at : at + block]
-                new = set(part).difference(known)
-                if len(known) + len(new) > CACHED_WORDS:
-                    known.clear()
-                    new = set(part)
-                for word in new:
-                    table[len(known)] = model.word(word)
-                    known[word] = len(known)
-                total += table[[known[w] for w in part]].sum(axis=0)
-            best = int(total.argmax())
-            return names[best], float(1 / np.exp(total - total[best]).sum())
+        def totals(texts: list[str]) -> np.ndarray:
+            """Log probabilities of some texts in each language."""
+            words = [words_of(text) for text in texts]
+            new = set().union(*words).difference(known)
+            if len(known) + 2 * len(new) > CACHED_WORDS:
+                known.clear()
+                new = set().union(*words)
+            if 2 * len(new) > CACHED_WORDS:  # a text longer than the cache
+                return np.array([sum(score(w[i : i + 10_000]).sum(axis=0) for i in range(0, len(w), 10_000)) for w in words])
+            if new:
+                bare = {word: word.strip(MARKS) for word in new}
+                cores = list(set(bare.values()).difference(known))
+                table[len(known) : len(known) + len(cores)] = score(cores)
+                known.update(zip(cores, range(len(known), len(known) + len(cores))))
+                known.update((word, known[core]) for word, core in bare.items())
+            return np.array([table[[known[w] for w in own]].sum(axis=0) for own in words])
 
         for batch in batches:
-            found = []
-            for value in batch["text"]:
-                value = value.as_py()
-                letters = names and value and any(map(str.isalpha, value))
-                found.append(predict(value) if letters else (UNDETERMINED, 0.0))
-            pred, score = zip(*found) if found else ((), ())
+            pred, sure = [UNDETERMINED] * batch.num_rows, [0.0] * batch.num_rows
+            rows, texts, size = [], [], 0
+            for i, value in enumerate(chain(batch["text"], [None])):
+                text = value.as_py() if value is not None else None
+                if names and text and any(map(str.isalpha, text)):
+                    rows.append(i)
+                    texts.append(text)
+                    size += len(text)
+                if texts and (value is None or size > CHUNK_CHARS):
+                    for row, total in zip(rows, totals(texts)):
+                        best = int(total.argmax())
+                        pred[row], sure[row] = names[best], float(1 / np.exp(total - total[best]).sum())
+                    rows, texts, size = [], [], 0
             yield pa.record_batch(
-                [batch["doc_id"], pa.array(pred, pa.string()), pa.array(score, pa.float64())],
+                [batch["doc_id"], pa.array(pred, pa.string()), pa.array(sure, pa.float64())],
                 ["doc_id", "lang_pred", "score"],
             )
 
