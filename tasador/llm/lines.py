@@ -1,7 +1,7 @@
 """Removes runs of lines that stand earlier in the same or another document.
 
-Lines are hashed. From each line on, the shortest run of lines with
-``min_words`` words is a window, and the smallest line hash in it is selected
+Lines are hashed. The shortest runs of lines with ``min_words`` words that start
+or end at a line are windows, and the smallest line hash in each is selected
 as a fingerprint. A repeated run that long holds a whole window, so both
 places select the same line: no such run is missed. Places with the same
 fingerprint are joined and extended both ways to the windows around them;
@@ -10,7 +10,9 @@ windows that stood earlier are deleted, and together make up whole runs.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -30,19 +32,20 @@ def line_windows(text: bytes, min_words: int) -> Iterator[tuple[int, int, int, i
     """
     lines = [(i, line, len(line.split())) for i, line in enumerate(text.split(b"\n")) if line.strip()]
     hashes = [xxhash.xxh3_64_intdigest(line) - (1 << 63) for _, line, _ in lines]
-    end, words = 0, 0
-    for start in range(len(lines)):
-        while words < min_words and end < len(lines):
-            words += lines[end][2]
-            end += 1
-        if words < min_words:
-            return
-        if end == start + 1:
-            yield hashes[start], hashes[start], lines[start][0], lines[start][0]
-        else:
+    until = [0, *accumulate(words for _, _, words in lines)]  # words before each line
+    spans = set()
+    for i in range(len(lines)):
+        end = bisect_left(until, until[i] + min_words)  # the shortest run that starts here
+        if end <= len(lines):
+            spans.add((i, end))
+        start = bisect_right(until, until[i + 1] - min_words) - 1  # and the one that ends here
+        if start >= 0:
+            spans.add((start, i + 1))
+    for start, end in spans:
+        around = hashes[start]
+        if end > start + 1:
             around = xxhash.xxh3_64_intdigest(b"\n".join(line for _, line, _ in lines[start:end])) - (1 << 63)
-            yield min(hashes[start:end]), around, lines[start][0], lines[end - 1][0]
-        words -= lines[start][2]
+        yield min(hashes[start:end]), around, lines[start][0], lines[end - 1][0]
 
 
 def _windows(docs: DataFrame, min_words: int, text: str) -> DataFrame:

@@ -27,7 +27,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 GROUP_SEQUENCES = 1024
 #: One in so many sequences of a group, the emptiest, may be opened again.
 REOPENED = 32
-#: The search gives up after so many bins in a row that it couldn't empty.
+#: A pass over the bins ends after so many in a row that it couldn't empty.
 PATIENCE = 8
 
 
@@ -89,24 +89,26 @@ def local_search(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> l
     """
     fewest = -(-int(lengths.sum()) // capacity)
     fill = [int(lengths[b].sum()) for b in bins]
-    order = sorted(range(len(bins)), key=fill.__getitem__)
-    live, failed = len(bins), 0
-    for emptiest in order:
-        if live <= fewest or failed == PATIENCE:
-            break
-        others = [b for b in range(len(bins)) if fill[emptiest] <= fill[b] < capacity and b != emptiest and bins[b]]
-        while bins[emptiest] and (step := _best_step(emptiest, others, bins, fill, lengths, capacity)):
-            piece, other, back = step
-            bins[emptiest].remove(piece)
-            bins[other].append(piece)
-            for x in back:
-                bins[other].remove(x)
-                bins[emptiest].append(x)
-            gain = int(lengths[piece]) - sum(int(lengths[x]) for x in back)
-            fill[emptiest] -= gain
-            fill[other] += gain
-        live -= not bins[emptiest]
-        failed = failed + 1 if bins[emptiest] else 0
+    live, changed = len(bins), True
+    while changed and live > fewest:
+        changed, failed = False, 0
+        for emptiest in sorted((b for b in range(len(bins)) if bins[b]), key=fill.__getitem__):
+            if live <= fewest or failed == PATIENCE:
+                break
+            others = [b for b in range(len(bins)) if fill[emptiest] <= fill[b] < capacity and b != emptiest and bins[b]]
+            while bins[emptiest] and (step := _best_step(emptiest, others, bins, fill, lengths, capacity)):
+                piece, other, back = step
+                bins[emptiest].remove(piece)
+                bins[other].append(piece)
+                for x in back:
+                    bins[other].remove(x)
+                    bins[emptiest].append(x)
+                gain = int(lengths[piece]) - sum(int(lengths[x]) for x in back)
+                fill[emptiest] -= gain
+                fill[other] += gain
+                changed = True
+            live -= not bins[emptiest]
+            failed = failed + 1 if bins[emptiest] else 0
     return [b for b in bins if b]
 
 
