@@ -18,10 +18,9 @@ NAN_TEXT = "NaN"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # Plain unsigned decimal: digits, optionally a literal dot and more digits.
 UNSIGNED_DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
-# Leading calendar part of a date text: yyyy, yyyy-M or yyyy-M-d, the last one
-# optionally followed by a space or 'T' and anything (a time).
-DATE_PATTERN = r"^([0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?)([ T].*)?$"
-DATE_TIME_TAIL_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T]"
+# Leading calendar part of a date text: yyyy, yyyy-M or yyyy-M-d. Only the last
+# one may be followed by a space or 'T' and anything (a time).
+DATE_PATTERN = r"^([0-9]{4}(?:-[0-9]{1,2})?$|[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?=$|[ T]))"
 
 
 def _col(c) -> Column:
@@ -73,11 +72,6 @@ def parse_date_or(c, fallback) -> Column:
     return F.coalesce(parsed, fallback if isinstance(fallback, Column) else F.lit(fallback))
 
 
-def round_half_up(c, scale: int = 2) -> Column:
-    """Half-up rounding on the value's decimal text (Spark's ``round``)."""
-    return F.round(_col(c), scale)
-
-
 def normalize_text(c) -> Column:
     """Trim blanks and lower-case; accents are kept."""
     return F.lower(F.trim(_col(c)))

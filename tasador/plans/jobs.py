@@ -504,7 +504,7 @@ def trim_lineitem_by_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("l_extendedprice").isNotNull() & F.col("l_returnflag").isNotNull()
     )
     bounds = group_bounds(items, "l_extendedprice", ["l_returnflag"], 0.05, 0.95, ("p05", "p95"))
-    kept = trim_by_group(items, "l_extendedprice", bounds, ["l_returnflag"], names=("p05", "p95"))
+    kept = trim_by_group(items, "l_extendedprice", bounds, ["l_returnflag"], names=("p05", "p95"), small_bounds=True)
     n_rows = items.groupBy("l_returnflag").agg(F.count(F.lit(1)).alias("n_rows"))
     n_kept = kept.groupBy("l_returnflag").agg(F.count(F.lit(1)).alias("n_kept"))
     return n_rows.join(n_kept, "l_returnflag", "left").join(bounds, "l_returnflag", "left").select(

@@ -15,21 +15,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least the default parallelism's worth of partitions.
-
-    Parquet splits at row-group boundaries, so a small table written as one
-    row group scans in a single task. Applied after a scan's pushed-down
-    filter and before parsing-heavy projections, this spreads the rows when
-    the scan has fewer splits than the session's default parallelism; a
-    large table keeps its natural splits and no shuffle is added.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 

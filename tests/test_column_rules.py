@@ -121,3 +121,17 @@ def test_impute_out_of_range(spark):
 
     got = one_col(spark, [0, 150, 151, -1, None], lambda c: impute_out_of_range(c, 0, 150, 999), "int")
     assert got == [0, 150, 999, 999, 999]
+
+
+def test_time_may_follow_a_full_date_only(spark):
+    from datetime import date
+
+    from pyspark.sql import functions as F
+
+    from tasador.functions.parsing import parse_date_or
+
+    run = date(2025, 2, 1)
+    cases = {"2024-03 10:00": run, "2024 foo": run, "2024-03-05 x": date(2024, 3, 5), "2024-3": date(2024, 3, 1),
+             "2024": date(2024, 1, 1), "2024-03-05T10": date(2024, 3, 5), "2024-03-05x": run, "2024-13-01": run}
+    rows = spark.createDataFrame([(k,) for k in cases], "t string").select("t", parse_date_or("t", run).alias("d"))
+    assert {r["t"]: r["d"] for r in rows.collect()} == cases
