@@ -9,7 +9,7 @@ language under which the text is likeliest.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -26,6 +26,8 @@ LONGEST_WORD = 40
 #: Probability of a single character outside the vocabulary, in any language.
 UNKNOWN = 1e-7
 CACHED_WORDS = 800_000
+#: Words are segmented so many parts at a time.
+BLOCK_PARTS = 8192
 #: Texts are scored together up to so many characters.
 CHUNK_CHARS = 500_000
 MARKS = ".,;:!?|()[]\"'*#"
@@ -54,62 +56,94 @@ def parts_of(word: str) -> list[str]:
     return [word[i : i + LONGEST_WORD] for i in range(0, len(word), LONGEST_WORD)]
 
 
-def with_beginnings(pieces: dict[str, int]) -> dict[str, int]:
-    """``pieces`` and their beginnings, which have number -1."""
-    table = {piece[:end]: -1 for piece in pieces for end in range(1, len(piece))}
-    return table | pieces
+class PieceTrie:
+    """A vocabulary as a trie of characters that many words walk at once.
 
+    ``unknown`` numbers a character that is no piece, ``none`` a length at
+    which no piece fits.
+    """
 
-def lattice(word: str, table: dict[str, int], unknown: int) -> list[tuple[int, int, int]]:
-    """All pieces in a word as (start, end, number), ordered by start.
+    def __init__(self, pieces: dict[str, int]):
+        self.unknown, self.none = len(pieces), len(pieces) + 1
+        nodes = {"": 0}
+        for piece in pieces:
+            for end in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:end], len(nodes))
+        steps = sorted((nodes[n[:-1]] << 21 | ord(n[-1]), node, pieces.get(n, self.none)) for n, node in nodes.items() if n)
+        self._steps, self._nodes, self._numbers = np.array(steps, np.int64).T.copy()
 
-    ``table`` comes from :func:`with_beginnings`, so a search ends as soon as
-    no piece goes on that way. ``unknown`` stands for any other character.
-    """
-    found, get = [], table.get
-    for start in range(len(word)):
-        end, piece = start + 1, get(word[start : start + 1])
-        if piece is None or piece < 0:
-            found.append((start, end, unknown))
-        while piece is not None:
-            if piece >= 0:
-                found.append((start, end, piece))
-            if end == len(word):
-                break
-            end += 1
-            piece = get(word[start:end])
-    return found
-
-
-def forward(edges: list[tuple[int, int, int]], length: int, chance: list[float]) -> list[float]:
-    """Summed probability of all segmentations of each prefix."""
-    sums = [1.0] + [0.0] * length
-    for start, end, piece in edges:
-        sums[end] += sums[start] * chance[piece]
+    def lattice(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The piece of each length that starts at each character of each part, and the parts' lengths.
+
+        The first array goes by piece length - 1, place and part.
+        """
+        lengths = np.array([len(part) for part in parts])
+        n, width = len(parts), int(lengths.max())
+        letters = np.array(parts, f"U{width}").view(np.uint32).reshape(n, width).T.ravel().astype(np.int64)
+        inside = (np.arange(width)[:, None] < lengths).ravel()
+        found = np.full((LONGEST_PIECE, width * n), self.none)
+        start = np.flatnonzero(inside)
+        node = np.zeros(len(start), np.int64)
+        for longer in range(LONGEST_PIECE):
+            goes_on = start + longer * n < width * n
+            start, node = start[goes_on], node[goes_on]
+            step = node << 21 | letters[start + longer * n]
+            place = np.minimum(np.searchsorted(self._steps, step), len(self._steps) - 1)
+            known = self._steps[place] == step
+            start, place = start[known], place[known]
+            node = self._nodes[place]
+            found[longer, start] = self._numbers[place]
+        found[0, inside & (found[0] == self.none)] = self.unknown
+        return found.reshape(LONGEST_PIECE, width, n), lengths
+
+
+def forward(found: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """Summed probability of all segmentations of each prefix, by its length, part and column of ``chances``."""
+    _, width, n = found.shape
+    sums = np.zeros((width + 1, n, chances.shape[1]))
+    sums[0] = 1.0
+    for end in range(1, width + 1):
+        for length in range(1, min(LONGEST_PIECE, end) + 1):
+            sums[end] += sums[end - length] * chances[found[length - 1, end - length]]
     return sums
 
 
-def fit_pieces(counts: dict[str, int], pieces: dict[str, int], rounds: int = 3) -> list[float]:
+def expected_pieces(found: np.ndarray, lengths: np.ndarray, n: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """How often each piece is expected in parts that occur ``n`` times, over all segmentations."""
+    _, width, parts = found.shape
+    ahead = forward(found, chance[:, None])[:, :, 0]
+    each = np.arange(parts)
+    scale = n / ahead[lengths, each]
+    behind = np.zeros((width + 1, parts))
+    behind[lengths, each] = 1.0
+    used = np.zeros(found.shape)
+    for start in reversed(range(width)):
+        for length in range(1, min(LONGEST_PIECE, width - start) + 1):
+            onward = chance[found[length - 1, start]] * behind[start + length]
+            behind[start] += onward
+            used[length - 1, start] = ahead[start] * onward * scale
+    return np.bincount(found.ravel(), used.ravel(), len(chance))
+
+
+def in_blocks(parts: list[str]) -> Iterator[np.ndarray]:
+    """Places of parts of like length, a bounded number at a time."""
+    order = np.argsort([len(part) for part in parts], kind="stable")
+    return (order[i : i + BLOCK_PARTS] for i in range(0, len(order), BLOCK_PARTS))
+
+
+def fit_pieces(counts: dict[str, int], trie: PieceTrie, rounds: int = 3) -> np.ndarray:
     """Piece probabilities of one language by expectation maximisation over its word counts.
 
-    The last entry is the probability of an unknown character.
+    The last two entries are those of an unknown character and of no piece.
     """
-    table = with_beginnings(pieces)
-    lattices = [(lattice(part, table, len(pieces)), len(part), n) for word, n in counts.items() for part in parts_of(word)]
-    chance = [1.0 / len(pieces)] * len(pieces) + [UNKNOWN]
+    parts = [(part, n) for word, n in counts.items() for part in parts_of(word)]
+    texts, n = [part for part, _ in parts], np.array([n for _, n in parts], float)
+    blocks = [(*trie.lattice([texts[i] for i in block]), n[block]) for block in in_blocks(texts)]
+    chance = np.full(trie.none + 1, 1.0 / trie.unknown)
+    chance[-2:] = UNKNOWN, 0.0
     for _ in range(rounds):
-        expected = [0.05] * len(pieces) + [0.0]
-        for edges, length, n in lattices:
-            ahead = forward(edges, length, chance)
-            behind = [0.0] * length + [1.0]
-            scale = n / ahead[-1]
-            for start, end, piece in reversed(edges):
-                onward = chance[piece] * behind[end]
-                behind[start] += onward
-                expected[piece] += ahead[start] * onward * scale
-        expected[-1] = 0.0
-        total = sum(expected)
-        chance = [x / total for x in expected[:-1]] + [UNKNOWN]
+        expected = sum((expected_pieces(*block, chance) for block in blocks), np.full(len(chance), 0.05))
+        chance[:-2] = expected[:-2] / expected[:-2].sum()
     return chance
 
 
@@ -117,38 +151,20 @@ def fit_pieces(counts: dict[str, int], pieces: dict[str, int], rounds: int = 3)
 class LanguageModel:
     """Piece probabilities by language, over one vocabulary."""
 
-    pieces: dict[str, int]
-    chances: dict[str, list[float]]
+    trie: PieceTrie
+    chances: dict[str, np.ndarray]
 
-    def scorer(self) -> Callable[[list[str]], np.ndarray]:
-        """A function that gives words' log probabilities, a row for each word and a column for each language.
-
-        Words without a letter have zeros. The forward pass goes over all words at once.
-        """
-        table, unknown = with_beginnings(self.pieces), len(self.pieces)
-        chances = np.array(list(self.chances.values())).T
-
-        def score(words: list[str]) -> np.ndarray:
-            parts = [(i, part) for i, word in enumerate(words) for part in parts_of(word)]
-            scores = np.zeros((len(words), chances.shape[1]))
-            if not parts:
-                return scores
-            lattices = [lattice(part, table, unknown) for _, part in parts]
-            row = np.repeat(np.arange(len(parts)) * (LONGEST_WORD + 1), [len(x) for x in lattices])
-            start, end, piece = np.array(list(chain.from_iterable(lattices))).T
-            order = np.argsort(start, kind="stable")
-            source, target, chance = (row + start)[order], (row + end)[order], chances[piece[order]]
-            sums = np.zeros((len(parts) * (LONGEST_WORD + 1), chances.shape[1]))
-            sums[:: LONGEST_WORD + 1] = 1.0
-            bounds = np.searchsorted(start[order], np.arange(LONGEST_WORD + 1))
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                if a < b:
-                    np.add.at(sums, target[a:b], sums[source[a:b]] * chance[a:b])
-            last = np.array([i * (LONGEST_WORD + 1) + len(part) for i, (_, part) in enumerate(parts)])
-            np.add.at(scores, [i for i, _ in parts], np.log(np.maximum(sums[last], 1e-300)))
-            return scores
-
-        return score
+    def score(self, words: list[str]) -> np.ndarray:
+        """Words' log probabilities, a row for each word and a column for each language; zeros without a letter."""
+        parts = [(i, part) for i, word in enumerate(words) for part in parts_of(word)]
+        owner, texts = np.array([i for i, _ in parts], int), [part for _, part in parts]
+        chances = np.stack(list(self.chances.values()), axis=1)
+        scores = np.zeros((len(words), len(self.chances)))
+        for block in in_blocks(texts):
+            found, lengths = self.trie.lattice([texts[i] for i in block])
+            whole = forward(found, chances)[lengths, np.arange(len(block))]
+            np.add.at(scores, owner[block], np.log(np.maximum(whole, 1e-300)))
+        return scores
 
 
 def train_languages(labelled: DataFrame, tokenizer_dir: str, sample_docs: int = 500, text: str = "text") -> LanguageModel:
@@ -166,8 +182,8 @@ def train_languages(labelled: DataFrame, tokenizer_dir: str, sample_docs: int =
     counts: dict[str, dict[str, int]] = {}
     for lang, word, n in words.groupBy("lang", "word").count().orderBy("lang", "word").collect():
         counts.setdefault(lang, {})[word] = n
-    pieces = vocabulary(os.path.join(tokenizer_dir, PIECE_MODEL))
-    return LanguageModel(pieces, {lang: fit_pieces(known, pieces) for lang, known in counts.items()})
+    trie = PieceTrie(vocabulary(os.path.join(tokenizer_dir, PIECE_MODEL)))
+    return LanguageModel(trie, {lang: fit_pieces(known, trie) for lang, known in counts.items()})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -180,7 +196,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a fixed vocabulary times the languages
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, score = list(shared.value.chances), shared.value.scorer()
+        names, score = list(shared.value.chances), shared.value.score
         known: dict[str, int] = {}
         table = np.zeros((CACHED_WORDS, len(names)))
 
