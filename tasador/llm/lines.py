@@ -91,10 +91,11 @@ def dedup_lines(docs: DataFrame, min_words: int = 20, text: str = "text") -> Dat
     windows = scratch.put(_windows(docs, min_words, text), "windows")
     place = F.struct("doc_id", "first")
     earliest = windows.groupBy("fingerprint", "around").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
-    repeated = windows.join(earliest.where("n > 1"), ["fingerprint", "around"]).where(place > F.col("earliest"))
+    # Both joins are shuffled at any size: what they add grows with the documents.
+    repeated = windows.join(earliest.where("n > 1").hint("merge"), ["fingerprint", "around"]).where(place > F.col("earliest"))
     runs = repeated.select("doc_id", F.struct("first", "last").alias("run")).groupBy("doc_id")
     runs = scratch.put(runs.agg(F.collect_set("run").alias("_runs")), "runs")  # at most one for each line of a document
-    changed = docs.join(runs, "doc_id", "left").select(*(docs[c] for c in docs.columns), "_runs")
+    changed = docs.join(runs.hint("merge"), "doc_id", "left").select(*(docs[c] for c in docs.columns), "_runs")
     at = docs.columns.index(text)
     names = [*docs.columns, "lines_removed", "runs_removed"]
 
