@@ -62,19 +62,20 @@ def exact_percentiles(
     by: Sequence[str],
     probs: Sequence[float],
     names: Sequence[str] | None = None,
+    size: str | None = None,
 ) -> DataFrame:
     """One row per group of ``by`` having a non-NULL ``value``: the exact
-    interpolated percentile of ``value`` (as a double) at each of ``probs``.
+    interpolated percentile of ``value`` (as a double) at each of ``probs``,
+    and the number of its values in column ``size`` if that is given.
 
     Group keys may be NULL; they form a group, as in ``groupBy``. Groups
     without any non-NULL value give no row; with no ``by`` the result is one
     row, NULL when there are no values, as for any global aggregate.
 
     Plan: distinct values with their multiplicity (partial aggregation before
-    the shuffle); a running count inside each (group, bucket), computed in
-    parallel over buckets; bucket offsets from the small per-bucket totals;
-    then each value knows its rank range and only the values covering a
-    wanted rank survive the filter.
+    the shuffle); the buckets that hold a wanted rank, from the small
+    per-bucket totals; a running count over the values of those buckets alone,
+    which gives each its rank range.
     """
     by = list(by)
     names = list(names) if names is not None else [f"p{i}" for i in range(len(probs))]
@@ -86,26 +87,26 @@ def exact_percentiles(
     counts = vals.groupBy(*by, value_bucket(F.col("_v")).alias("_b"), "_v").agg(
         F.count(F.lit(1)).alias("_c")
     )
-    in_bucket = Window.partitionBy(*gcols, F.col("_b"))
-    ranked = counts.withColumn("_cum", F.sum("_c").over(in_bucket.orderBy("_v"))).withColumn(
-        "_bc", F.sum("_c").over(in_bucket)
-    )
 
-    # Per-group bucket offsets: a few thousand rows per group at most.
+    # Per-group bucket offsets: a few thousand rows per group at most. Only
+    # buckets that hold a wanted rank go on.
     per_bucket = counts.groupBy(*by, "_b").agg(F.sum("_c").alias("_bc"))
     over_group = Window.partitionBy(*gcols)
     offsets = per_bucket.select(
         *by,
         "_b",
+        "_bc",
         (F.sum("_bc").over(over_group.orderBy("_b")) - F.col("_bc")).alias("_off"),
         F.sum("_bc").over(over_group).alias("_n"),
     )
+    exact = [(F.col("_n") - 1).cast("double") * float(p) for p in probs]
+    held = [(F.col("_off") <= r) & (r < F.col("_off") + F.col("_bc")) for x in exact for r in (F.floor(x), F.ceil(x))]
+    wanted = offsets.where(reduce(lambda a, b: a | b, held)).drop("_bc")
 
     # Rank range [start, end) of each distinct value in its group.
-    placed = ranked.join(offsets, [*by, "_b"], "inner") if not by else _null_safe_join(
-        ranked, offsets, [*by, "_b"]
-    )
-    placed = placed.withColumn("_end", F.col("_off") + F.col("_cum")).withColumn(
+    placed = counts.join(wanted, "_b") if not by else _null_safe_join(counts, wanted, [*by, "_b"])
+    in_bucket = Window.partitionBy(*gcols, F.col("_b")).orderBy("_v")
+    placed = placed.withColumn("_end", F.col("_off") + F.sum("_c").over(in_bucket)).withColumn(
         "_start", F.col("_end") - F.col("_c")
     )
 
@@ -123,6 +124,7 @@ def exact_percentiles(
         .where(covers(lo) | covers(hi))
         .select(
             *by,
+            "_n",
             F.col("_q._pi").alias("_pi"),
             pos.alias("_pos"),
             lo.alias("_lo"),
@@ -131,7 +133,7 @@ def exact_percentiles(
         )
     )
     # One aggregation per group gives every probability's two neighbours.
-    aggs = []
+    aggs = [F.max("_n").alias("_n")]
     for i in range(len(probs)):
         mine = F.col("_pi") == i
         aggs += [
@@ -141,7 +143,7 @@ def exact_percentiles(
             F.first(F.when(mine, F.col("_vhi")), ignorenulls=True).alias(f"_vhi{i}"),
         ]
     per_group = hits.groupBy(*by).agg(*aggs)
-    out = []
+    out = [F.col("_n").alias(size)] if size else []
     for i, nm in enumerate(names):
         vlo, vhi = F.col(f"_vlo{i}"), F.col(f"_vhi{i}")
         frac = F.col(f"_pos{i}") - F.col(f"_lo{i}")

@@ -43,11 +43,14 @@ class StarTables:
 def load_silver(wh: Warehouse, raw: DataFrame, cfg: RunConfig) -> DataFrame:
     """Build silver from raw rows and replace the silver table, clustered by
     operation, region and district."""
-    silver = cleaning.silver_from_raw(raw, cfg, wh.scratch("deduplicated"))
-    return wh.overwrite(
+    scratch = wh.scratch("deduplicated")
+    silver = cleaning.silver_from_raw(raw, cfg, scratch)
+    stored = wh.overwrite(
         silver, "silver", "propiedades", cluster_by=("tipo_operacion", "region", "partido"),
         comment="Clean listings, one row per URL and USD price", tie_breaker="propiedad_id",
     )
+    wh.drop_scratch(scratch)
+    return stored
 
 
 def load_gold(wh: Warehouse, silver: DataFrame, cfg: RunConfig) -> StarTables:
@@ -71,26 +74,40 @@ def load_gold(wh: Warehouse, silver: DataFrame, cfg: RunConfig) -> StarTables:
     return StarTables(silver, features, dates, operations, zones, fact)
 
 
-_STORED_STARS: dict = {}
+# The silver table and the star schema stored last, each under the input it was built from.
+_STORED_SILVER: dict[tuple, DataFrame] = {}
+_STORED_STARS: dict[tuple, StarTables] = {}
 
 
-def stored_star(spark: SparkSession, data_dir: str, cfg: RunConfig, reuse: bool = True) -> StarTables:
-    """The stored star schema for the listings under ``data_dir``.
+def _input_key(spark: SparkSession, data_dir: str, cfg: RunConfig) -> tuple:
+    sc = spark.sparkContext
+    files = fingerprint(spark, os.path.join(data_dir, f"{LISTINGS}.parquet"))
+    return (sc.applicationId, sc.startTime, id(spark), files, cfg)
+
+
+def stored_silver(spark: SparkSession, data_dir: str, cfg: RunConfig, reuse: bool = True) -> DataFrame:
+    """The stored silver table for the listings under ``data_dir``.
 
-    Built (silver, then the four dimensions and the fact) on first use, and
-    reused by later analytics jobs of the same session for as long as the
-    input files are unchanged and the run parameters are equal; the reused
-    tables are immutable folders, so later loads do not alter them.
+    Built on first use, and reused by later jobs of the same session for as
+    long as the input files are unchanged and the run parameters are equal. It
+    is an immutable folder, so later loads do not alter it.
     """
-    sc = spark.sparkContext
-    key = (
-        sc.applicationId, sc.startTime, fingerprint(spark, os.path.join(data_dir, f"{LISTINGS}.parquet")), cfg,
-    )
-    cached = _STORED_STARS.get(key)
-    if not reuse or cached is None or cached.silver.sparkSession is not spark:
-        wh = Warehouse.in_shared_dir(spark)
-        silver = load_silver(wh, listings(spark, data_dir), cfg)
-        _STORED_STARS[key] = load_gold(wh, silver, cfg)
+    key = _input_key(spark, data_dir, cfg)
+    if not reuse or key not in _STORED_SILVER:
+        silver = load_silver(Warehouse.in_shared_dir(spark), listings(spark, data_dir), cfg)
+        _STORED_SILVER.clear()
+        _STORED_SILVER[key] = silver
+    return _STORED_SILVER[key]
+
+
+def stored_star(spark: SparkSession, data_dir: str, cfg: RunConfig, reuse: bool = True) -> StarTables:
+    """The stored star schema for the listings under ``data_dir``, built from
+    stored silver and reused like it."""
+    key = _input_key(spark, data_dir, cfg)
+    if not reuse or key not in _STORED_STARS:
+        tables = load_gold(Warehouse.in_shared_dir(spark), stored_silver(spark, data_dir, cfg, reuse), cfg)
+        _STORED_STARS.clear()
+        _STORED_STARS[key] = tables
     return _STORED_STARS[key]
 
 
@@ -142,19 +159,19 @@ def latest_per_listing_job(spark: SparkSession, data_dir: str, config: RunConfig
 
 
 def build_silver_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
-    cfg = resolve(spark, config)
-    return load_silver(Warehouse.in_shared_dir(spark), listings(spark, data_dir), cfg)
+    """Loads silver, always anew."""
+    return stored_silver(spark, data_dir, resolve(spark, config), reuse=False)
 
 
 def silver_row_hash_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
     from tasador.functions.hashing import row_hash
 
-    silver = build_silver_job(spark, data_dir, config)
+    silver = stored_silver(spark, data_dir, resolve(spark, config))
     return silver.select("url", "precio_usd", row_hash(F.col("url"), F.col("precio_usd")).alias("row_hash"))
 
 
 def price_per_m2_rule_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
-    silver = build_silver_job(spark, data_dir, config)
+    silver = stored_silver(spark, data_dir, resolve(spark, config))
     return silver.select("url", "precio_usd", "m2_totales", "precio_por_m2")
 
 
@@ -166,30 +183,26 @@ def _star(spark, data_dir, config) -> StarTables:
 
 def load_dim_caracteristicas_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
     cfg = resolve(spark, config)
-    wh = Warehouse.in_shared_dir(spark)
-    silver = cleaning.silver_from_raw(listings(spark, data_dir), cfg, wh.scratch("deduplicated"))
-    return wh.overwrite(star.features_dimension(silver, cfg), "gold", "dim_caracteristicas")
+    rows = star.features_dimension(stored_silver(spark, data_dir, cfg), cfg)
+    return Warehouse.in_shared_dir(spark).overwrite(rows, "gold", "dim_caracteristicas")
 
 
 def load_dim_tiempo_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
     cfg = resolve(spark, config)
-    wh = Warehouse.in_shared_dir(spark)
-    silver = cleaning.silver_from_raw(listings(spark, data_dir), cfg, wh.scratch("deduplicated"))
-    return wh.overwrite(star.date_dimension(silver, cfg), "gold", "dim_tiempo")
+    rows = star.date_dimension(stored_silver(spark, data_dir, cfg), cfg)
+    return Warehouse.in_shared_dir(spark).overwrite(rows, "gold", "dim_tiempo")
 
 
 def load_dim_tipo_operacion_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
     cfg = resolve(spark, config)
-    wh = Warehouse.in_shared_dir(spark)
-    silver = cleaning.silver_from_raw(listings(spark, data_dir), cfg, wh.scratch("deduplicated"))
-    return wh.overwrite(star.operation_dimension(silver, cfg), "gold", "dim_tipo_operacion")
+    rows = star.operation_dimension(stored_silver(spark, data_dir, cfg), cfg)
+    return Warehouse.in_shared_dir(spark).overwrite(rows, "gold", "dim_tipo_operacion")
 
 
 def load_dim_zona_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
     cfg = resolve(spark, config)
-    wh = Warehouse.in_shared_dir(spark)
-    silver = cleaning.silver_from_raw(listings(spark, data_dir), cfg, wh.scratch("deduplicated"))
-    return wh.overwrite(star.zone_dimension(silver, cfg), "gold", "dim_zona")
+    rows = star.zone_dimension(stored_silver(spark, data_dir, cfg), cfg)
+    return Warehouse.in_shared_dir(spark).overwrite(rows, "gold", "dim_zona")
 
 
 def load_fact_propiedades_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
@@ -211,7 +224,7 @@ def star_consistency_checks_job(spark: SparkSession, data_dir: str, config: RunC
 def repriced_urls_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
     from tasador.plans.checks import repriced_urls
 
-    return repriced_urls(build_silver_job(spark, data_dir, config))
+    return repriced_urls(stored_silver(spark, data_dir, resolve(spark, config)))
 
 
 # Market metrics ------------------------------------------------------------
@@ -360,7 +373,7 @@ def top_duplicates_job(spark: SparkSession, data_dir: str, config: RunConfig | N
 
 
 def stage_row_counts_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
-    """Row counts from raw to silver; silver is written once and counted."""
+    """Row counts from raw to stored silver."""
     from tasador.plans.exploration import coarse_bounds, coarse_trimmed, coarse_usd, numeric_typed
 
     cfg = resolve(spark, config)
@@ -369,7 +382,7 @@ def stage_row_counts_job(spark: SparkSession, data_dir: str, config: RunConfig |
     coarse = coarse_usd(raw, cfg)
     prepared = cleaning.prepare_listings(raw, cfg)
     trimmed = cleaning.trim_listings(prepared, cleaning.cut_offs(prepared, cfg))
-    silver = build_silver_job(spark, data_dir, cfg)
+    silver = stored_silver(spark, data_dir, cfg)
     stages = [
         ("bronze", raw), ("numeric_typed", typed), ("coarse_usd", coarse),
         ("eda_trimmed", coarse_trimmed(coarse, coarse_bounds(coarse))),
@@ -390,9 +403,8 @@ def _stack_counts(stages, label: str) -> DataFrame:
 
 
 def layer_counts_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
-    return _stack_counts(
-        [("bronze", listings(spark, data_dir)), ("silver", build_silver_job(spark, data_dir, config))], "tabla"
-    )
+    silver = stored_silver(spark, data_dir, resolve(spark, config))
+    return _stack_counts([("bronze", listings(spark, data_dir)), ("silver", silver)], "tabla")
 
 
 # Rule reports --------------------------------------------------------------
@@ -461,9 +473,9 @@ def price_bounds_by_zone_operation_job(spark: SparkSession, data_dir: str, confi
     prepared = cleaning.prepare_listings(listings(spark, data_dir), cfg).where(F.col("precio_usd").isNotNull())
     zoned = prepared.withColumn("partido", district(F.col("zona")))
     by = ["partido", "tipo_operacion"]
-    counts = zoned.groupBy(*by).agg(F.count(F.lit(1)).alias("n_precios"))
-    pct = exact_percentiles(zoned, "precio_usd", by, list(cfg.price_probs), ["p05_precio", "p95_precio"])
-    return counts.join(pct, by, "left").select(*by, "n_precios", "p05_precio", "p95_precio")
+    return exact_percentiles(
+        zoned, "precio_usd", by, list(cfg.price_probs), ["p05_precio", "p95_precio"], size="n_precios"
+    )
 
 
 def approx_price_bounds_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:

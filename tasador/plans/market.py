@@ -166,13 +166,11 @@ def weekday_publication_counts(fact: DataFrame, dates: DataFrame, operations: Da
 
 def approx_median_by_zone(wide: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per region, district and operation: exact count and a sketch-based
-    median whose rank error is at most ``1/accuracy`` of the group."""
+    median whose rank error is at most ``1/accuracy`` of the group. Stored
+    listings all have a price, so one aggregation gives both."""
     by = ["region", "partido", "tipo_operacion"]
     med = approx_percentiles(wide, "precio_usd", by, [0.5], ["precio_mediana_aprox_usd"], accuracy)
-    counts = wide.groupBy(*by).agg(F.count(F.lit(1)).alias("total_publicaciones"))
-    return counts.join(med.drop("n_values"), by, "left").select(
-        *by, "total_publicaciones", "precio_mediana_aprox_usd"
-    )
+    return med.withColumnRenamed("n_values", "total_publicaciones")
 
 
 __all__ = [

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tasador.sources.tables import shared_dir
 
 LAYERS = ("bronze", "silver", "gold")
+#: Versions of a table that stay when its writer replaces it: the new one and the one that readers may still use.
+KEPT_VERSIONS = 2
 
 
 @dataclass
@@ -30,6 +32,9 @@ class Warehouse:
     root: str
     prefix: str = ""
     _databases: set = field(default_factory=set, repr=False)
+    # Folders that this object wrote; it deletes no others.
+    _versions: dict[str, list[str]] = field(default_factory=dict, repr=False)
+    _scratch: set[str] = field(default_factory=set, repr=False)
 
     @classmethod
     def in_shared_dir(cls, spark: SparkSession, name: str = "warehouse", prefix: str = "") -> "Warehouse":
@@ -82,11 +87,26 @@ class Warehouse:
         else:
             note = f" COMMENT '{comment}'" if comment else ""
             self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'{note}")
+        versions = self._versions.setdefault(name, [])
+        versions.append(location)
+        while len(versions) > KEPT_VERSIONS:
+            self._delete(versions.pop(0))
         return self.spark.read.parquet(location)
 
     def scratch(self, name: str) -> str:
         """A new folder for an intermediate result of this run."""
-        return os.path.join(self.root, "_scratch", f"{name}-{uuid.uuid4().hex}")
+        path = os.path.join(self.root, "_scratch", f"{name}-{uuid.uuid4().hex}")
+        self._scratch.add(path)
+        return path
+
+    def drop_scratch(self, path: str) -> None:
+        """Delete a folder that came from :meth:`scratch` of this object."""
+        self._scratch.remove(path)
+        self._delete(path)
+
+    def _delete(self, path: str) -> None:
+        target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
     def create_table(self, layer: str, table: str, schema, comment: str | None = None, replace: bool = True) -> None:
         """Declare an empty table with ``schema`` at a new folder. With

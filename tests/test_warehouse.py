@@ -41,6 +41,33 @@ def test_rerun_is_idempotent(spark, cfg, sf001, refreshed):
     assert rows_of(wh.table("silver", "propiedades").collect()) == before
 
 
+def test_refresh_from_csv_files_gives_the_same_tables(spark, cfg, sf001, refreshed):
+    wh, counts = refreshed
+    folder, texts = tempfile.mkdtemp(prefix="landing-", dir="/tmp"), {}
+    for r in landing_lines(spark, sf001).orderBy("file_name", "line_no").toLocalIterator():
+        texts.setdefault(r["file_name"], []).append(r["line"])
+    for name, lines in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    from_files = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"), prefix="f_")
+    got = refresh.refresh_from_files(from_files, folder, cfg).collect()
+    assert {(r["capa"], r["tabla"]): r["registros"] for r in got} == counts
+    for layer, table in refresh.TABLE_ORDER:
+        assert rows_of(from_files.table(layer, table).collect()) == rows_of(wh.table(layer, table).collect())
+
+
+def test_old_versions_and_scratch_folders_go(spark, cfg, sf001):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"), prefix="v_")
+    versions = [wh.overwrite(spark.range(n), "gold", "numbers") for n in (1, 2, 3, 4)]
+    assert len(os.listdir(os.path.join(wh.root, "gold", "numbers"))) == 2
+    assert versions[2].count() == 3 and wh.table("gold", "numbers").count() == 4
+    other = Warehouse(spark, wh.root, prefix="v_")  # deletes nothing that it didn't write
+    other.overwrite(spark.range(5), "gold", "numbers")
+    assert versions[3].count() == 4
+    refresh.refresh_tables(wh, landing_lines(spark, sf001), cfg)
+    assert os.listdir(os.path.join(wh.root, "_scratch")) == []
+
+
 def test_views_match_dataframe_jobs(spark, refreshed):
     wh, _ = refreshed
     sem = wh.database("semantic")
