@@ -7,6 +7,8 @@ price trimming is per operation, area trimming is global.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +33,12 @@ TRIMMED_COLUMNS = [
 ]
 
 
-def prepare_listings(raw: DataFrame, cfg: RunConfig) -> DataFrame:
+def prepare_listings(raw: DataFrame, cfg: RunConfig, keep: Sequence[str] = ()) -> DataFrame:
     """Admissible raw rows with every field parsed; repeats kept.
 
     Texts are parsed once in a first projection and the rules applied to the
-    parsed values in a second, so no text is read twice per row.
+    parsed values in a second, so no text is read twice per row. The columns
+    named in ``keep`` follow as they are.
     """
     ok = L.admissibility_filter(F.col("url"), F.col("tipo_de_operacion"), F.col("moneda"))
     rate = cfg.usd_rate
@@ -54,6 +57,7 @@ def prepare_listings(raw: DataFrame, cfg: RunConfig) -> DataFrame:
         L.garage_flag(F.col("cochera")).alias("cochera"),
         L.condition_label(F.col("estado")).alias("estado"),
         L.publication_date(F.col("fecha"), cfg.run_date).alias("fecha_publicacion"),
+        *keep,
     )
     return parsed.select(
         "id", "url", "tipo_operacion", "zona",
@@ -62,7 +66,7 @@ def prepare_listings(raw: DataFrame, cfg: RunConfig) -> DataFrame:
         L.rooms_bucket_from_number(F.col("_rooms")).alias("ambientes"),
         "m2_totales", "m2_cubiertos",
         L.age_from_number(F.col("_age")).alias("antiguedad"),
-        "cochera", "estado", "fecha_publicacion",
+        "cochera", "estado", "fecha_publicacion", *keep,
     )
 
 
@@ -215,15 +219,16 @@ def whole_number(c) -> F.Column:
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("decimal(38,0)"))
 
 
-def latest_per_listing(trimmed: DataFrame) -> DataFrame:
+def latest_per_listing(trimmed: DataFrame, within: Sequence[str] = (), last: Sequence[str] = ()) -> DataFrame:
     """The newest row per (USD price, URL); a URL at two prices stays two
-    listings. Ties: larger numeric id first, then the other columns as text."""
+    listings. Ties: larger numeric id first, then the other columns as text,
+    those named in ``last`` at the end. ``within`` names further key columns."""
     order = [
         F.col("fecha_publicacion").desc_nulls_last(),
         whole_number(F.col("id")).desc_nulls_last(),
-        *text_order([c for c in TRIMMED_COLUMNS if c not in ("precio_usd", "url")]),
+        *text_order([*(c for c in TRIMMED_COLUMNS if c not in ("precio_usd", "url")), *last]),
     ]
-    return keep_first(trimmed, ["precio_usd", "url"], order)
+    return keep_first(trimmed, [*within, "precio_usd", "url"], order)
 
 
 def price_per_m2(price, area) -> F.Column:

@@ -255,6 +255,10 @@ def monthly_median_price_by_zone_job(spark: SparkSession, data_dir: str, config:
     return market.monthly_median_price_by_zone(_star(spark, data_dir, config).wide())
 
 
+def zone_price_index_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    return market.zone_price_index(_star(spark, data_dir, config).wide())
+
+
 def price_per_m2_by_rooms_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
     return market.price_per_m2_by_rooms(_star(spark, data_dir, config).wide())
 
@@ -578,3 +582,41 @@ def publish_semantic_views_job(spark: SparkSession, data_dir: str, config: RunCo
     wh = Warehouse.in_shared_dir(spark)
     refresh_tables(wh, landing_lines(spark, data_dir), resolve(spark, config))
     return view_counts(wh)
+
+
+# Snapshots over time ---------------------------------------------------------
+
+SNAPSHOTS = "listing_snapshots"
+
+
+def build_silver_history_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Loads the silver history of all snapshots given; those of other days stay as they are."""
+    from tasador.plans.history import silver_history
+
+    raw = read_table(spark, data_dir, SNAPSHOTS)
+    rows = silver_history(raw, resolve(spark, config))
+    wh = Warehouse.in_shared_dir(spark)
+    return wh.replace_days(rows, "silver", "propiedades_historia", "snapshot_date", raw.select("snapshot_date"))
+
+
+def silver_change_log_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Logs each snapshot's changes against the one before it."""
+    from tasador.plans.history import price_changes
+
+    raw = read_table(spark, data_dir, SNAPSHOTS)
+    rows = price_changes(raw, resolve(spark, config))
+    wh = Warehouse.in_shared_dir(spark)
+    return wh.replace_days(rows, "silver", "propiedades_cambios", "snapshot_date", raw.select("snapshot_date"))
+
+
+def time_on_market_by_zone_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    from tasador.plans.history import time_on_market
+
+    newest = read_table(spark, data_dir, SNAPSHOTS).agg(F.max("snapshot_date").alias("newest"))
+    return time_on_market(build_silver_history_job(spark, data_dir, config), newest)
+
+
+def purge_cross_listings_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    from tasador.plans.history import one_listing_per_property
+
+    return one_listing_per_property(read_table(spark, data_dir, SNAPSHOTS), resolve(spark, config))

@@ -13,30 +13,24 @@ from tasador.operators.aggregates import half_up_mean, mean_parts
 from tasador.operators.quantiles import approx_percentiles, exact_percentiles
 
 
-def _with_medians(
-    agg: DataFrame, wide: DataFrame, by: Sequence[str], medians: dict[str, str]
-) -> DataFrame:
-    """Join exact medians (rounded half-up to 2 places) of the given value
-    columns onto a per-group aggregate. Several columns are stacked as
-    (label, value) rows and ranked in one pass."""
+def medians(rows: DataFrame, by: Sequence[str], values: dict[str, str]) -> DataFrame:
+    """Exact medians per group, unrounded: a column for each name in ``values``,
+    over the column that it maps to. Several are stacked as (label, value)
+    rows and ranked in one pass."""
     by = list(by)
-    if len(medians) == 1:
-        ((name, value),) = medians.items()
-        med = exact_percentiles(wide, value, by, [0.5], ["_med"]).select(
-            *by, F.round(F.col("_med"), 2).alias(name)
-        )
-        return agg.join(med, by, "left")
-    stacked = wide.select(
-        *by,
-        F.explode(
-            F.array(*[F.struct(F.lit(n).alias("_m"), F.col(v).cast("double").alias("_x")) for n, v in medians.items()])
-        ).alias("_s"),
-    ).select(*by, "_s._m", "_s._x")
-    med = exact_percentiles(stacked, "_x", [*by, "_m"], [0.5], ["_med"])
-    pivot = med.groupBy(*by).agg(
-        *[F.round(F.max(F.when(F.col("_m") == n, F.col("_med"))), 2).alias(n) for n in medians]
-    )
-    return agg.join(pivot, by, "left")
+    if len(values) == 1:
+        ((name, value),) = values.items()
+        return exact_percentiles(rows, value, by, [0.5], [name])
+    pairs = [F.struct(F.lit(n).alias("_m"), F.col(v).cast("double").alias("_x")) for n, v in values.items()]
+    stacked = rows.select(*by, F.explode(F.array(*pairs)).alias("_s")).select(*by, "_s._m", "_s._x")
+    found = exact_percentiles(stacked, "_x", [*by, "_m"], [0.5], ["_med"])
+    return found.groupBy(*by).agg(*(F.max(F.when(F.col("_m") == n, F.col("_med"))).alias(n) for n in values))
+
+
+def _with_medians(agg: DataFrame, wide: DataFrame, by: Sequence[str], values: dict[str, str]) -> DataFrame:
+    """Join exact medians, rounded half-up to 2 places, onto a per-group aggregate."""
+    rounded = medians(wide, by, values).select(*by, *(F.round(n, 2).alias(n) for n in values))
+    return agg.join(rounded, list(by), "left")
 
 
 def market_by_zone(wide: DataFrame) -> DataFrame:
@@ -134,6 +128,19 @@ def monthly_median_price_by_zone(wide: DataFrame) -> DataFrame:
     return out.select(*by, "total_publicaciones", "precio_mediana_usd", "precio_m2_mediana_usd")
 
 
+def zone_price_index(wide: DataFrame) -> DataFrame:
+    """Monthly median price per m2 of each zone and operation, and its index:
+    100 in the first month that has listings. NULL if that month's median is 0."""
+    zone = ["region", "partido", "tipo_operacion"]
+    monthly = medians(wide, [*zone, "anio_mes"], {"precio_m2_mediana_usd": "precio_por_m2"})
+    since = Window.partitionBy(*zone).orderBy("anio_mes")  # a row for each month
+    base = F.nullif(F.first("precio_m2_mediana_usd").over(since), F.lit(0.0))
+    return monthly.select(
+        *zone, "anio_mes", F.first("anio_mes").over(since).alias("mes_base"), "precio_m2_mediana_usd",
+        (F.col("precio_m2_mediana_usd") / base * 100).alias("indice"),
+    )
+
+
 def price_per_m2_by_rooms(wide: DataFrame) -> DataFrame:
     by = ["tipo_operacion", "ambientes"]
     agg = wide.groupBy(*by).agg(
@@ -175,6 +182,6 @@ def approx_median_by_zone(wide: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 __all__ = [
     "market_by_zone", "rental_yield_by_zone", "yield_by_region", "dashboard_kpis",
-    "kpis_by_region_operation", "monthly_median_price_by_zone", "price_per_m2_by_rooms",
+    "kpis_by_region_operation", "monthly_median_price_by_zone", "zone_price_index", "price_per_m2_by_rooms",
     "condition_garage_mix", "weekday_publication_counts", "approx_median_by_zone",
 ]

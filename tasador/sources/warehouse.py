@@ -93,6 +93,30 @@ class Warehouse:
             self._delete(versions.pop(0))
         return self.spark.read.parquet(location)
 
+    def replace_days(self, df: DataFrame, layer: str, table: str, day: str, days: DataFrame) -> DataFrame:
+        """Replace the rows of ``layer.table`` for all ``days`` with ``df``; return the rows written.
+
+        The table is partitioned by the date column ``day``. New rows go to a
+        new folder, and the catalog is then pointed to it for each of the days
+        (one-column rows, at most one for each day of the calendar). Other days
+        keep their files, so a rerun neither doubles rows nor rewrites history.
+        """
+        self.ensure_database(layer)
+        name, home = self.qualified(layer, table), os.path.join(self.root, layer, table)
+        location = os.path.join(home, uuid.uuid4().hex)
+        df.repartitionByRange(day, F.xxhash64(*df.columns)).write.partitionBy(day).parquet(location)
+        stored = self.spark.read.schema(df.schema).parquet(location)
+        if not self.spark.catalog.tableExists(name):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (`{day}`) LOCATION '{home}'")
+        filled = {r[0] for r in stored.select(day).distinct().collect()}
+        for (value,) in days.distinct().collect():
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (`{day}` = DATE'{value}')")
+            if value in filled:
+                place = os.path.join(location, f"{day}={value}")
+                self.spark.sql(f"ALTER TABLE {name} ADD PARTITION (`{day}` = DATE'{value}') LOCATION '{place}'")
+        return stored.select(df.columns)
+
     def scratch(self, name: str) -> str:
         """A new folder for an intermediate result of this run."""
         path = os.path.join(self.root, "_scratch", f"{name}-{uuid.uuid4().hex}")
