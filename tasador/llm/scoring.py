@@ -29,7 +29,7 @@ START, END = np.uint64(1), np.uint64(2)  # not words; hashes of words are above
 PRIOR = 300.0
 FREQUENT = 1 << 16
 SHARD_TOKENS = 2_000_000
-BATCH_TOKENS = 2_000_000
+BATCH_TOKENS = 1_000_000
 CACHED_WORDS = 500_000
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
