@@ -22,6 +22,9 @@ from pyspark.sql import types as T
 
 from tasador.llm.scratch import Scratch
 
+#: Words of a short line. Notices and licence lines have about as many or more; lines of one to three words
+#: ("Yes.", "And then?") also recur by chance, so they go only inside a longer run.
+SHORT_LINE = 4
 WINDOWS = "doc_id long, fingerprint long, around long, first int, last int"
 
 
@@ -77,7 +80,7 @@ def without_lines(text: str, runs: list[tuple[int, int]]) -> tuple[str, int, int
     return "\n".join(keep), len(lines) - len(keep), spans
 
 
-def dedup_lines(docs: DataFrame, min_words: int = 20, text: str = "text") -> DataFrame:
+def dedup_lines(docs: DataFrame, min_words: int = SHORT_LINE, text: str = "text") -> DataFrame:
     """``docs`` without the runs of lines, ``min_words`` words or longer, that also stand earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the

@@ -76,7 +76,7 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without the runs of 20 words or more, in whole lines, that stand earlier."""
+    """Documents without the runs of four words or more, in whole lines, that stand earlier."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return dedup_lines(docs).select("doc_id", "lines_removed", "runs_removed", "text")
 

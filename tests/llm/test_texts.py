@@ -171,6 +171,13 @@ def test_repeated_lines_go_and_short_ones_stay(spark, empty):
     assert dedup_lines(empty).count() == 0
 
 
+def test_a_short_line_of_many_documents_stays_once(spark):
+    line = "we use cookies to make this site work better"  # made up, as are the texts around it
+    rows = [(i, f"text number {i}\n{line}\nend {i}") for i in range(30)]
+    kept = by_id(dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r["text"] for i, r in kept.items()} == {i: text if i == 0 else f"text number {i}\nend {i}" for i, text in rows}
+
+
 def test_mix_comes_near_its_targets(spark, empty):
     rng = random.Random(5)
     rows = [(i, "w " * rng.randint(0, 9), rng.choice(["a"] * 6 + ["b", None])) for i in range(3000)] + [(3000, None, "c")]
