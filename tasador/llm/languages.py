@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_START = "▁"
-LONGEST_PIECE = 6
 #: Longer words are scored in parts of so many characters.
 LONGEST_WORD = 40
 #: Probability of a single character outside the vocabulary, in any language.
@@ -40,7 +39,7 @@ def vocabulary(path: str) -> dict[str, int]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = (model.id_to_piece(i).lower() for i in range(model.get_piece_size()) if not model.is_byte(i))
-    return {p: i for i, p in enumerate(dict.fromkeys(p for p in pieces if len(p) <= LONGEST_PIECE))}
+    return {p: i for i, p in enumerate(dict.fromkeys(pieces))}
 
 
 def words_of(text: str) -> list[str]:
@@ -65,6 +64,7 @@ class PieceTrie:
 
     def __init__(self, pieces: dict[str, int]):
         self.unknown, self.none = len(pieces), len(pieces) + 1
+        self.longest = max(map(len, pieces))
         nodes = {"": 0}
         for piece in pieces:
             for end in range(1, len(piece) + 1):
@@ -81,10 +81,11 @@ class PieceTrie:
         n, width = len(parts), int(lengths.max())
         letters = np.array(parts, f"U{width}").view(np.uint32).reshape(n, width).T.ravel().astype(np.int64)
         inside = (np.arange(width)[:, None] < lengths).ravel()
-        found = np.full((LONGEST_PIECE, width * n), self.none)
+        longest = min(self.longest, width)
+        found = np.full((longest, width * n), self.none, np.int32)
         start = np.flatnonzero(inside)
         node = np.zeros(len(start), np.int64)
-        for longer in range(LONGEST_PIECE):
+        for longer in range(longest):
             goes_on = start + longer * n < width * n
             start, node = start[goes_on], node[goes_on]
             step = node << 21 | letters[start + longer * n]
@@ -94,23 +95,27 @@ class PieceTrie:
             node = self._nodes[place]
             found[longer, start] = self._numbers[place]
         found[0, inside & (found[0] == self.none)] = self.unknown
-        return found.reshape(LONGEST_PIECE, width, n), lengths
+        return found.reshape(longest, width, n), lengths
 
 
 def forward(found: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """Summed probability of all segmentations of each prefix, by its length, part and column of ``chances``."""
-    _, width, n = found.shape
+    longest, width, n = found.shape
     sums = np.zeros((width + 1, n, chances.shape[1]))
     sums[0] = 1.0
+    none = len(chances) - 1
     for end in range(1, width + 1):
-        for length in range(1, min(LONGEST_PIECE, end) + 1):
-            sums[end] += sums[end - length] * chances[found[length - 1, end - length]]
+        for length in range(1, min(longest, end) + 1):
+            piece = found[length - 1, end - length]
+            fits = np.flatnonzero(piece != none)  # few parts have a long piece at the same place
+            if len(fits):
+                sums[end, fits] += sums[end - length, fits] * chances[piece[fits]]
     return sums
 
 
 def expected_pieces(found: np.ndarray, lengths: np.ndarray, n: np.ndarray, chance: np.ndarray) -> np.ndarray:
     """How often each piece is expected in parts that occur ``n`` times, over all segmentations."""
-    _, width, parts = found.shape
+    longest, width, parts = found.shape
     ahead = forward(found, chance[:, None])[:, :, 0]
     each = np.arange(parts)
     scale = n / ahead[lengths, each]
@@ -118,7 +123,7 @@ def expected_pieces(found: np.ndarray, lengths: np.ndarray, n: np.ndarray, chanc
     behind[lengths, each] = 1.0
     used = np.zeros(found.shape)
     for start in reversed(range(width)):
-        for length in range(1, min(LONGEST_PIECE, width - start) + 1):
+        for length in range(1, min(longest, width - start) + 1):
             onward = chance[found[length - 1, start]] * behind[start + length]
             behind[start] += onward
             used[length - 1, start] = ahead[start] * onward * scale

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tasador.llm.languages import identify_languages, train_languages
+from tasador.llm.languages import PIECE_MODEL, PieceTrie, forward, identify_languages, train_languages, vocabulary
 from tasador.llm.lines import dedup_lines
 from tasador.llm.mixing import mix_sources
 from tasador.llm.packing import best_fit, local_search, pack_documents
@@ -221,3 +221,24 @@ def test_languages_of_held_out_texts(spark, empty, tokenizers):
     assert {i: r["lang_pred"] for i, r in found.items()} == {i: lang for i, _, lang in new}
     assert all(0 <= r["score"] <= 1 for r in found.values())
     assert identify_languages(empty, train_languages(empty, tokenizers)).count() == 0
+
+
+def test_all_segmentations_count_whatever_the_length_of_a_piece():
+    pieces = {p: i for i, p in enumerate(["a", "b", "ab", "ba", "abababab", "babababababababa"])}
+    chances = np.append(np.arange(1, len(pieces) + 1) / 30, [1e-7, 0.0])
+
+    def summed(text):
+        return sum(chances[i] * summed(text[len(p) :]) for p, i in pieces.items() if text.startswith(p)) if text else 1.0
+
+    parts = ["ab" * 9, "abababab", "b" + "ab" * 6, "a"]
+    found, lengths = PieceTrie(pieces).lattice(parts)
+    got = forward(found, chances[:, None])[lengths, np.arange(len(parts)), 0]
+    assert got == pytest.approx([summed(part) for part in parts], rel=1e-12)
+
+
+def test_the_vocabulary_holds_every_piece(tokenizers):
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=f"{tokenizers}/{PIECE_MODEL}")
+    pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size()) if not model.is_byte(i)}
+    assert vocabulary(f"{tokenizers}/{PIECE_MODEL}").keys() == pieces
