@@ -1,8 +1,10 @@
 """The main text of web pages, by scoring the containers of their paragraphs.
 
 A paragraph earns points for its length and its commas, fewer the more of it
-is links. Its container gets them all, the next one up half. The container
-with most points is the article; siblings that score well belong to it.
+is links. Its container gets them all, each one further up half as many. The
+container with most points leads to the article: the article element around it,
+or else the container itself, or the outermost one around it that has a sibling
+with much text. Siblings that score well belong to it.
 """
 
 from __future__ import annotations
@@ -41,11 +43,11 @@ HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 class Element:
     """A block element, or one whose text is dropped."""
 
-    __slots__ = ("tag", "parent", "dropped", "points", "chars")
+    __slots__ = ("tag", "parent", "dropped", "points", "worth")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
-        self.points, self.chars = 0.0, 0
+        self.points = self.worth = 0.0  # with falling shares of what is inside, and with all of it
 
 
 class PageReader(HTMLParser):
@@ -54,6 +56,7 @@ class PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.at = Element("html", None, False)
+        self.elements = [self.at]  # each after the one it is in
         self.blocks: list[tuple[Element, str, int]] = []
         self._text: list[str] = []
         self._links = self._in_links = 0
@@ -78,6 +81,7 @@ class PageReader(HTMLParser):
             self.at = self.at.parent
         if tag != "hr":
             self.at = Element(tag, self.at, self.at.dropped or marked or tag in DROPPED)
+            self.elements.append(self.at)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -101,35 +105,47 @@ def main_text(html: str) -> str:
     reader.feed(html)
     reader.close()
     reader.end_block()
-    best, containers = None, {}
     for element, text, links in reader.blocks:
-        paragraph = element.tag in PARAGRAPHS and element.parent
-        container = element.parent if paragraph else element
+        container = element.parent if element.tag in PARAGRAPHS and element.parent else element
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - links / len(text))
-        for share in (1, 0.5):
-            if container is None:
-                break
-            containers[container] = True
-            container.points += points * share
-            container.chars += len(text)
-            if best is None or container.points > best.points:
-                best = container
-            container = container.parent
-    if best is None:
+        container.points += points
+        container.worth += points
+    for element in reversed(reader.elements[1:]):
+        element.parent.points += element.points / 2
+        element.parent.worth += element.worth
+    best = max(reader.elements, key=lambda e: e.points)
+    if not best.points:
         return ""
     enough = max(best.points * 0.2, 2)
+    best = whole_article(best, reader.elements, enough)
 
     def belongs(element: Element, text: str, links: int) -> bool:
+        mostly_links = links > len(text) / 2
         inside = element
-        while inside is not None and inside is not best:
-            if inside.parent is best.parent and best.parent is not None:
-                good = inside.points >= enough or inside.tag in HEADINGS
-                return good or inside is element and len(text) > 80 and links < len(text) / 4
+        while inside is not best:
+            if inside.parent is None:
+                return False
+            if inside.parent is best.parent:
+                good = inside.worth >= enough or inside.tag in HEADINGS
+                return not mostly_links and (good or inside is element and len(text) > 80 and links < len(text) / 4)
             inside = inside.parent
-        return inside is best
-
-    kept = [text for element, text, links in reader.blocks if links <= len(text) / 2 and belongs(element, text, links)]
-    return "\n".join(kept)
+        # A page without a container for its article has its menus there too.
+        return best.parent is not None or element.tag == "p" or not mostly_links
+
+    return "\n".join(text for element, text, links in reader.blocks if belongs(element, text, links))
+
+
+def whole_article(best: Element, elements: list[Element], enough: float) -> Element:
+    """The container of all parts of the article that ``best`` is in, or the part of it whose siblings are the others."""
+    around = [best]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    for element in around:
+        if element.tag == "article":
+            return element
+    path = set(around)
+    shared = {e.parent for e in elements if e.parent in path and e not in path and e.worth >= enough}
+    return next((e for e in reversed(around) if e.parent in shared), best)
 
 
 def extract_articles(pages: DataFrame, html: str = "html") -> DataFrame:
