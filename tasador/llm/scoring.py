@@ -1,9 +1,10 @@
-"""Scores texts with a bigram language model that grows with its corpus.
+"""Scores texts with a trigram language model that grows with its corpus.
 
 With c counts in training texts and p(w) a word's discounted share, a word w
-after u has probability (c(u, w) + m p(w)) / (c(u) + m). Its logarithm is a
-sum of terms that each need the counts of one word only: p(w), what c(u, w)
-adds to it, and the divisor that w brings as the context of the next word. So
+after v and u has probability (c(v, u, w) + c(u, w) + m p(w)) / (c(v, u) + c(u) + m).
+Its logarithm is a sum of terms that each need the counts of runs that end in
+one word only: p(w), what c(u, w) and c(v, u, w) add to it, and the divisor
+that w and the word before it bring as the context of the next word. So
 the corpus is dealt out by word once; each shard counts its words, keeps them
 as a compact trie, and scores its share of every text.
 
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasador.llm.scratch import Scratch
-from tasador.llm.trie import BigramTrie
+from tasador.llm.trie import TrigramTrie
 
 START, END = np.uint64(1), np.uint64(2)  # not words; hashes of words are above them
 PRIOR = 300.0
@@ -81,18 +82,21 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 
 def _dealt(texts: DataFrame, frequent: np.ndarray, shards: int) -> DataFrame:
-    """Tokens with the word before each, packed in a row for each shard and batch."""
+    """Tokens with the two words before each, packed in a row for each shard and batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, learn, lengths, tokens in _tokens(batches):
             before = np.concatenate([[START], tokens[:-1]])
-            before[np.cumsum(lengths) - lengths] = START
+            starts = np.cumsum(lengths) - lengths
+            before[starts] = START
+            second = np.concatenate([[START], before[:-1]])
+            second[starts] = START
             common = frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
             key = (np.where(common, tokens ^ (before * MIXER), tokens) * MIXER) >> np.uint64(32)
             shard = ((key * np.uint64(shards)) >> np.uint64(32)).astype(np.int32)
             order = np.lexsort((tokens, shard))
             doc = np.repeat(np.arange(len(ids), dtype=np.uint32), lengths)[order]
-            words, contexts = tokens[order], (before[order] & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+            words, contexts = tokens[order], (before[order] << np.uint64(32)) | (second[order] & np.uint64(0xFFFFFFFF))
             at = np.searchsorted(shard[order], np.arange(shards + 1))
             rows = []
             for s in np.flatnonzero(np.diff(at)).tolist():
@@ -113,7 +117,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     A-Z are lower-cased, words split at ASCII white space; each text has an end
     after its words, which counts as a token. Returns a row for each
     ``doc_id``: ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``,
-    ``base_score`` (add-one unigrams) and ``score`` (the bigram model, in
+    ``base_score`` (add-one unigrams) and ``score`` (the trigram model, in
     which all unseen words share one probability). Null texts count as empty;
     the figures of rows that share a ``doc_id`` are added up.
     """
@@ -134,7 +138,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     def score(frame: pd.DataFrame) -> pd.DataFrame:
         ids, learn, docs, words, contexts = (
             [np.frombuffer(x, kind) for x in frame[c]]
-            for c, kind in (("ids", np.int64), ("learn", bool), ("docs", np.uint32), ("words", np.uint64), ("contexts", np.uint32))
+            for c, kind in (("ids", np.int64), ("learn", bool), ("docs", np.uint32), ("words", np.uint64), ("contexts", np.uint64))
         )
         first = np.cumsum([0] + [len(x) for x in ids[:-1]])
         doc = np.concatenate([d + np.uint32(f) for d, f in zip(docs, first)])
@@ -142,8 +146,13 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
         order = np.lexsort((contexts, words))
         doc, words, contexts = doc[order], words[order], contexts[order]
         new_word = np.append(True, words[1:] != words[:-1])
-        pair = np.flatnonzero(new_word | np.append(True, contexts[1:] != contexts[:-1]))
-        seen = np.add.reduceat(learn[doc].astype(np.int64), pair)  # c(u, w)
+        before = (contexts >> np.uint64(32)).astype(np.uint32)
+        new_pair = new_word | np.append(True, before[1:] != before[:-1])
+        triple = np.flatnonzero(new_word | np.append(True, contexts[1:] != contexts[:-1]))
+        pair = np.flatnonzero(new_pair)
+        triple_pair = np.cumsum(new_pair[triple]) - 1
+        seen_triples = np.add.reduceat(learn[doc].astype(np.int64), triple)  # c(v, u, w)
+        seen = np.bincount(triple_pair, seen_triples).astype(np.int64)  # c(u, w)
         pair_word = np.cumsum(new_word[pair]) - 1
         n = np.bincount(pair_word, seen).astype(np.int64)  # c(w)
         distinct_words = words[new_word]
@@ -151,22 +160,37 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
         n = np.where(frequent[at] == distinct_words, frequent_n[at], n)
 
         share = (n - discount) / max(total, 1)
-        as_context = np.where(distinct_words == END, 0.0, np.log10(PRIOR / (n + PRIOR)))
+        is_end = distinct_words == END
+        as_context = np.where(is_end, 0.0, np.log10(PRIOR / (n + PRIOR)))
         known = n > 0
         place = np.cumsum(known) - 1
-        stored = np.flatnonzero(seen > 0)
-        of = pair_word[stored]
-        trie = BigramTrie(
-            distinct_words[known],
-            np.log10(share[known]) + as_context[known],
-            (place[of].astype(np.uint64) << np.uint64(32)) + contexts[pair[stored]].astype(np.uint64),
-            np.log10(1 + seen[stored] / (PRIOR * share[of])),
+        pairs, triples = np.flatnonzero(seen > 0), np.flatnonzero(seen_triples > 0)
+        of, under = pair_word[pairs], triple_pair[triples]
+        pair_place = np.cumsum(seen > 0) - 1
+        second = (contexts[triple] & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+        numbered, number = np.unique(np.concatenate([before[pair], second]), return_inverse=True)
+        first_number, second_number = number[: len(pair)], number[len(pair) :]
+        # A pair's value is what it adds as an end of a run, less what it adds to the divisor of the next word.
+        pair_as_context = np.where(is_end[of], 0.0, np.log10(1 + seen[pairs] / (n[of] + PRIOR)))
+        prior = PRIOR * share[pair_word[under]]
+        trie = TrigramTrie(
+            len(numbered),
+            [
+                (distinct_words[known], np.log10(share[known]) + as_context[known]),
+                (place[of].astype(np.uint64) * np.uint64(len(numbered)) + first_number[pairs].astype(np.uint64),
+                 np.log10(1 + seen[pairs] / (PRIOR * share[of])) - pair_as_context),
+                (pair_place[under].astype(np.uint64) * np.uint64(len(numbered)) + second_number[triples].astype(np.uint64),
+                 np.log10(1 + seen_triples[triples] / (seen[under] + prior))),
+            ],
         )
-        found, value, more = trie.lookup(words[pair], contexts[pair])
-        each = np.diff(np.append(pair, len(words)))
-        is_known = np.repeat(found >= 0, each)
-        scores = np.repeat(np.where(found >= 0, value + more, unseen), each)
-        base = np.repeat(np.log10(1.0 + n[pair_word]), each)
+        found, value = trie.words(distinct_words)
+        at, more = trie.below(1, found[pair_word], first_number)
+        _, most = trie.below(2, at[triple_pair], second_number)
+        each = np.diff(np.append(triple, len(words)))
+        word = pair_word[triple_pair]
+        is_known = np.repeat(found[word] >= 0, each)
+        scores = np.repeat(np.where(found[word] >= 0, value[word] + more[triple_pair] + most, unseen), each)
+        base = np.repeat(np.log10(1.0 + n[word]), each)
         sums = [np.bincount(doc, x, len(ids)) for x in (None, is_known, base, scores)]
         return pd.DataFrame(dict(zip(("doc_id", "n_tokens", "n_known", "base", "score"), (ids, *sums)))).astype(
             {"n_tokens": "int64", "n_known": "int64"}
@@ -178,5 +202,5 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     return sums.select(
         "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * F.lit(float(np.log10(total + distinct + 1)))).alias("base_score"),
-        (F.col("score") + F.lit(float(np.log10(PRIOR / (starts + PRIOR))))).alias("score"),
+        (F.col("score") + F.lit(float(np.log10(PRIOR / (2 * starts + PRIOR))))).alias("score"),
     )

@@ -8,6 +8,8 @@ import tempfile
 import numpy as np
 
 ONE = np.uint64(1)
+#: Values are looked up so many at a time.
+BLOCK = 1 << 18
 
 
 def _select(words: np.ndarray, ranks: np.ndarray) -> np.ndarray:
@@ -23,44 +25,56 @@ def _select(words: np.ndarray, ranks: np.ndarray) -> np.ndarray:
 
 
 class EliasFano:
-    """Rising 64-bit numbers as low halves and unary-coded high halves.
+    """Rising 64-bit numbers as bit-packed low parts and unary-coded high parts.
 
     Its parts are plain arrays, so they can lie in a mapped file.
     """
 
-    def __init__(self, low: np.ndarray, high: np.ndarray, zeros: np.ndarray, shift: int):
-        self.low, self.high, self.zeros, self.shift = low, high, zeros, np.uint64(shift)
+    def __init__(self, low: np.ndarray, high: np.ndarray, zeros: np.ndarray, shift: int, size: int):
+        self.low, self.high, self.zeros, self.shift, self.size = low, high, zeros, shift, size
 
     @classmethod
     def encode(cls, values: np.ndarray) -> "EliasFano":
-        """Encode sorted unsigned numbers; low parts have whole bytes."""
-        top = int(values[-1]) if len(values) else 0
-        spread = max(0, top.bit_length() - max(1, len(values)).bit_length())
-        shift, kind = next((s, k) for s, k in ((8, "u1"), (16, "u2"), (32, "u4"), (64, "u8")) if s >= spread or s == 64)
-        shift = min(shift, 63)
-        ones = (values >> np.uint64(shift)).astype(np.int64) + np.arange(len(values))
-        size = (top >> shift) + len(values) + 1
-        high = np.zeros(-(-size // 64), np.uint64)
+        """Encode sorted unsigned numbers below 2**63."""
+        size, top = len(values), int(values[-1]) if len(values) else 0
+        shift = max(0, top.bit_length() - max(1, size).bit_length())
+        ones = (values >> np.uint64(shift)).astype(np.int64) + np.arange(size)
+        high = np.zeros(-(-((top >> shift) + size + 1) // 64), np.uint64)
         np.bitwise_or.at(high, ones >> 6, ONE << (ones & 63).astype(np.uint64))
         zeros = np.concatenate([[0], np.cumsum(64 - np.bitwise_count(high).astype(np.int64))])
-        return cls((values & np.uint64((1 << shift) - 1)).astype(kind), high, zeros, shift)
+        low = np.zeros((size * shift >> 6) + 2, np.uint64)
+        bit, part = np.arange(size) * shift, values & np.uint64((1 << shift) - 1)
+        word, at = bit >> 6, (bit & 63).astype(np.uint64)
+        np.bitwise_or.at(low, word, part << at)
+        np.bitwise_or.at(low, word + 1, (part >> ONE) >> (np.uint64(63) - at))
+        return cls(low, high, zeros, shift, size)
+
+    def _low(self, place: np.ndarray) -> np.ndarray:
+        bit = np.minimum(place, self.size - 1) * self.shift
+        word, at = bit >> 6, (bit & 63).astype(np.uint64)
+        both = (self.low[word] >> at) | ((self.low[word + 1] << ONE) << (np.uint64(63) - at))
+        return both & np.uint64((1 << self.shift) - 1)
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """The place of each value, found from its first successor; -1 if it isn't there."""
+        parts = [self._find(values[i : i + BLOCK]) for i in range(0, len(values), BLOCK)]
+        return np.concatenate(parts) if parts else np.zeros(0, np.int64)
+
+    def _find(self, values: np.ndarray) -> np.ndarray:
         found = np.full(len(values), -1)
-        if not len(self.low):
+        if not self.size:
             return found
-        bucket = (values >> self.shift).astype(np.int64)
+        bucket = (values >> np.uint64(self.shift)).astype(np.int64)
         inside = np.flatnonzero(bucket < self.zeros[-1])
-        bucket, low = bucket[inside], (values[inside] & ((ONE << self.shift) - ONE)).astype(self.low.dtype)
-        start, end = self._zero(bucket - 1) - bucket + 1, self._zero(bucket) - bucket
-        # Binary search for the successor among the few numbers with the same high half.
+        bucket, low = bucket[inside], values[inside] & np.uint64((1 << self.shift) - 1)
+        start, end = self._zero(bucket - 1) - bucket + 1, np.minimum(self._zero(bucket) - bucket, self.size)
+        # Binary search for the successor among the few numbers with the same high part.
         limit = end.copy()
         while (open_ := start < end).any():
             middle = (start + end) >> 1
-            less = open_ & (self.low[np.minimum(middle, len(self.low) - 1)] < low)
+            less = open_ & (self._low(middle) < low)
             start, end = np.where(less, middle + 1, start), np.where(open_ & ~less, middle, end)
-        same = (start < limit) & (self.low[np.minimum(start, len(self.low) - 1)] == low)
+        same = (start < limit) & (self._low(start) == low)
         found[inside[same]] = start[same]
         return found
 
@@ -71,21 +85,22 @@ class EliasFano:
         return np.where(rank < 0, -1, place)
 
 
-class BigramTrie:
-    """Words, and under each the words that come before it, with quantised values.
+class TrigramTrie:
+    """Words, under each the words before it, and under those the ones before them, with quantised values.
 
-    A context's number in the second level starts with the place of its word in
-    the first, so the level rises as a whole and a search stays among the
-    contexts of one word.
+    Words before others go by their numbers, which are below ``numbers``. An
+    entry's key is its parent's place times ``numbers`` plus its own number, so
+    a level rises as a whole and a search stays among the children of one entry.
     """
 
     STEP = 1 / 2048
 
-    def __init__(self, words: np.ndarray, word_values: np.ndarray, contexts: np.ndarray, context_values: np.ndarray):
-        """``contexts`` are the word's place times 2**32 plus the context's 32-bit number; both levels are sorted."""
-        first, second = EliasFano.encode(words), EliasFano.encode(contexts)
-        parts = [first.low, first.high, first.zeros, second.low, second.high, second.zeros]
-        parts += [np.rint(v / self.STEP).astype(np.int32 if v is word_values else np.uint16) for v in (word_values, context_values)]
+    def __init__(self, numbers: int, levels: list[tuple[np.ndarray, np.ndarray]]):
+        """``levels`` are the sorted keys and the values of words, pairs and triples."""
+        self.numbers = np.uint64(numbers)
+        coded = [EliasFano.encode(keys) for keys, _ in levels]
+        kinds = (np.int32, np.int16, np.int16)
+        parts = [x for c, (_, v), kind in zip(coded, levels, kinds) for x in (c.low, c.high, c.zeros, np.rint(v / self.STEP).astype(kind))]
         with tempfile.TemporaryFile() as file:  # has no name, so nothing of it stays
             places = []
             for part in parts:
@@ -94,17 +109,23 @@ class BigramTrie:
             file.write(bytes(8))
             file.flush()
             mapped = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        a, b, c, d, e, f, self.word_values, self.context_values = (
-            np.frombuffer(mapped, p.dtype, len(p), at) for p, at in zip(parts, places)
-        )
-        self.words, self.contexts = EliasFano(a, b, c, int(first.shift)), EliasFano(d, e, f, int(second.shift))
-
-    def lookup(self, words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's place (-1 if unknown), its value, and what its context adds."""
-        place = self.words.find(words)
-        known = np.flatnonzero(place >= 0)
-        value, more = np.zeros(len(words)), np.zeros(len(words))
-        value[known] = self.word_values[place[known]] * self.STEP
-        at = self.contexts.find((place[known].astype(np.uint64) << np.uint64(32)) + contexts[known].astype(np.uint64))
-        more[known[at >= 0]] = self.context_values[at[at >= 0]] * self.STEP
-        return place, value, more
+        arrays = [np.frombuffer(mapped, p.dtype, len(p), at) for p, at in zip(parts, places)]
+        self.levels = [(EliasFano(*arrays[4 * i : 4 * i + 3], c.shift, c.size), arrays[4 * i + 3]) for i, c in enumerate(coded)]
+
+    def words(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's place (-1 if unknown) and value."""
+        return self._entries(0, keys, np.arange(len(keys)))
+
+    def below(self, level: int, parents: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places and values in a level, of the entries with these numbers under these places of the level above."""
+        known = np.flatnonzero(parents >= 0)
+        return self._entries(level, parents[known].astype(np.uint64) * self.numbers + numbers[known].astype(np.uint64), known, len(parents))
+
+    def _entries(self, level: int, keys: np.ndarray, rows: np.ndarray, size: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        size = len(keys) if size is None else size
+        place, value = np.full(size, -1), np.zeros(size)
+        coded, values = self.levels[level]
+        at = coded.find(keys)
+        place[rows] = at
+        value[rows[at >= 0]] = values[at[at >= 0]] * self.STEP
+        return place, value

@@ -13,7 +13,7 @@ from tasador.llm.languages import PIECE_MODEL, PieceTrie, forward, identify_lang
 from tasador.llm.lines import dedup_lines
 from tasador.llm.mixing import mix_sources
 from tasador.llm.packing import best_fit, local_search, pack_documents
-from tasador.llm.scoring import score_texts
+from tasador.llm.scoring import PRIOR, score_texts
 from tasador.llm.simhash import simhash_groups
 from tasador.llm.substrings import _by_single_strings, _cut_out, _sorted_out, remove_repeated_strings
 from tasador.llm.suffixes import sort_suffixes
@@ -210,6 +210,28 @@ def test_scores_of_held_out_texts_beat_single_words(docs, empty):
     assert score_texts(empty, empty.doc_id > 0).count() == 0
 
 
+def test_scores_follow_the_trigram_formula(docs):
+    import math
+    from collections import Counter
+
+    runs, after, shares = Counter(), Counter(), Counter()
+    words = {r["doc_id"]: ["<", "<", *(r["text"] or "").encode().lower().split(), ">"] for r in docs.collect()}
+    for own in words.values():
+        for v, u, w in zip(own, own[1:], own[2:]):
+            runs.update([(v, u, w), (u, w)])
+            after.update([(v, u), u])
+            shares[w] += 1
+    total, once, twice = sum(shares.values()), *(sum(n == k for n in shares.values()) for k in (1, 2))
+    discount = min(0.9, max(0.1, once / (once + 2 * twice))) if once else 0.5
+    got = by_id(score_texts(docs, docs.doc_id >= 0))
+    for i, own in words.items():
+        expected = sum(
+            math.log10((runs[v, u, w] + runs[u, w] + PRIOR * (shares[w] - discount) / total) / (after[v, u] + after[u] + PRIOR))
+            for v, u, w in zip(own, own[1:], own[2:])
+        )
+        assert got[i]["score"] == pytest.approx(expected, abs=0.001 * len(own))
+
+
 def test_languages_of_held_out_texts(spark, empty, tokenizers):
     rng = random.Random(7)
     syllables = {"en": ["the", "ing", "sh", "ow"], "fr": ["eau", "que", "é", "oi"]}  # made-up languages
