@@ -1,11 +1,10 @@
 """Removes runs of lines that stand earlier in the same or another document.
 
-Lines are hashed. The shortest runs of lines with ``min_words`` words that start
-or end at a line are windows, and the smallest line hash in each is selected
-as a fingerprint. A repeated run that long holds a whole window, so both
-places select the same line: no such run is missed. Places with the same
-fingerprint are joined and extended both ways to the windows around them;
-windows that stood earlier are deleted, and together make up whole runs.
+The shortest runs of lines with ``min_words`` words that start or end at a line
+are windows, known by the hash of all their lines. A repeated run that long is
+made up of windows, so none is missed. Windows that stood earlier are deleted,
+and together make up whole runs. The smallest line hash of a window goes along
+as its fingerprint; it selects nothing.
 """
 
 from __future__ import annotations
