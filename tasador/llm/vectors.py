@@ -21,8 +21,9 @@ from tasador.llm.groups import matrices, whole_groups
 from tasador.llm.scratch import Scratch
 from tasador.llm.topk import finite
 
-TABLES = 4
-PROBES = 2
+#: So many of each that vectors at a cosine of 0.93 share a cell almost surely.
+TABLES = 6
+PROBES = 4
 WIDTH = 1.4
 BLOCK = 2048
 #: The 240 lattice points next to the origin: two entries of 1 or -1, or eight halves with an even number of minus signs.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tasador.llm.pages import main_text
 from tasador.llm.topk import top_k
-from tasador.llm.vectors import near_vectors
+from tasador.llm.vectors import lattice_cells, near_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, n string"
 
@@ -52,6 +52,14 @@ def test_near_vectors_match_all_pairs(spark, vectors):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_vectors_at_the_limit_share_a_cell():
+    rng = np.random.default_rng(11)
+    one, other = np.linalg.qr(rng.normal(size=(10_000, 64, 2)))[0].transpose(2, 0, 1)
+    near = 0.93 * one + np.sqrt(1 - 0.93**2) * other
+    shared = (lattice_cells(one)[:, :, None] == lattice_cells(near)[:, None, :]).any(axis=(1, 2))
+    assert shared.mean() >= 0.9998
+
+
 def test_article_without_what_stands_around_it():
     page = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
       <header><p>Site name, with a slogan, and more</p></header><nav><ul><li><a href="/">Home</a></ul></nav>
