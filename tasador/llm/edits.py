@@ -57,21 +57,23 @@ def _runs(words: Column, length: int) -> Column:
 
 
 def _occurrences(runs: Column) -> Column:
-    """The sorted runs with hashes that differ for the first, second, ... occurrence."""
+    """The sorted runs with new hashes for the second, third, ... occurrence of one."""
 
     def begins(at: Column) -> Column:
         return (at == 0) | (_hash_of(runs[at]) != _hash_of(F.get(runs, at - 1)))
 
-    def of_group(starts: Column) -> Column:
+    def of_groups(starts: Column) -> Column:
+        def occurrence(start: Column) -> Callable[[Column], Column]:
+            again = lambda at: _packed(F.xxhash64(_hash_of(runs[at]), at - start), _place_of(runs[at]))
+            return lambda at: F.when(at == start, runs[at]).otherwise(again(at))
+
         def numbered(start: Column, group: Column) -> Column:
             end = F.coalesce(F.get(starts, group + 1), F.size(runs)) - 1
-            return F.transform(
-                F.sequence(start, end), lambda at: _packed(F.xxhash64(_hash_of(runs[at]), at - start), _place_of(runs[at]))
-            )
+            return F.transform(F.sequence(start, end), occurrence(start))
 
-        return F.flatten(F.transform(starts, numbered))
+        return F.when(F.size(starts) == F.size(runs), runs).otherwise(F.flatten(F.transform(starts, numbered)))
 
-    return _with(F.filter(F.sequence(F.lit(0), F.size(runs) - 1), begins), of_group)
+    return _with(F.filter(F.sequence(F.lit(0), F.size(runs) - 1), begins), of_groups)
 
 
 def _entries(items: Column, entries: int, chosen: int) -> Column:
@@ -107,13 +109,12 @@ def edit_fingerprint(text: Column, run_words: int = RUN_WORDS, entries: int = EN
     ``run_words`` words counts as one run. Beyond 16 million words, places
     start again from 1, which can only change the order within an entry.
     """
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[ \t-\r]+"), lambda word: word != "")
+    bare = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
 
     def of_words(words: Column) -> Column:
-        items = _with(_runs(words, run_words), _occurrences)
-        return F.when(F.size(words) == 0, "").otherwise(_entries(items, entries, chosen))
+        return _entries(_with(_runs(words, run_words), _occurrences), entries, chosen)
 
-    return _with(words, of_words)
+    return _with(bare, lambda bare: F.when(bare == "", "").otherwise(_with(F.split(bare, r"[ \t-\r]+"), of_words)))
 
 
 def likeness(one: Column, other: Column, entries: int = ENTRIES, chosen: int = CHOSEN) -> Column:

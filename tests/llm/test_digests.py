@@ -106,7 +106,8 @@ def plain_fingerprint(text):
     seen, items = {}, []
     for at in range(max(len(words) - 3, 0) + 1):
         run = chained(words[at : at + 3]) >> 24
-        items.append((long_hash((8, run), (4, seen.get(run, 0))) >> 24, at))
+        again = seen.get(run, 0)
+        items.append((long_hash((8, run), (4, again)) >> 24 if again else run, at))
         seen[run] = seen.get(run, 0) + 1
     entries = []
     for i in range(64):
