@@ -11,22 +11,21 @@ down again only where they differ.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: A run has this many words at least, and is this many times as long as its period.
 LEAST_WORDS = 6
 LEAST_PERIODS = 4
-#: Texts are searched together, up to about so many words at a time.
-BATCH_WORDS = 400_000
+#: Texts are searched together, up to about so many bytes at a time.
+BATCH_BYTES = 4 << 20
 
 RUNS = "array<struct<start: bigint, length: bigint, period: bigint>>"
 
@@ -103,59 +102,87 @@ class Grammar:
         return agreed
 
 
-def periodic_runs(symbols: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and smallest period of all runs, by start, then by end.
+def grid_hits(symbols: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and periods where a run may be: at least one for each run.
 
     ``symbols`` are texts of up to ``longest`` words, with a symbol of its own
     before, between and after them, which no run can cross.
     """
-    # Over at least three periods each word of a run equals the one a period on, and the grid can't step over these.
-    places, periods = [], []
+    places, periods = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for period in range(1, longest // LEAST_PERIODS + 1):
+        # All words of a run but those of its last period equal the one a period on, and the grid can't step over them.
         step = (LEAST_PERIODS - 1) * period
         hits = np.flatnonzero(symbols[:-period:step] == symbols[period::step]) * step
         places.append(hits)
         periods.append(np.full(len(hits), period))
-    at, period = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (places, periods))
-    if not len(at):
-        return at, at, at
+    at, period = np.concatenate(places), np.concatenate(periods)
+    # In the shortest run, six times one word, five words equal the next one; longer periods have more such words.
+    around = LEAST_WORDS - 2
+    equal = np.zeros(len(at), np.int64)
+    for way in (1, -1):
+        going = np.ones(len(at), bool)
+        for step in range(1, around + 1):
+            one = np.clip(at + way * step, 0, len(symbols) - 1)
+            going &= symbols[one] == symbols[np.clip(at + way * step + period, 0, len(symbols) - 1)]
+            equal += going
+    return at[equal >= around], period[equal >= around]
+
+
+def periodic_runs(symbols: np.ndarray, at: np.ndarray, period: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and smallest period of all runs at the given places, by start, then by period."""
     end = at + period + Grammar(symbols).agreement(at, at + period)
     start = at - Grammar(symbols[::-1]).agreement(len(symbols) - at, len(symbols) - at - period)
     runs = end - start >= np.maximum(LEAST_WORDS, LEAST_PERIODS * period)
     start, end, period = start[runs], end[runs], period[runs]
+    # A run is found again by the multiples of its period; the smallest comes first.
     order = np.lexsort((period, end, start))
     start, end, period = start[order], end[order], period[order]
-    # A run is found again by the multiples of its period; the smallest comes first.
     new = np.append(True, (start[1:] != start[:-1]) | (end[1:] != end[:-1]))[: len(start)]
-    return start[new], end[new], period[new]
-
-
-def _search(ids: list[int], texts: list[list[bytes]]) -> pa.RecordBatch:
-    """The result rows of some texts, given as words."""
-    numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
-    lengths = np.array([len(words) for words in texts])
-    first = np.cumsum(lengths + 1) - lengths
-    symbols = np.zeros(lengths.sum() + len(texts) + 1, np.int32)
-    for words, at in zip(texts, first.tolist()):
-        symbols[at : at + len(words)] = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
-    borders = np.append(0, first + lengths)
-    symbols[borders] = len(numbers) + np.arange(len(borders))
-    start, end, period = periodic_runs(symbols, int(lengths.max()))
+    start, end, period = start[new], end[new], period[new]
+    order = np.lexsort((period, start))
+    return start[order], end[order], period[order]
+
+
+def _search(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+    """The result rows of some texts."""
+    split = pc.ascii_split_whitespace(texts.fill_null(""))
+    words = split.flatten()
+    some = pc.not_equal(words, "").to_numpy(zero_copy_only=False)  # text with outer white space has an empty word there
+    ends = np.append(0, np.cumsum(some))[split.offsets.to_numpy() - split.offsets[0].as_py()]
+    words = words.filter(pa.array(some))
+    n = len(texts)
+    # Each text stands after a border of its own, and one more border after the last text.
+    first = ends[:-1] + np.arange(1, n + 1)
+    codes = words.dictionary_encode()
+    symbols = np.zeros(len(words) + n + 1, np.int32)
+    borders = np.append(first - 1, len(symbols) - 1)
+    inside = np.ones(len(symbols), bool)
+    inside[borders] = False
+    symbols[inside] = codes.indices.to_numpy()
+    symbols[borders] = len(codes.dictionary) + np.arange(n + 1)
+
+    at, period = grid_hits(symbols, int(np.diff(ends).max()))
+    own = np.searchsorted(first, at, "right") - 1
+    hit = np.unique(own)  # only texts with a hit need a grammar
+    start = end = own[:0]
+    if len(hit):
+        taken = np.repeat(np.isin(np.arange(n), hit), np.diff(borders))
+        moved = np.cumsum(np.append(0, taken))
+        start, end, period = periodic_runs(np.append(symbols[:-1][taken], symbols[-1]), moved[at], period)
+        back = np.flatnonzero(taken)
+        start, end = back[start], back[end - 1] + 1
+        own = np.searchsorted(first, start, "right") - 1
+
     dropped = np.zeros(len(symbols) + 1, np.int64)
     np.add.at(dropped, start + period, 1)
     np.add.at(dropped, end, -1)
-    dropped = np.cumsum(dropped) > 0
-    own = np.searchsorted(first, start, "right") - 1
-    order = np.lexsort((period, start))
-    start, end, period, own = start[order], end[order], period[order], own[order]
-    runs = pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in (start - first[own], end - start, period)], ["start", "length", "period"])
-    offsets = pa.array(np.searchsorted(own, np.arange(len(texts) + 1)), pa.int32())
-    repeats = np.bincount(own, minlength=len(texts)) > 0
-    kept = [
-        b" ".join([w for w, out in zip(words, dropped[at : at + len(words)].tolist()) if not out] if cut else words)
-        for words, at, cut in zip(texts, first.tolist(), repeats.tolist())
-    ]
-    columns = [pa.array(ids, pa.int64()), pa.array(lengths, pa.int64()), pa.ListArray.from_arrays(offsets, runs), pa.array(kept, pa.binary())]
+    kept = np.cumsum(dropped)[:-1][inside] == 0
+    kept_ends = np.append(0, np.cumsum(kept))[ends]
+    lists = pa.ListArray.from_arrays(pa.array(kept_ends, pa.int32()), words.filter(pa.array(kept)))
+    parts = [pa.array(x, pa.int64()) for x in (start - first[own], end - start, period)]
+    offsets = pa.array(np.searchsorted(own, np.arange(n + 1)), pa.int32())
+    runs = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(parts, ["start", "length", "period"]))
+    columns = [ids, pa.array(np.diff(ends), pa.int64()), runs, pc.binary_join(lists, " ")]
     return pa.record_batch(columns, ["doc_id", "n_words", "runs", "collapsed"])
 
 
@@ -172,22 +199,16 @@ def find_periodic_runs(docs: DataFrame, text: str = "text") -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts, held = [], [], 0
         for batch in batches:
-            for doc, value in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                words = (value.as_py() or b"").split()
-                ids.append(doc)
-                texts.append(words)
-                held += len(words)
-                if held >= BATCH_WORDS:
-                    yield _search(ids, texts)
-                    ids, texts, held = [], [], 0
-        if ids:
-            yield _search(ids, texts)
-
-    rows = docs.select("doc_id", F.col(text).cast("binary").alias("text"))
-    found = rows.mapInArrow(run, f"doc_id long, n_words long, runs {RUNS}, collapsed binary")
-    return found.withColumn("collapsed", F.col("collapsed").cast("string"))
+            sizes = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
+            parts = np.flatnonzero(np.diff(sizes // BATCH_BYTES)) + 1
+            for start, end in zip([0, *parts.tolist()], [*parts.tolist(), len(batch)]):
+                if end > start:
+                    part = batch.slice(start, end - start)
+                    yield _search(part["doc_id"], part["text"])
+
+    found = f"doc_id long, n_words long, runs {RUNS}, collapsed string"
+    return docs.select("doc_id", F.col(text).alias("text")).mapInArrow(run, found)
 
 
 def run_summary(found: DataFrame) -> DataFrame:
