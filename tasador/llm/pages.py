@@ -17,16 +17,20 @@ from pyspark.sql import DataFrame
 
 #: Elements whose text is never part of an article.
 DROPPED = frozenset(
-    "aside audio button canvas datalist dialog embed fieldset footer form head header iframe menu nav noscript object "
+    "aside audio button canvas datalist dialog embed fieldset footer head header iframe menu nav noscript object "
     "script select style svg template textarea title video".split()
 )
-#: Words in an element's class, id or role that mark it as something else than the article.
+#: Words in an element's class, id or role that mark it as something else than the article. So does a form.
+#: It belongs to the article all the same if it holds the title or most of the page's text: more than
+#: half, or nine tenths if the page has an article element elsewhere.
 MARKED = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices "
     "pagination popup promo promotion related replies reply respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+#: Marks of what readers wrote, which may well be longer than the article.
+REPLIES = frozenset("comment comments disqus replies reply respond".split())
 #: Elements that end the block of text before them.
 BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol "
@@ -41,12 +45,15 @@ HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 
 class Element:
-    """A block element, or one whose text is dropped."""
+    """A block element, or one that may have to go."""
 
-    __slots__ = ("tag", "parent", "dropped", "points", "worth")
+    __slots__ = ("tag", "parent", "dropped", "marks", "inner", "titled", "article", "size", "points", "worth")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Element | None, dropped: bool, marks: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.dropped, self.marks = tag, parent, dropped, marks
+        self.inner = 0  # open elements of the same name inside, which are no blocks
+        self.titled, self.article = tag in ("h1", "main"), tag in ("article", "main")  # it is or holds such an element
+        self.size = 0  # characters outside links
         self.points = self.worth = 0.0  # with falling shares of what is inside, and with all of it
 
 
@@ -72,20 +79,27 @@ class PageReader(HTMLParser):
             self._in_links = 1
         elif tag in SPACES:
             self._text.append(" ")
-        marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        marked = bool(marks) and not MARKED.isdisjoint(marks.lower().replace("-", " ").replace("_", " ").split())
-        if tag in VOID and tag != "hr" or not (marked or tag in BLOCKS or tag in DROPPED) or tag in ("html", "body"):
+        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        marks = MARKED.intersection(names.lower().replace("-", " ").replace("_", " ").split())
+        if tag in VOID and tag != "hr" or tag in ("html", "body"):
+            return
+        # Within a paragraph, an element that is no block is a part of the sentence, whatever its class.
+        if tag not in BLOCKS and tag not in DROPPED and tag != "form" and (not marks or self.at.tag in PARAGRAPHS):
+            self.at.inner += tag == self.at.tag
             return
         self.end_block()
         while tag in CLOSES.get(self.at.tag, ()):
             self.at = self.at.parent
         if tag != "hr":
-            self.at = Element(tag, self.at, self.at.dropped or marked or tag in DROPPED)
+            self.at = Element(tag, self.at, self.at.dropped or tag in DROPPED, marks | {tag} if tag == "form" else marks)
             self.elements.append(self.at)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._in_links = 0
+        if self.at.tag == tag and self.at.inner:
+            self.at.inner -= 1
+            return
         element = self.at
         while element.parent and element.tag != tag:
             element = element.parent
@@ -99,12 +113,29 @@ class PageReader(HTMLParser):
             self._links += self._in_links * len(data)
 
 
+def drop_marked(reader: PageReader) -> None:
+    """Drop the blocks of marked elements that hold neither the title nor most of the text."""
+    for element, text, links in reader.blocks:
+        element.size += len(text) - links
+    for element in reversed(reader.elements[1:]):
+        element.parent.size += element.size
+        element.parent.titled |= element.titled
+        element.parent.article |= element.article
+    page = reader.elements[0]
+    for element in reader.elements[1:]:
+        most = page.size * (0.9 if page.article and not element.article else 0.5)
+        main = element.titled or element.size > most and REPLIES.isdisjoint(element.marks)
+        element.dropped = element.parent.dropped or element.dropped or bool(element.marks) and not main
+    reader.blocks = [block for block in reader.blocks if not block[0].dropped]
+
+
 def main_text(html: str) -> str:
     """The article of a page, a line for each block; empty if it has none."""
     reader = PageReader()
     reader.feed(html)
     reader.close()
     reader.end_block()
+    drop_marked(reader)
     for element, text, links in reader.blocks:
         container = element.parent if element.tag in PARAGRAPHS and element.parent else element
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - links / len(text))
