@@ -27,8 +27,6 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 GROUP_SEQUENCES = 1024
 #: One in so many sequences of a group, the emptiest, may be opened again.
 REOPENED = 32
-#: A pass over the bins ends after so many in a row that it couldn't empty.
-PATIENCE = 8
 
 
 def token_pieces(docs: DataFrame, capacity: int, tokenizer: str, end_id: int = 1, text: str = "text") -> DataFrame:
@@ -85,56 +83,75 @@ def local_search(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> l
     A piece of the emptiest bin moves where it fits, or takes the place of one
     or two shorter pieces of another bin, which come back in exchange. Every
     step moves weight from an emptier to a fuller bin, so the squared fill
-    rises and the search ends. It stops at the fewest bins that can hold all.
+    rises and the search ends. It stops at the fewest bins that can hold all,
+    or after a pass over all bins that changed nothing.
     """
     fewest = -(-int(lengths.sum()) // capacity)
-    fill = [int(lengths[b].sum()) for b in bins]
+    fill = np.array([lengths[b].sum() for b in bins])
+    given = {b: _exchangeable(lengths[bins[b]]) for b in range(len(bins)) if fill[b] < capacity}
     live, changed = len(bins), True
     while changed and live > fewest:
-        changed, failed = False, 0
-        for emptiest in sorted((b for b in range(len(bins)) if bins[b]), key=fill.__getitem__):
-            if live <= fewest or failed == PATIENCE:
+        changed = False
+        for source in sorted(given, key=fill.__getitem__):
+            if live <= fewest:
                 break
-            others = [b for b in range(len(bins)) if fill[emptiest] <= fill[b] < capacity and b != emptiest and bins[b]]
-            while bins[emptiest] and (step := _best_step(emptiest, others, bins, fill, lengths, capacity)):
-                piece, other, back = step
-                bins[emptiest].remove(piece)
-                bins[other].append(piece)
-                for x in back:
-                    bins[other].remove(x)
-                    bins[emptiest].append(x)
-                gain = int(lengths[piece]) - sum(int(lengths[x]) for x in back)
-                fill[emptiest] -= gain
-                fill[other] += gain
+            while bins[source] and (step := _best_step(source, given, lengths[bins[source]], fill, capacity)):
+                size, other, returned = step
+                moved = [next(p for p in bins[source] if lengths[p] == size)]
+                back = _pieces_of(returned, bins[other], lengths)
+                bins[source] = [p for p in bins[source] if p not in moved] + back
+                bins[other] = [p for p in bins[other] if p not in back] + moved
+                fill[source] -= size - returned
+                fill[other] += size - returned
+                for b in (source, other):
+                    given.pop(b)
+                    if 0 < fill[b] < capacity:
+                        given[b] = _exchangeable(lengths[bins[b]])
                 changed = True
-            live -= not bins[emptiest]
-            failed = failed + 1 if bins[emptiest] else 0
+            live -= not bins[source]
     return [b for b in bins if b]
 
 
+def _exchangeable(sizes: np.ndarray) -> np.ndarray:
+    """What a bin can give back: nothing, one piece, or two."""
+    each, counts = np.unique(sizes, return_counts=True)
+    pairs = np.add.outer(each, each)[np.triu_indices(len(each), 1)]
+    return np.unique(np.concatenate([[0], each, pairs, 2 * each[counts > 1]]))
+
+
+def _pieces_of(total: int, members: list[int], lengths: np.ndarray) -> list[int]:
+    """No, one or two members whose lengths add up to ``total``."""
+    if not total:
+        return []
+    seen: dict[int, int] = {}
+    for piece in members:
+        size = int(lengths[piece])
+        if size == total:
+            return [piece]
+        if total - size in seen:
+            return [seen[total - size], piece]
+        seen[size] = piece
+    raise ValueError(f"no pieces of {total}")
+
+
 def _best_step(
-    source: int, others: list[int], bins: list[list[int]], fill: list[int], lengths: np.ndarray, capacity: int
-) -> tuple[int, int, tuple[int, ...]] | None:
-    """The move or exchange that takes the most out of ``source``."""
-    best, gain = None, 0
-    pieces = sorted({int(lengths[p]): p for p in bins[source]}.items(), reverse=True)
-    for other in others:
-        room = capacity - fill[other]
-        if room <= gain:
-            continue
-        own = {int(lengths[p]): p for p in bins[other]}
-        pairs: dict[int, tuple[int, ...]] = {0: ()} | {size: (p,) for size, p in own.items()}
-        if len(own) <= 24:  # a bin of many short pieces has a single one for almost any exchange
-            members = bins[other]
-            for i, p in enumerate(members):
-                for q in members[i + 1 :]:
-                    pairs.setdefault(int(lengths[p] + lengths[q]), (p, q))
-        for size, piece in pieces:
-            if size <= gain:
-                break
-            for returned, back in pairs.items():
-                if gain < size - returned <= room:
-                    best, gain = (piece, other, back), size - returned
+    source: int, given: dict[int, np.ndarray], sizes: np.ndarray, fill: np.ndarray, capacity: int
+) -> tuple[int, int, int] | None:
+    """The move or exchange that takes the most out of ``source``: its piece's size, the other bin, what comes back."""
+    others = [b for b in given if fill[b] >= fill[source] and b != source]
+    if not others:
+        return None
+    returned = np.concatenate([given[b] for b in others])
+    owner = np.repeat(others, [len(given[b]) for b in others])
+    room = capacity - fill[owner]
+    best, most = None, 0
+    for size in np.unique(sizes)[::-1].tolist():
+        if size <= most:
+            break
+        gain = np.where(size - returned <= room, size - returned, 0)
+        at = int(gain.argmax())
+        if gain[at] > most:
+            best, most = (size, int(owner[at]), int(returned[at])), int(gain[at])
     return best
 
 

@@ -33,9 +33,15 @@ class WordEncoder:
         ids = self._tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
+    def _bare(self, word: bytes) -> bytes:
+        """The word without a last mark that is a token of its own: one that follows a letter or digit."""
+        if word[-1:] in self._marks and word[:-1].decode("utf-8", "replace")[-1:].isalnum():
+            return word[:-1]
+        return word
+
     def _learn(self, words: set[bytes]) -> None:
         """Encode new words; plain ones of letters many at a time."""
-        bare = {w[:-1] if w[-1:] in self._marks else w for w in words}
+        bare = {self._bare(w) for w in words}
         texts = {w: w.decode("utf-8", "replace") for w in bare if w not in self._ids}
         plain = [w for w, text in texts.items() if text.isalpha()]
         if plain:

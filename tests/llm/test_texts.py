@@ -77,6 +77,18 @@ def test_packing_holds_every_token_once(docs, empty, tokenizers):
     assert pack_documents(empty, tokenizers, 256).count() == 0
 
 
+def test_ids_of_any_mix_of_characters(tokenizers):
+    from tokenizers import Tokenizer
+
+    from tasador.llm.tokens import WordEncoder
+
+    path, rng = f"{tokenizers}/word_bpe_49k.json", random.Random(2)
+    plain, own = Tokenizer.from_file(path), WordEncoder(path)
+    fixed = ['... yes". this). a,, 1. é. e\u0301. it\'s. \'. ., \u4e2d. x\u00a0. \u00bd,']
+    for text in fixed + ["".join(rng.choices("aB1é.,'\"() \n-s", k=60)) for _ in range(1500)]:
+        assert np.frombuffer(own.encode(text.encode()), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_local_search_empties_bins_that_best_fit_leaves():
     lengths = np.array([6, 5, 5, 4, 4, 3, 3])  # 30 in all: three bins of 10, where best fit needs four
     bins = best_fit(lengths, 10)
@@ -88,6 +100,17 @@ def test_local_search_empties_bins_that_best_fit_leaves():
     assert len(exchanged) == 2
 
 
+def test_local_search_tries_every_bin():
+    rng = np.random.default_rng(4)
+    for high in (40, 400, 1000):
+        lengths = rng.integers(1, high, 600)
+        bins = best_fit(lengths, 1000)
+        better = local_search([list(b) for b in bins], lengths, 1000)
+        assert sorted(p for b in better for p in b) == list(range(600))
+        assert max(lengths[b].sum() for b in better) <= 1000
+        assert -(-lengths.sum() // 1000) <= len(better) <= len(bins)
+
+
 def roots(nodes, near):
     parent = {n: n for n in nodes}
 
