@@ -24,12 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasador.llm.scratch import Scratch
-from tasador.llm.trie import TrigramTrie
+from tasador.llm.trie import Trie
 
 START, END = np.uint64(1), np.uint64(2)  # not words; hashes of words are above them
 PRIOR = 300.0
 FREQUENT = 1 << 16
-SHARD_TOKENS = 2_000_000
+#: Tokens of all texts that are scored together; a shard's arrays take some 300 bytes for each.
+SHARD_TOKENS = 400_000
 BATCH_TOKENS = 1_000_000
 CACHED_WORDS = 500_000
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -71,14 +72,16 @@ def _joined(ids: list[int], learn: list[bool], parts: list[np.ndarray]) -> tuple
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` and its count ``n`` in training texts."""
+    """Each ``word`` with its counts ``n`` in training texts and ``tokens`` in all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, learn, lengths, tokens in _tokens(batches):
-            words, n = np.unique(tokens[np.repeat(learn, lengths)], return_counts=True)
-            yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+            words, at, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+            n = np.bincount(at[np.repeat(learn, lengths)], minlength=len(words))
+            yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(n), pa.array(counts)], ["word", "n", "tokens"])
 
-    return texts.where("training").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(run, "word long, n long, tokens long").groupBy("word")
+    return counts.agg(F.sum("n").alias("n"), F.sum("tokens").alias("tokens"))
 
 
 def _dealt(texts: DataFrame, frequent: np.ndarray, shards: int) -> DataFrame:
@@ -124,16 +127,15 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     scratch = Scratch(docs.sparkSession, "scoring")
     texts = docs.select("doc_id", F.coalesce(training, F.lit(False)).alias("training"), F.col(text).cast("binary").alias("text"))
     counts = scratch.put(_word_counts(texts), "words")
-    total, distinct, once, twice = (
-        x or 0 for x in counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    )
+    of_n = [F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)]
+    total, tokens, distinct, once, twice = (x or 0 for x in counts.agg(F.sum("n"), F.sum("tokens"), *of_n).first())
     starts = docs.where(training).count()
-    common = counts.where(F.col("n") * FREQUENT >= total).orderBy("word").collect()
+    common = counts.where(F.col("tokens") * FREQUENT >= tokens).orderBy("word").collect()
     frequent = np.array([r["word"] for r in common] or [0], np.uint64)
     frequent_n = np.array([r["n"] for r in common] or [0], np.int64)
     discount = min(0.9, max(0.1, once / (once + 2 * twice))) if once else 0.5
     unseen = np.log10(discount * distinct / total) if total else 0.0
-    shards = max(1, round(total / SHARD_TOKENS))
+    shards = max(1, round(tokens / SHARD_TOKENS))
 
     def score(frame: pd.DataFrame) -> pd.DataFrame:
         ids, learn, docs, words, contexts = (
@@ -173,17 +175,15 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
         # A pair's value is what it adds as an end of a run, less what it adds to the divisor of the next word.
         pair_as_context = np.where(is_end[of], 0.0, np.log10(1 + seen[pairs] / (n[of] + PRIOR)))
         prior = PRIOR * share[pair_word[under]]
-        trie = TrigramTrie(
-            len(numbered),
+        trie = Trie(
+            distinct_words[known],
+            np.log10(share[known]) + as_context[known],
             [
-                (distinct_words[known], np.log10(share[known]) + as_context[known]),
-                (place[of].astype(np.uint64) * np.uint64(len(numbered)) + first_number[pairs].astype(np.uint64),
-                 np.log10(1 + seen[pairs] / (PRIOR * share[of])) - pair_as_context),
-                (pair_place[under].astype(np.uint64) * np.uint64(len(numbered)) + second_number[triples].astype(np.uint64),
-                 np.log10(1 + seen_triples[triples] / (seen[under] + prior))),
+                (place[of], first_number[pairs], np.log10(1 + seen[pairs] / (PRIOR * share[of])) - pair_as_context),
+                (pair_place[under], second_number[triples], np.log10(1 + seen_triples[triples] / (seen[under] + prior))),
             ],
         )
-        found, value = trie.words(distinct_words)
+        found, value = trie.find(distinct_words)
         at, more = trie.below(1, found[pair_word], first_number)
         _, most = trie.below(2, at[triple_pair], second_number)
         each = np.diff(np.append(triple, len(words)))

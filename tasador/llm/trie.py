@@ -1,4 +1,4 @@
-"""A compact n-gram trie: Elias-Fano levels in one memory-mapped file."""
+"""A compact n-gram trie: sorted levels with pointers to children, in one memory-mapped file."""
 
 from __future__ import annotations
 
@@ -8,8 +8,28 @@ import tempfile
 import numpy as np
 
 ONE = np.uint64(1)
-#: Values are looked up so many at a time.
-BLOCK = 1 << 18
+
+
+class Packed:
+    """Unsigned numbers of ``width`` bits each, without gaps."""
+
+    def __init__(self, words: np.ndarray, width: int):
+        self.words, self.width = words, width
+
+    @classmethod
+    def encode(cls, values: np.ndarray, width: int) -> "Packed":
+        words = np.zeros((len(values) * width >> 6) + 2, np.uint64)
+        bit = np.arange(len(values)) * width
+        word, at = bit >> 6, (bit & 63).astype(np.uint64)
+        np.bitwise_or.at(words, word, values << at)
+        np.bitwise_or.at(words, word + 1, (values >> ONE) >> (np.uint64(63) - at))
+        return cls(words, width)
+
+    def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        bit = places * self.width
+        word, at = bit >> 6, (bit & 63).astype(np.uint64)
+        both = (self.words[word] >> at) | ((self.words[word + 1] << ONE) << (np.uint64(63) - at))
+        return both & np.uint64((1 << self.width) - 1)
 
 
 def _select(words: np.ndarray, ranks: np.ndarray) -> np.ndarray:
@@ -25,107 +45,111 @@ def _select(words: np.ndarray, ranks: np.ndarray) -> np.ndarray:
 
 
 class EliasFano:
-    """Rising 64-bit numbers as bit-packed low parts and unary-coded high parts.
-
-    Its parts are plain arrays, so they can lie in a mapped file.
-    """
+    """Numbers below 2**63 that never fall: low bits packed, high bits as distances in unary code."""
 
-    def __init__(self, low: np.ndarray, high: np.ndarray, zeros: np.ndarray, shift: int, size: int):
-        self.low, self.high, self.zeros, self.shift, self.size = low, high, zeros, shift, size
+    def __init__(self, low: Packed, high: np.ndarray, ones: np.ndarray):
+        self.low, self.high, self.ones = low, high, ones
 
     @classmethod
     def encode(cls, values: np.ndarray) -> "EliasFano":
-        """Encode sorted unsigned numbers below 2**63."""
         size, top = len(values), int(values[-1]) if len(values) else 0
         shift = max(0, top.bit_length() - max(1, size).bit_length())
-        ones = (values >> np.uint64(shift)).astype(np.int64) + np.arange(size)
-        high = np.zeros(-(-((top >> shift) + size + 1) // 64), np.uint64)
-        np.bitwise_or.at(high, ones >> 6, ONE << (ones & 63).astype(np.uint64))
-        zeros = np.concatenate([[0], np.cumsum(64 - np.bitwise_count(high).astype(np.int64))])
-        low = np.zeros((size * shift >> 6) + 2, np.uint64)
-        bit, part = np.arange(size) * shift, values & np.uint64((1 << shift) - 1)
-        word, at = bit >> 6, (bit & 63).astype(np.uint64)
-        np.bitwise_or.at(low, word, part << at)
-        np.bitwise_or.at(low, word + 1, (part >> ONE) >> (np.uint64(63) - at))
-        return cls(low, high, zeros, shift, size)
-
-    def _low(self, place: np.ndarray) -> np.ndarray:
-        bit = np.minimum(place, self.size - 1) * self.shift
-        word, at = bit >> 6, (bit & 63).astype(np.uint64)
-        both = (self.low[word] >> at) | ((self.low[word + 1] << ONE) << (np.uint64(63) - at))
-        return both & np.uint64((1 << self.shift) - 1)
-
-    def find(self, values: np.ndarray) -> np.ndarray:
-        """The place of each value, found from its first successor; -1 if it isn't there."""
-        parts = [self._find(values[i : i + BLOCK]) for i in range(0, len(values), BLOCK)]
-        return np.concatenate(parts) if parts else np.zeros(0, np.int64)
-
-    def _find(self, values: np.ndarray) -> np.ndarray:
-        found = np.full(len(values), -1)
-        if not self.size:
-            return found
-        bucket = (values >> np.uint64(self.shift)).astype(np.int64)
-        inside = np.flatnonzero(bucket < self.zeros[-1])
-        bucket, low = bucket[inside], values[inside] & np.uint64((1 << self.shift) - 1)
-        start, end = self._zero(bucket - 1) - bucket + 1, np.minimum(self._zero(bucket) - bucket, self.size)
-        # Binary search for the successor among the few numbers with the same high part.
-        limit = end.copy()
-        while (open_ := start < end).any():
-            middle = (start + end) >> 1
-            less = open_ & (self._low(middle) < low)
-            start, end = np.where(less, middle + 1, start), np.where(open_ & ~less, middle, end)
-        same = (start < limit) & (self._low(start) == low)
-        found[inside[same]] = start[same]
-        return found
-
-    def _zero(self, rank: np.ndarray) -> np.ndarray:
-        """The position of the zero with each rank; -1 for rank -1."""
-        word = np.searchsorted(self.zeros, np.maximum(rank, 0), "right") - 1
-        place = 64 * word + _select(~self.high[word], np.maximum(rank, 0) - self.zeros[word])
-        return np.where(rank < 0, -1, place)
-
-
-class TrigramTrie:
-    """Words, under each the words before it, and under those the ones before them, with quantised values.
-
-    Words before others go by their numbers, which are below ``numbers``. An
-    entry's key is its parent's place times ``numbers`` plus its own number, so
-    a level rises as a whole and a search stays among the children of one entry.
+        bits = (values >> np.uint64(shift)).astype(np.int64) + np.arange(size)
+        high = np.zeros(((top >> shift) + size >> 6) + 1, np.uint64)
+        np.bitwise_or.at(high, bits >> 6, ONE << (bits & 63).astype(np.uint64))
+        ones = np.concatenate([[0], np.cumsum(np.bitwise_count(high).astype(np.int64))])
+        return cls(Packed.encode(values & np.uint64((1 << shift) - 1), shift), high, ones)
+
+    def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        word = np.searchsorted(self.ones, places, "right") - 1
+        bit = 64 * word + _select(self.high[word], places - self.ones[word])
+        return ((bit - places).astype(np.uint64) << np.uint64(self.low.width)) | self.low[places]
+
+
+def successors(numbers: Packed | EliasFano, values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """For each value, the first place from ``start`` on (before ``end``, or else ``end``) whose number isn't below it."""
+    start, end = start.copy(), end.copy()
+    open_ = np.flatnonzero(start < end)
+    while len(open_):
+        middle = (start[open_] + end[open_]) >> 1
+        less = numbers[middle] < values[open_]
+        start[open_[less]] = middle[less] + 1
+        end[open_[~less]] = middle[~less]
+        open_ = open_[start[open_] < end[open_]]
+    return start
+
+
+class Trie:
+    """Entries level by level, each with a quantised value and pointers to its children.
+
+    The entries of the first level are any rising numbers. Those of a lower
+    level are told apart by numbers that only rise among the children of one
+    entry; the pointers to where these children begin rise over the whole level.
     """
 
     STEP = 1 / 2048
 
-    def __init__(self, numbers: int, levels: list[tuple[np.ndarray, np.ndarray]]):
-        """``levels`` are the sorted keys and the values of words, pairs and triples."""
-        self.numbers = np.uint64(numbers)
-        coded = [EliasFano.encode(keys) for keys, _ in levels]
-        kinds = (np.int32, np.int16, np.int16)
-        parts = [x for c, (_, v), kind in zip(coded, levels, kinds) for x in (c.low, c.high, c.zeros, np.rint(v / self.STEP).astype(kind))]
-        with tempfile.TemporaryFile() as file:  # has no name, so nothing of it stays
-            places = []
-            for part in parts:
-                places.append(file.tell())
-                file.write(part.tobytes() + bytes(-part.nbytes % 8))
-            file.write(bytes(8))
-            file.flush()
-            mapped = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        arrays = [np.frombuffer(mapped, p.dtype, len(p), at) for p, at in zip(parts, places)]
-        self.levels = [(EliasFano(*arrays[4 * i : 4 * i + 3], c.shift, c.size), arrays[4 * i + 3]) for i, c in enumerate(coded)]
-
-    def words(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place (-1 if unknown) and value."""
-        return self._entries(0, keys, np.arange(len(keys)))
+    def __init__(self, roots: np.ndarray, values: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
+        """``levels`` hold each entry's parent (its place in the level above), number and value, in order."""
+        self._file = tempfile.TemporaryFile()  # has no name, so nothing of it stays
+        kept = [(EliasFano.encode(roots), None, self._quantised(values, np.int32))]
+        size = len(roots)
+        for parents, numbers, values in levels:
+            pointers = np.searchsorted(parents, np.arange(size + 1)).astype(np.uint64)
+            width = int(numbers.max()).bit_length() if len(numbers) else 0
+            kept.append((Packed.encode(numbers.astype(np.uint64), width), EliasFano.encode(pointers), self._quantised(values, np.int16)))
+            size = len(numbers)
+        arrays = self._mapped([x for numbers, pointers, values in kept for x in (*self._parts(numbers), *self._parts(pointers), values)])
+        take = iter(arrays)
+        self.levels = [(self._rebuilt(n, take), self._rebuilt(p, take), next(take)) for n, p, _ in kept]
+        self.size = len(roots)
+
+    def _quantised(self, values: np.ndarray, kind: type) -> np.ndarray:
+        return np.rint(values / self.STEP).astype(kind)
+
+    @staticmethod
+    def _parts(coded: Packed | EliasFano | None) -> list[np.ndarray]:
+        if coded is None:
+            return []
+        return [coded.words] if isinstance(coded, Packed) else [coded.low.words, coded.high, coded.ones]
+
+    @staticmethod
+    def _rebuilt(coded: Packed | EliasFano | None, arrays) -> Packed | EliasFano | None:
+        if coded is None:
+            return None
+        if isinstance(coded, Packed):
+            return Packed(next(arrays), coded.width)
+        return EliasFano(Packed(next(arrays), coded.low.width), next(arrays), next(arrays))
+
+    def _mapped(self, arrays: list[np.ndarray]) -> list[np.ndarray]:
+        places = []
+        for array in arrays:
+            places.append(self._file.tell())
+            self._file.write(array.tobytes() + bytes(-array.nbytes % 8))
+        self._file.write(bytes(8))
+        self._file.flush()
+        mapped = mmap.mmap(self._file.fileno(), 0, access=mmap.ACCESS_READ)
+        self._file.close()
+        return [np.frombuffer(mapped, a.dtype, len(a), at) for a, at in zip(arrays, places)]
+
+    def find(self, roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place (-1 if there is none) and value of each first-level entry."""
+        return self._found(0, roots, np.zeros(len(roots), np.int64), np.full(len(roots), self.size))
 
     def below(self, level: int, parents: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places and values in a level, of the entries with these numbers under these places of the level above."""
-        known = np.flatnonzero(parents >= 0)
-        return self._entries(level, parents[known].astype(np.uint64) * self.numbers + numbers[known].astype(np.uint64), known, len(parents))
-
-    def _entries(self, level: int, keys: np.ndarray, rows: np.ndarray, size: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        size = len(keys) if size is None else size
-        place, value = np.full(size, -1), np.zeros(size)
-        coded, values = self.levels[level]
-        at = coded.find(keys)
-        place[rows] = at
-        value[rows[at >= 0]] = values[at[at >= 0]] * self.STEP
+        """Place and value of the child with each number under each parent, which may be -1."""
+        pointers = self.levels[level][1]
+        there = np.maximum(parents, 0)
+        if not self.size or not len(there):
+            return np.full(len(parents), -1), np.zeros(len(parents))
+        start, end = pointers[there].astype(np.int64), pointers[there + 1].astype(np.int64)
+        return self._found(level, numbers.astype(np.uint64), start, np.where(parents < 0, start, end))
+
+    def _found(self, level: int, numbers: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        coded, _, values = self.levels[level]
+        at = successors(coded, numbers, start, end)
+        inside = np.flatnonzero(at < end)
+        inside = inside[coded[at[inside]] == numbers[inside]]
+        place, value = np.full(len(numbers), -1), np.zeros(len(numbers))
+        place[inside], value[inside] = at[inside], values[at[inside]] * self.STEP
         return place, value
