@@ -163,6 +163,8 @@ def _search(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
 
     at, period = grid_hits(symbols, int(np.diff(ends).max()))
     own = np.searchsorted(first, at, "right") - 1
+    together = at + period < borders[own + 1]  # other hits are words of two texts
+    at, period, own = at[together], period[together], own[together]
     hit = np.unique(own)  # only texts with a hit need a grammar
     start = end = own[:0]
     if len(hit):

@@ -80,6 +80,13 @@ def test_runs_of_odd_rows(spark):
     assert (line["n_runs"], line["start"], line["length"], line["period"], line["exponent_milli"]) == (1, 2, 15, 3, 5000)
 
 
+def test_words_shared_with_another_text_make_no_run(spark):
+    shared = " ".join(f"w{i}" for i in range(60))
+    texts = [f"{shared} x{i}" for i in range(40)] + ["so it " * 30]
+    found = {r["doc_id"]: [tuple(x) for x in r["runs"]] for r in find_periodic_runs(table(spark, texts).coalesce(1)).collect()}
+    assert found == {i: [] for i in range(40)} | {40: [(0, 60, 2)]}
+
+
 def signed(number):
     return number - (1 << 64) if number >> 63 else number
 
