@@ -251,6 +251,26 @@ def kpis_by_region_operation_job(spark: SparkSession, data_dir: str, config: Run
     return market.kpis_by_region_operation(_star(spark, data_dir, config).wide())
 
 
+def dashboard_cube_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """The dashboard's numbers for all filters, as a stored table."""
+    cube = market.dashboard_cube(_star(spark, data_dir, config).wide())
+    return Warehouse.in_shared_dir(spark).overwrite(cube, "gold", "dashboard_cube", cluster_by=market.FILTERS)
+
+
+def optimize_fact_layout_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Stores the fact table anew in 64 files; reports how many of them each date and each zone needs."""
+    from tasador.operators.layout import files_to_open, grid
+
+    laid_out = grid(_star(spark, data_dir, config).fact, "fecha_id", "zona_id", unique="row_hash")
+    return files_to_open(Warehouse.in_shared_dir(spark).overwrite(laid_out, "gold", "fact_propiedades"), ["fecha_id", "zona_id"])
+
+
+def estimate_prices_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    from tasador.plans.valuation import estimate_prices
+
+    return estimate_prices(build_silver_history_job(spark, data_dir, config))
+
+
 def monthly_median_price_by_zone_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
     return market.monthly_median_price_by_zone(_star(spark, data_dir, config).wide())
 
@@ -569,11 +589,17 @@ def refresh_warehouse_job(spark: SparkSession, data_dir: str, config: RunConfig
 
 
 def layer_inventory_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
-    from tasador.plans.refresh import refresh_tables
+    from tasador.plans.refresh import TABLE_ORDER, refresh_tables
 
     wh = Warehouse.in_shared_dir(spark)
     refresh_tables(wh, landing_lines(spark, data_dir), resolve(spark, config))
-    return wh.inventory()
+    return wh.inventory(TABLE_ORDER)
+
+
+def warehouse_data_dictionary_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    from tasador.plans.refresh import refreshed_dictionary
+
+    return refreshed_dictionary(Warehouse.in_shared_dir(spark), landing_lines(spark, data_dir), resolve(spark, config))
 
 
 def publish_semantic_views_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:

@@ -118,6 +118,23 @@ def kpis_by_region_operation(wide: DataFrame) -> DataFrame:
     return _kpis(wide, ["region", "tipo_operacion"])
 
 
+#: What the dashboard can be filtered by.
+FILTERS = ("region", "tipo_operacion", "ambientes", "estado", "cochera")
+
+
+def dashboard_cube(wide: DataFrame) -> DataFrame:
+    """The dashboard's numbers for every combination of its filters; one that is left open is NULL.
+
+    Listings are added up once, for each combination of all five values. The
+    coarser slices come from these few sums and counts, which stay exact.
+    """
+    means = {"precio_promedio_usd": "precio_usd", "precio_m2_promedio_usd": "precio_por_m2", "m2_promedio": "m2_totales"}
+    listings = F.count(F.lit(1)).alias("total_publicaciones")
+    finest = wide.groupBy(*FILTERS).agg(listings, *(part for name, column in means.items() for part in mean_parts(column, name)))
+    slices = finest.cube(*FILTERS).agg(*(F.sum(c).alias(c) for c in finest.columns[len(FILTERS) :]))
+    return slices.select(*FILTERS, "total_publicaciones", *(half_up_mean(name) for name in means))
+
+
 def monthly_median_price_by_zone(wide: DataFrame) -> DataFrame:
     by = ["region", "partido", "tipo_operacion", "anio_mes"]
     agg = wide.groupBy(*by).agg(F.count(F.lit(1)).alias("total_publicaciones"))
@@ -181,7 +198,7 @@ def approx_median_by_zone(wide: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 __all__ = [
-    "market_by_zone", "rental_yield_by_zone", "yield_by_region", "dashboard_kpis",
+    "market_by_zone", "rental_yield_by_zone", "yield_by_region", "dashboard_kpis", "dashboard_cube",
     "kpis_by_region_operation", "monthly_median_price_by_zone", "zone_price_index", "price_per_m2_by_rooms",
     "condition_garage_mix", "weekday_publication_counts", "approx_median_by_zone",
 ]

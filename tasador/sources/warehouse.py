@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tasador.sources.tables import shared_dir
 
@@ -23,6 +24,15 @@ LAYERS = ("bronze", "silver", "gold")
 KEPT_VERSIONS = 2
 
 
+def _quoted(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def _note(column: StructField) -> str:
+    return column.metadata.get("comment", "")
+
+
 @dataclass
 class Warehouse:
     """Tables under ``root``; layer ``x`` is the catalog database
@@ -132,20 +142,30 @@ class Warehouse:
         target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
-    def create_table(self, layer: str, table: str, schema, comment: str | None = None, replace: bool = True) -> None:
-        """Declare an empty table with ``schema`` at a new folder. With
-        ``replace`` an existing table is dropped first (its files stay);
-        without it an existing table is kept as it is."""
+    def declare(self, layer: str, table: str, schema: StructType, comment: str) -> None:
+        """Declare ``layer.table`` with the types and comments of ``schema``.
+
+        A new table is empty. One that exists with the same columns keeps its
+        rows and gets the comments; with other columns it is dropped (its
+        files stay) and starts empty. Later loads keep types and comments.
+        """
         self.ensure_database(layer)
         name = self.qualified(layer, table)
         if self.spark.catalog.tableExists(name):
-            if not replace:
+            stored = self.spark.table(name).schema
+            if [(f.name, f.dataType) for f in stored] == [(f.name, f.dataType) for f in schema]:
+                for old, new in zip(stored, schema):
+                    if _note(old) != _note(new):
+                        self.spark.sql(f"ALTER TABLE {name} ALTER COLUMN `{new.name}` COMMENT {_quoted(_note(new))}")
+                self.spark.sql(f"COMMENT ON TABLE {name} IS {_quoted(comment)}")
                 return
             self.spark.sql(f"DROP TABLE {name}")
         location = os.path.join(self.root, layer, table, uuid.uuid4().hex)
         self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(location)
-        note = f" COMMENT '{comment}'" if comment else ""
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'{note}")
+        columns = ", ".join(
+            f"`{f.name}` {f.dataType.simpleString()}" + (f" COMMENT {_quoted(_note(f))}" if _note(f) else "") for f in schema
+        )
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{location}' COMMENT {_quoted(comment)}")
 
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, table))
@@ -158,16 +178,17 @@ class Warehouse:
             f"CREATE OR REPLACE VIEW {self.database('semantic')}.{name} COMMENT '{text}' AS {sql}"
         )
 
-    def inventory(self) -> DataFrame:
+    def inventory(self, tables: Collection[tuple[str, str]] | None = None) -> DataFrame:
         """Layer, name, catalog type and row count of each stored table (views
-        excluded), sorted by layer and name."""
+        excluded), sorted by layer and name. ``tables`` (layers and names)
+        leaves out all others."""
         rows = []
         for layer in LAYERS:
             db = self.database(layer)
             if not self.spark.catalog.databaseExists(db):
                 continue
             for t in self.spark.catalog.listTables(db):
-                if t.tableType == "VIEW" or t.isTemporary:
+                if t.tableType == "VIEW" or t.isTemporary or tables is not None and (layer, t.name) not in tables:
                     continue
                 rows.append((layer, t.name, t.tableType))
         if not rows:

@@ -95,16 +95,18 @@ def test_failed_load_keeps_previous_table(spark, refreshed):
     assert os.path.isdir(wh.root)
 
 
-def test_create_table_declares_empty_table(spark):
+def test_declare_makes_an_empty_table_and_keeps_a_full_one(spark):
     from tasador.schemas import SILVER_SCHEMA
 
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"), prefix="c_")
-    wh.create_table("silver", "propiedades", SILVER_SCHEMA, comment="Clean listings")
+    wh.declare("silver", "propiedades", SILVER_SCHEMA, "Clean listings")
     t = wh.table("silver", "propiedades")
     assert t.count() == 0 and [f.name for f in t.schema.fields] == SILVER_SCHEMA.names
-    wh.overwrite(spark.createDataFrame([(1,)], "propiedad_id bigint"), "silver", "propiedades")
-    wh.create_table("silver", "propiedades", SILVER_SCHEMA, replace=False)
+    wh.overwrite(spark.createDataFrame([(1, *[None] * 16)], SILVER_SCHEMA), "silver", "propiedades")
+    wh.declare("silver", "propiedades", SILVER_SCHEMA, "Clean listings")
     assert wh.table("silver", "propiedades").count() == 1
+    wh.declare("silver", "propiedades", SILVER_SCHEMA[:3], "Other columns")
+    assert wh.table("silver", "propiedades").count() == 0
 
 
 def test_hot_cluster_key_is_split_across_files(spark):
