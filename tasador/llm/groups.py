@@ -1,4 +1,4 @@
-"""Whole groups of rows out of sorted Arrow batches, without a call for each group."""
+"""Arrow batches in other portions: whole groups of sorted rows, or texts of a bounded size."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -47,3 +48,13 @@ def matrices(column: pa.ChunkedArray | pa.Array) -> Iterator[tuple[np.ndarray, n
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
         yield rows, values[starts[rows][:, None] + np.arange(length)]
+
+
+def portions(batches: Iterator[pa.RecordBatch], text: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of the column ``text``, or of one longer text."""
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch[text]).fill_null(0).to_numpy())
+        cuts = (np.flatnonzero(np.diff(sizes // size)) + 1).tolist()
+        for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+            if end > start:
+                yield batch.slice(start, end - start)

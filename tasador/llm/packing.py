@@ -20,11 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasador.llm.groups import portions
 from tasador.llm.scratch import Scratch
 from tasador.llm.tokens import WORD_TOKENIZER, WordEncoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 GROUP_SEQUENCES = 1024
+#: Texts are encoded together, up to about so many bytes at a time.
+BATCH_BYTES = 4 << 20
 #: One in so many sequences of a group, the emptiest, may be opened again.
 REOPENED = 32
 
@@ -38,21 +41,20 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer: str, end_id: int = 1
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = WordEncoder(tokenizer), np.uint32(end_id).tobytes()
-        for batch in batches:
-            rows = []
-            for doc, value in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoder.encode(value.as_py() or b"") + end
-                for i, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
+        for batch in portions(batches, "text", BATCH_BYTES):
+            rows, (ids, ends) = [], encoder.encode(batch["text"])
+            for doc, first, last in zip(batch["doc_id"].to_pylist(), ends.tolist(), ends[1:].tolist()):
+                own = ids[first:last].tobytes() + end
+                for i, at in enumerate(range(0, len(own), 4 * capacity)):
+                    part = own[at : at + 4 * capacity]
                     rows.append((doc, i, at // 4, len(part) // 4, zlib.crc32(part)))
-            columns = list(zip(*rows)) or [[]] * 5
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.record_batch(
-                [pa.array(c, k) for c, k in zip(columns, kinds)],
+                [pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                 ["doc_id", "piece", "start", "length", "ids_crc32"],
             )
 
-    return docs.select("doc_id", F.col(text).cast("binary").alias("text")).mapInArrow(pieces, PIECES)
+    return docs.select("doc_id", F.col(text).alias("text")).mapInArrow(pieces, PIECES)
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:

@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasador.llm.groups import portions
+
 #: A run has this many words at least, and is this many times as long as its period.
 LEAST_WORDS = 6
 LEAST_PERIODS = 4
@@ -201,13 +203,8 @@ def find_periodic_runs(docs: DataFrame, text: str = "text") -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
-            parts = np.flatnonzero(np.diff(sizes // BATCH_BYTES)) + 1
-            for start, end in zip([0, *parts.tolist()], [*parts.tolist(), len(batch)]):
-                if end > start:
-                    part = batch.slice(start, end - start)
-                    yield _search(part["doc_id"], part["text"])
+        for part in portions(batches, "text", BATCH_BYTES):
+            yield _search(part["doc_id"], part["text"])
 
     found = f"doc_id long, n_words long, runs {RUNS}, collapsed string"
     return docs.select("doc_id", F.col(text).alias("text")).mapInArrow(run, found)

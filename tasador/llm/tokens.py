@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 CACHED_WORDS = 600_000
@@ -60,12 +62,25 @@ class WordEncoder:
             if word not in self._ids:
                 self._ids[word] = self._ids[word[:-1]] + self._marks[word[-1:]]
 
-    def encode(self, text: bytes) -> bytes:
-        """Ids of a UTF-8 text as little-endian unsigned 32-bit numbers."""
-        words = text.lower().split()
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where those of each text begin and the last ones end.
+
+        Each different word is looked up once, and its ids are copied to all its places. A null text has no ids.
+        """
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+        places = split.flatten().dictionary_encode()
+        words = [word.encode() for word in places.dictionary.to_pylist()]
         if new := set(words).difference(self._ids):
             if len(self._ids) + len(new) > CACHED_WORDS:
                 self._ids.clear()
                 new = set(words)
             self._learn(new)
-        return b"".join([self._ids[w] for w in words])
+        known = [self._ids[word] for word in words]
+        ids = np.frombuffer(b"".join(known), "<u4")
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        first = np.cumsum(sizes) - sizes
+        word = places.indices.to_numpy()
+        counts = sizes[word]
+        ends = np.append(0, np.cumsum(counts))
+        copied = ids[np.arange(ends[-1]) + np.repeat(first[word] - ends[:-1], counts)]
+        return copied, ends[split.offsets.to_numpy() - split.offsets[0].as_py()]

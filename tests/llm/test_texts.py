@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -84,9 +85,12 @@ def test_ids_of_any_mix_of_characters(tokenizers):
 
     path, rng = f"{tokenizers}/word_bpe_49k.json", random.Random(2)
     plain, own = Tokenizer.from_file(path), WordEncoder(path)
-    fixed = ['... yes". this). a,, 1. é. e\u0301. it\'s. \'. ., \u4e2d. x\u00a0. \u00bd,']
-    for text in fixed + ["".join(rng.choices("aB1é.,'\"() \n-s", k=60)) for _ in range(1500)]:
-        assert np.frombuffer(own.encode(text.encode()), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+    fixed = ['... yes". this). a,, 1. é. e\u0301. it\'s. \'. ., \u4e2d. x\u00a0. \u00bd,', "", " \n", None]
+    texts = fixed + ["".join(rng.choices("aB1é.,'\"() \n-s", k=60)) for _ in range(1500)]
+    ids, ends = own.encode(pa.array(texts).slice(1))
+    for text, start, end in zip(texts[1:], ends, ends[1:]):
+        assert ids[start:end].tolist() == plain.encode(text or "", add_special_tokens=False).ids, text
+    assert own.encode(pa.array(fixed[:1]))[0].tolist() == plain.encode(fixed[0], add_special_tokens=False).ids
 
 
 def test_local_search_empties_bins_that_best_fit_leaves():
