@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tasador.llm.groups import portions
 from tasador.llm.scratch import Scratch
-from tasador.llm.tokens import WORD_TOKENIZER, WordEncoder
+from tasador.llm.tokens import WORD_TOKENIZER, word_encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 GROUP_SEQUENCES = 1024
@@ -40,7 +40,7 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer: str, end_id: int = 1
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer), np.uint32(end_id).tobytes()
+        encoder, end = word_encoder(tokenizer), np.uint32(end_id).tobytes()
         for batch in portions(batches, "text", BATCH_BYTES):
             rows, (ids, ends) = [], encoder.encode(batch["text"])
             for doc, first, last in zip(batch["doc_id"].to_pylist(), ends.tolist(), ends[1:].tolist()):

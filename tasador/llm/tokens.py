@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -84,3 +85,9 @@ class WordEncoder:
         ends = np.append(0, np.cumsum(counts))
         copied = ids[np.arange(ends[-1]) + np.repeat(first[word] - ends[:-1], counts)]
         return copied, ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this process, which keeps the words of earlier tasks."""
+    return WordEncoder(path)
