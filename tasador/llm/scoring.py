@@ -30,7 +30,7 @@ START, END = np.uint64(1), np.uint64(2)  # not words; hashes of words are above
 PRIOR = 300.0
 FREQUENT = 1 << 16
 #: Tokens of all texts that are scored together; a shard's arrays take some 300 bytes for each.
-SHARD_TOKENS = 800_000
+SHARD_TOKENS = 600_000
 BATCH_TOKENS = 1_000_000
 CACHED_WORDS = 500_000
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -105,7 +105,7 @@ def _dealt(texts: DataFrame, frequent: np.ndarray, shards: int) -> DataFrame:
             for s in np.flatnonzero(np.diff(at)).tolist():
                 part = slice(at[s], at[s + 1])
                 own, docs = np.unique(doc[part], return_inverse=True)
-                data = (np.diff(ids[own], prepend=0), learn[own], docs.astype(np.uint32), words[part], contexts[part])
+                data = (np.diff(ids[own], prepend=0), learn[own], docs.astype(np.uint16 if len(own) <= 1 << 16 else np.uint32), words[part], contexts[part])
                 rows.append((s, *(x.tobytes() for x in data)))
             kinds = [pa.int32()] + [pa.binary()] * 5
             names = ["shard", "ids", "learn", "docs", "words", "contexts"]
@@ -140,8 +140,9 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     def score(frame: pd.DataFrame) -> pd.DataFrame:
         ids, learn, docs, words, contexts = (
             [np.frombuffer(x, kind) for x in frame[c]]
-            for c, kind in (("ids", np.int64), ("learn", bool), ("docs", np.uint32), ("words", np.uint64), ("contexts", np.uint64))
+            for c, kind in (("ids", np.int64), ("learn", bool), ("docs", np.uint16), ("words", np.uint64), ("contexts", np.uint64))
         )
+        docs = [d if len(d) == len(w) else d.view(np.uint32) for d, w in zip(docs, words)]  # wider where a row has more documents
         ids = [np.cumsum(x) for x in ids]  # they came as differences, which are mostly small
         first = np.cumsum([0] + [len(x) for x in ids[:-1]])
         doc = np.concatenate([d + np.uint32(f) for d, f in zip(docs, first)])
