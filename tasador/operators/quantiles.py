@@ -63,11 +63,14 @@ def exact_percentiles(
     probs: Sequence[float],
     names: Sequence[str] | None = None,
     size: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group of ``by`` having a non-NULL ``value``: the exact
     interpolated percentile of ``value`` (as a double) at each of ``probs``,
     and the number of its values in column ``size`` if that is given.
 
+    With ``weight``, a whole-number column, a row stands for that many equal values.
+
     Group keys may be NULL; they form a group, as in ``groupBy``. Groups
     without any non-NULL value give no row; with no ``by`` the result is one
     row, NULL when there are no values, as for any global aggregate.
@@ -81,11 +84,12 @@ def exact_percentiles(
     names = list(names) if names is not None else [f"p{i}" for i in range(len(probs))]
     gcols = [F.col(b) for b in by]
 
-    vals = df.select(*gcols, F.col(value).cast("double").alias("_v")).where(
+    times = F.col(weight).cast("long") if weight else F.lit(1)
+    vals = df.select(*gcols, F.col(value).cast("double").alias("_v"), times.alias("_t")).where(
         F.col("_v").isNotNull()
     )
     counts = vals.groupBy(*by, value_bucket(F.col("_v")).alias("_b"), "_v").agg(
-        F.count(F.lit(1)).alias("_c")
+        (F.sum("_t") if weight else F.count(F.lit(1))).alias("_c")
     )
 
     # Per-group bucket offsets: a few thousand rows per group at most. Only

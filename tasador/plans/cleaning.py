@@ -76,15 +76,12 @@ def reject_listings(raw: DataFrame) -> DataFrame:
     return raw.select(*LANDING_COLUMNS, reason.alias("motivo")).where(F.col("motivo").isNotNull())
 
 
-def _stacked_bounds(prepared: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Price cut-offs per operation and the global area cut-offs in one exact
-    percentile pass: the three series are stacked as (series, operation,
-    value) rows and ranked together."""
-    plo, phi = cfg.price_probs
-    alo, ahi = cfg.area_probs
+def cut_off_values(prepared: DataFrame) -> DataFrame:
+    """The values that the cut-offs are taken from, as (series, operation,
+    value) rows: prices per operation and both areas."""
     no_op = F.lit(None).cast("string")
     positive_total = F.col("m2_totales") > 0
-    stacked = prepared.select(
+    return prepared.select(
         F.explode(
             F.array(
                 F.struct(
@@ -102,16 +99,29 @@ def _stacked_bounds(prepared: DataFrame, cfg: RunConfig) -> DataFrame:
             )
         ).alias("_s")
     ).select("_s.*")
-    return exact_percentiles(
-        stacked, "_x", ["_w", "tipo_operacion"], [plo, phi, alo, ahi], ["_plo", "_phi", "_alo", "_ahi"]
-    )
+
+
+def count_cut_off_values(prepared: DataFrame) -> DataFrame:
+    """How often each value occurs (``rows``). The counts of several inputs
+    together give the cut-offs of all their rows."""
+    values = cut_off_values(prepared).where("_x is not null")
+    return values.groupBy(*values.columns).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def cut_offs(prepared: DataFrame, cfg: RunConfig) -> DataFrame:
     """One row per operation with its price cut-offs and the global area
     cut-offs, from the same untrimmed prepared rows and one percentile pass.
     At most two rows (the admissible operations)."""
-    stacked = _stacked_bounds(prepared, cfg)
+    return cut_offs_of_values(cut_off_values(prepared), cfg)
+
+
+def cut_offs_of_values(values: DataFrame, cfg: RunConfig, weight: str | None = None) -> DataFrame:
+    """The cut-offs from the rows of :func:`cut_off_values`, or from their counts in column ``weight``.
+
+    The three series are ranked together in one exact percentile pass."""
+    stacked = exact_percentiles(
+        values, "_x", ["_w", "tipo_operacion"], [*cfg.price_probs, *cfg.area_probs], ["_plo", "_phi", "_alo", "_ahi"], weight=weight
+    )
     one = stacked.agg(
         F.max(F.when(F.col("_w") == "total", F.col("_alo"))).alias("p001_totales"),
         F.max(F.when(F.col("_w") == "total", F.col("_ahi"))).alias("p999_totales"),
@@ -267,16 +277,6 @@ def deduplicated(raw: DataFrame, cfg: RunConfig) -> DataFrame:
     return latest_per_listing(trim_listings(prepared, cut_offs(prepared, cfg)))
 
 
-def silver_from_raw(raw: DataFrame, cfg: RunConfig, scratch: str | None = None) -> DataFrame:
-    """The whole cleaning chain from raw (bronze) rows to silver rows.
-
-    With ``scratch`` (a folder in the shared working area) the deduplicated
-    rows are written there once, so numbering and clustering read them back
-    instead of recomputing the chain.
-    """
-    latest = deduplicated(raw, cfg)
-    if scratch is not None:
-        latest.write.mode("errorifexists").parquet(scratch)
-        latest = raw.sparkSession.read.parquet(scratch)
-    return build_silver(latest, cfg)
-
+def silver_from_raw(raw: DataFrame, cfg: RunConfig) -> DataFrame:
+    """The whole cleaning chain from raw (bronze) rows to silver rows."""
+    return build_silver(deduplicated(raw, cfg), cfg)

@@ -9,6 +9,7 @@ schema, so silver is computed once per job, not once per consumer.
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tasador.config import RunConfig, resolve
 from tasador.plans import cleaning, market, star
-from tasador.sources.tables import fingerprint, read_table
+from tasador.sources.tables import fingerprint, read_table, shared_dir
 from tasador.sources.warehouse import Warehouse
 
 LISTINGS = "landing_listings"
@@ -41,12 +42,20 @@ class StarTables:
 
 
 def load_silver(wh: Warehouse, raw: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Build silver from raw rows and replace the silver table, clustered by
-    operation, region and district."""
+    """Build silver from raw rows and replace the silver table."""
+    return store_silver(wh, cleaning.deduplicated(raw, cfg), cfg)
+
+
+def store_silver(wh: Warehouse, latest: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Replace the silver table with the deduplicated rows ``latest``,
+    clustered by operation, region and district.
+
+    They are written to the shared working area once, so numbering and
+    clustering read them back instead of recomputing the chain."""
     scratch = wh.scratch("deduplicated")
-    silver = cleaning.silver_from_raw(raw, cfg, scratch)
+    latest.write.mode("errorifexists").parquet(scratch)
     stored = wh.overwrite(
-        silver, "silver", "propiedades", cluster_by=("tipo_operacion", "region", "partido"),
+        cleaning.build_silver(wh.spark.read.parquet(scratch), cfg), "silver", "propiedades", cluster_by=("tipo_operacion", "region", "partido"),
         comment="Clean listings, one row per URL and USD price", tie_breaker="propiedad_id",
     )
     wh.drop_scratch(scratch)
@@ -602,6 +611,16 @@ def warehouse_data_dictionary_job(spark: SparkSession, data_dir: str, config: Ru
     return refreshed_dictionary(Warehouse.in_shared_dir(spark), landing_lines(spark, data_dir), resolve(spark, config))
 
 
+def warehouse_versions_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Publishes each landing snapshot as a version of a warehouse of its own and lists all versions."""
+    from tasador.plans.versions import VersionedWarehouse
+
+    root = os.path.join(shared_dir(spark), "versioned", uuid.uuid4().hex)
+    versions = VersionedWarehouse(Warehouse(spark, root, prefix="versioned_"))
+    versions.publish_snapshots(landing_lines(spark, data_dir), resolve(spark, config))
+    return versions.report()
+
+
 def publish_semantic_views_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
     from tasador.plans.refresh import refresh_tables, view_counts
 

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tasador.sources.journal import Journal
 from tasador.sources.tables import shared_dir
 
 LAYERS = ("bronze", "silver", "gold")
@@ -33,6 +34,21 @@ def _note(column: StructField) -> str:
     return column.metadata.get("comment", "")
 
 
+def _columns_sql(schema: StructType) -> str:
+    return ", ".join(
+        f"`{f.name}` {f.dataType.simpleString()}" + (f" COMMENT {_quoted(_note(f))}" if _note(f) else "") for f in schema
+    )
+
+
+def write_clustered(df: DataFrame, location: str, cluster_by: Sequence[str] = (), tie_breaker: str | None = None) -> DataFrame:
+    """Write ``df`` to a new folder, laid out as :meth:`Warehouse.overwrite` says; return the stored rows."""
+    if cluster_by:
+        keys = [*cluster_by, *([tie_breaker] if tie_breaker else [])]
+        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    df.write.mode("errorifexists").parquet(location)
+    return df.sparkSession.read.parquet(location)
+
+
 @dataclass
 class Warehouse:
     """Tables under ``root``; layer ``x`` is the catalog database
@@ -85,11 +101,7 @@ class Warehouse:
         """
         self.ensure_database(layer)
         location = os.path.join(self.root, layer, table, uuid.uuid4().hex)
-        out = df
-        if cluster_by:
-            keys = [*cluster_by, *([tie_breaker] if tie_breaker else [])]
-            out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        out.write.mode("errorifexists").parquet(location)
+        stored = write_clustered(df, location, cluster_by, tie_breaker)
         name = self.qualified(layer, table)
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
@@ -101,7 +113,7 @@ class Warehouse:
         versions.append(location)
         while len(versions) > KEPT_VERSIONS:
             self._delete(versions.pop(0))
-        return self.spark.read.parquet(location)
+        return stored
 
     def replace_days(self, df: DataFrame, layer: str, table: str, day: str, days: DataFrame) -> DataFrame:
         """Replace the rows of ``layer.table`` for all ``days`` with ``df``; return the rows written.
@@ -110,23 +122,43 @@ class Warehouse:
         new folder, and the catalog is then pointed to it for each of the days
         (one-column rows, at most one for each day of the calendar). Other days
         keep their files, so a rerun neither doubles rows nor rewrites history.
+        A journal beside the table names each day's folder; a session whose
+        catalog doesn't know the table yet finds the earlier days there.
         """
-        self.ensure_database(layer)
         name, home = self.qualified(layer, table), os.path.join(self.root, layer, table)
         location = os.path.join(home, uuid.uuid4().hex)
         df.repartitionByRange(day, F.xxhash64(*df.columns)).write.partitionBy(day).parquet(location)
         stored = self.spark.read.schema(df.schema).parquet(location)
-        if not self.spark.catalog.tableExists(name):
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (`{day}`) LOCATION '{home}'")
         filled = {r[0] for r in stored.select(day).distinct().collect()}
-        for (value,) in days.distinct().collect():
-            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (`{day}` = DATE'{value}')")
-            if value in filled:
-                place = os.path.join(location, f"{day}={value}")
-                self.spark.sql(f"ALTER TABLE {name} ADD PARTITION (`{day}` = DATE'{value}') LOCATION '{place}'")
+        places = {
+            str(value): os.path.join(location, f"{day}={value}") if value in filled else None
+            for (value,) in days.distinct().collect()
+        }
+        journal = Journal(self.spark, f"{home}_days", "day string, place string")
+        journal.add(list(places.items()))
+        if not self.spark.catalog.tableExists(name):
+            places = {r["day"]: r["place"] for r in journal.latest("day").collect()}
+        self.place_parts(layer, table, df.schema, day, places)
         return stored.select(df.columns)
 
+    def place_parts(self, layer: str, table: str, schema: StructType, part: str, places: Mapping[str, str | None]) -> None:
+        """Point parts of ``layer.table`` to stored folders; without a folder a part is taken out.
+
+        The table is partitioned by the column ``part``, whose values are the
+        keys of ``places``, and is created if it doesn't exist. No file is
+        moved or deleted.
+        """
+        self.ensure_database(layer)
+        name = self.qualified(layer, table)
+        if not self.spark.catalog.tableExists(name):
+            home = os.path.join(self.root, layer, table)
+            self.spark.sql(f"CREATE TABLE {name} ({_columns_sql(schema)}) USING parquet PARTITIONED BY (`{part}`) LOCATION '{home}'")
+        for value, place in places.items():
+            spec = f"PARTITION (`{part}` = {_quoted(value)})"
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
+            if place:
+                self.spark.sql(f"ALTER TABLE {name} ADD {spec} LOCATION {_quoted(place)}")
+
     def scratch(self, name: str) -> str:
         """A new folder for an intermediate result of this run."""
         path = os.path.join(self.root, "_scratch", f"{name}-{uuid.uuid4().hex}")
@@ -162,10 +194,7 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {name}")
         location = os.path.join(self.root, layer, table, uuid.uuid4().hex)
         self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(location)
-        columns = ", ".join(
-            f"`{f.name}` {f.dataType.simpleString()}" + (f" COMMENT {_quoted(_note(f))}" if _note(f) else "") for f in schema
-        )
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{location}' COMMENT {_quoted(comment)}")
+        self.spark.sql(f"CREATE TABLE {name} ({_columns_sql(schema)}) USING parquet LOCATION '{location}' COMMENT {_quoted(comment)}")
 
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, table))

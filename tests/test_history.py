@@ -103,3 +103,12 @@ def test_price_index_starts_at_100(spark):
         ("p", "2024-01"): ("2024-01", 100.0), ("p", "2024-02"): ("2024-01", pytest.approx(105.0)),
         ("p", "2024-04"): ("2024-01", pytest.approx(95.0)), ("q", "2024-03"): ("2024-03", None),
     }
+
+
+def test_a_session_without_the_table_finds_earlier_days(spark):
+    root = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    rows = lambda *r: spark.createDataFrame(list(r), "day date, n int")
+    first, later = (Warehouse(spark, root, prefix=p) for p in ("e1_", "e2_"))  # the later one's catalog has no table yet
+    first.replace_days(rows((AUG, 1), (SEP, 2)), "silver", "daily", "day", rows((AUG, 0), (SEP, 0)).select("day"))
+    later.replace_days(rows((SEP, 3), (OCT, 4)), "silver", "daily", "day", rows((SEP, 0), (OCT, 0)).select("day"))
+    assert sorted(map(tuple, later.table("silver", "daily").select("day", "n").collect())) == [(AUG, 1), (SEP, 3), (OCT, 4)]
