@@ -18,7 +18,8 @@ from tasador.functions.parsing import normalize_text
 from tasador.operators.quantiles import exact_percentiles
 from tasador.plans.cleaning import latest_per_listing, prepare_listings, price_per_m2
 from tasador.plans.market import medians
-from tasador.schemas import MONEY
+from tasador.schemas import LANDING_COLUMNS, MONEY
+from tasador.sources.warehouse import Warehouse
 
 DAY = "snapshot_date"
 NO_TYPE = "no especifica"
@@ -27,6 +28,12 @@ HISTORY_COLUMNS = [
     "m2_totales", "m2_cubiertos", "antiguedad", "cochera", "estado", "fecha_publicacion", "precio_por_m2",
 ]
 
+#: What a version of a listing consists of; a change in any of them starts a new one.
+OFFERED = [
+    "precio_usd", "tipo_propiedad", "tipo_operacion", "partido", "region", "expensas_usd", "ambientes", "m2_totales", "m2_cubiertos",
+    "antiguedad", "cochera", "estado",
+]
+
 
 def _trimmed(prepared: DataFrame, cfg: RunConfig, price_by: Sequence[str]) -> DataFrame:
     """Rows inside the price cut-offs of their ``price_by`` group and the area cut-offs of their snapshot."""
@@ -137,3 +144,74 @@ def one_listing_per_property(raw: DataFrame, cfg: RunConfig) -> DataFrame:
         kept, F.countDistinct("url").alias("n_urls"), F.min("precio_usd").alias("precio_min"), F.max("precio_usd").alias("precio_max")
     )
     return groups.select(DAY, "huella", "kept.url", "kept.precio_usd", "kept.fecha_publicacion", "n_urls", "precio_min", "precio_max")
+
+
+def listing_states(history: DataFrame) -> DataFrame:
+    """Each URL as a snapshot of :func:`silver_history` offers it: its newest row, the dearest of several."""
+    newest = F.max(F.struct("fecha_publicacion", *OFFERED)).alias("newest")
+    return history.where("precio_usd is not null").groupBy(DAY, "url").agg(newest).select(DAY, "url", *(f"newest.{c}" for c in OFFERED))
+
+
+def validity_periods(states: DataFrame, days: DataFrame) -> DataFrame:
+    """Versions of each URL: runs of consecutive snapshots in which nothing changes.
+
+    ``days`` are the dates of all snapshots, also of those without any state. A
+    version ends with the snapshot after its last one; the newest stay open. A
+    URL has one row for each snapshot at most, so its window stays small.
+    """
+    in_order = Window.orderBy(DAY)  # over the snapshots' dates alone
+    numbered = days.distinct().select(DAY, F.row_number().over(in_order).alias("_n"), F.lead(DAY).over(in_order).alias("_next"))
+    rows = states.join(F.broadcast(numbered), DAY).withColumn("_offer", F.struct(*OFFERED))
+    by_day = Window.partitionBy("url").orderBy(DAY)
+    same = (F.lag("_n").over(by_day) == F.col("_n") - 1) & F.lag("_offer").over(by_day).eqNullSafe(F.col("_offer"))
+    rows = rows.withColumn("_new", F.when(same, 0).otherwise(1)).withColumn("version", F.sum("_new").over(by_day).cast("int"))
+    runs = rows.groupBy("url", "version").agg(
+        F.min(DAY).alias("valido_desde"), F.max_by("_next", DAY).alias("valido_hasta"), F.first("_offer").alias("_offer")
+    )
+    return runs.select("url", "version", "valido_desde", "valido_hasta", "_offer.*")
+
+
+def load_listing_history(wh: Warehouse, raw: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Add the snapshots in ``raw`` to the stored states and store the versions of all listings anew.
+
+    Snapshots of earlier sessions count too; one that is loaded again replaces itself."""
+    table = "propiedades_estados"
+    states = listing_states(silver_history(raw, cfg))
+    wh.replace_days(states, "silver", table, DAY, raw.select(DAY))
+    periods = validity_periods(wh.table("silver", table), wh.loaded_days("silver", table).withColumnRenamed("day", DAY))
+    return wh.overwrite(periods, "silver", "propiedades_vigencias", cluster_by=("valido_desde",), tie_breaker="url")
+
+
+def snapshot_drift(raw: DataFrame) -> DataFrame:
+    """How far each raw column of a snapshot moved from the snapshot before.
+
+    ``distancia`` is the total variation distance of the two value
+    distributions: 0 for equal shares, 1 without a common value. NULL is a
+    value of its own. Values are counted before they are compared.
+    """
+    pairs = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in ("tipo_propiedad", *LANDING_COLUMNS)))
+    counts = raw.select(DAY, F.inline(pairs)).groupBy(DAY, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    in_order = Window.orderBy(DAY)  # over the snapshots' dates alone
+    days = raw.groupBy(DAY).agg(F.count(F.lit(1)).alias("registros")).select(
+        DAY, "registros", F.lag("registros").over(in_order).alias("before"), F.lead(DAY).over(in_order).alias("next")
+    )
+    none = F.lit(None).cast("long")
+    sides = counts.join(F.broadcast(days.select(DAY, "next")), DAY).select(
+        "column_name", "value",
+        F.inline(F.array(
+            F.struct(F.col(DAY), F.col("n").alias("now"), none.alias("then")),
+            F.struct(F.col("next").alias(DAY), none.alias("now"), F.col("n").alias("then")),
+        )),
+    )
+    values = sides.groupBy(DAY, "column_name", "value").agg(F.max("now").alias("now"), F.max("then").alias("then"))
+    compared = values.join(F.broadcast(days.where("before is not null").drop("next")), DAY)
+    now, then = F.coalesce("now", F.lit(0)), F.coalesce("then", F.lit(0))
+    size, before = F.col("registros"), F.col("before")
+    total = lambda rows, where: F.sum(F.when(where, rows).otherwise(0))
+    return compared.groupBy(DAY, "column_name", "registros", "before").agg(
+        total(now, F.col("value").isNull()).alias("nulls"), total(then, F.col("value").isNull()).alias("nulls_before"),
+        total(now, F.col("then").isNull()).alias("new"), (F.sum(F.abs(now / size - then / before)) / 2).alias("distancia"),
+    ).select(
+        DAY, "column_name", "registros", (F.col("nulls") * 100 / size).alias("pct_nulos"),
+        (F.col("nulls_before") * 100 / before).alias("pct_nulos_anterior"), (F.col("new") * 100 / size).alias("pct_nuevos"), "distancia",
+    )

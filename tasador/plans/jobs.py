@@ -8,6 +8,7 @@ schema, so silver is computed once per job, not once per consumer.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -665,3 +666,18 @@ def purge_cross_listings_job(spark: SparkSession, data_dir: str, config: RunConf
     from tasador.plans.history import one_listing_per_property
 
     return one_listing_per_property(read_table(spark, data_dir, SNAPSHOTS), resolve(spark, config))
+
+
+def load_listing_history_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Adds the snapshots to the listing history kept for this input folder."""
+    from tasador.plans.history import load_listing_history
+
+    name = "market_" + hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    wh = Warehouse.in_shared_dir(spark, name, prefix=f"{name}_")
+    return load_listing_history(wh, read_table(spark, data_dir, SNAPSHOTS), resolve(spark, config))
+
+
+def snapshot_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tasador.plans.history import snapshot_drift
+
+    return snapshot_drift(read_table(spark, data_dir, SNAPSHOTS))

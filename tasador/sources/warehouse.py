@@ -134,13 +134,20 @@ class Warehouse:
             str(value): os.path.join(location, f"{day}={value}") if value in filled else None
             for (value,) in days.distinct().collect()
         }
-        journal = Journal(self.spark, f"{home}_days", "day string, place string")
+        journal = self._days(layer, table)
         journal.add(list(places.items()))
         if not self.spark.catalog.tableExists(name):
             places = {r["day"]: r["place"] for r in journal.latest("day").collect()}
         self.place_parts(layer, table, df.schema, day, places)
         return stored.select(df.columns)
 
+    def _days(self, layer: str, table: str) -> Journal:
+        return Journal(self.spark, os.path.join(self.root, layer, f"{table}_days"), "day string, place string")
+
+    def loaded_days(self, layer: str, table: str) -> DataFrame:
+        """Every ``day`` that :meth:`replace_days` was given for this table, in any session, with rows or without."""
+        return self._days(layer, table).read().select(F.to_date("day").alias("day")).distinct()
+
     def place_parts(self, layer: str, table: str, schema: StructType, part: str, places: Mapping[str, str | None]) -> None:
         """Point parts of ``layer.table`` to stored folders; without a folder a part is taken out.
 

@@ -112,3 +112,30 @@ def test_a_session_without_the_table_finds_earlier_days(spark):
     first.replace_days(rows((AUG, 1), (SEP, 2)), "silver", "daily", "day", rows((AUG, 0), (SEP, 0)).select("day"))
     later.replace_days(rows((SEP, 3), (OCT, 4)), "silver", "daily", "day", rows((SEP, 0), (OCT, 0)).select("day"))
     assert sorted(map(tuple, later.table("silver", "daily").select("day", "n").collect())) == [(AUG, 1), (SEP, 3), (OCT, 4)]
+
+
+def test_listing_versions_grow_with_each_load(spark, snapshots, untrimmed):
+    root = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    loaded = [
+        snapshots((AUG, "a", 100, {}), (AUG, "a", 90, {"fecha": "2024-07-01"}), (AUG, "b", 200, {}), (AUG, "c", 300, {"estado": None})),
+        snapshots((SEP, "a", 100, {}), (SEP, "c", 300, {"estado": None})),
+        snapshots((OCT, "a", 110, {}), (OCT, "b", 200, {}), (OCT, "c", 300, {})),
+    ]
+    for i, raw in enumerate([*loaded, loaded[1]]):  # each with a new catalog; the second snapshot comes twice
+        got = history.load_listing_history(Warehouse(spark, root, prefix=f"l{i}_"), raw, untrimmed)
+    assert sorted((r["url"][-1], r["version"], r["valido_desde"], r["valido_hasta"], int(r["precio_usd"])) for r in got.collect()) == [
+        ("a", 1, AUG, OCT, 100), ("a", 2, OCT, None, 110), ("b", 1, AUG, SEP, 200), ("b", 2, OCT, None, 200), ("c", 1, AUG, None, 300),
+    ]
+
+
+def test_drift_of_raw_columns(snapshots):
+    raw = snapshots(
+        (AUG, "a", 1, {}), (AUG, "b", 1, {"zona": None}), (SEP, "a", 1, {}), (SEP, "a", 1, {}), (SEP, "c", 1, {"zona": "pilar"}),
+        (SEP, "d", 1, {"zona": None}),
+    )
+    got = {r["column_name"]: tuple(r)[2:] for r in history.snapshot_drift(raw).collect()}
+    assert len(got) == 23
+    assert got["precio"] == (4, 0.0, 0.0, 0.0, 0.0)
+    assert got["zona"] == (4, 25.0, 50.0, 25.0, 0.25)
+    assert got["url"] == (4, 0.0, 0.0, 50.0, 0.5)
+    assert got["piso"] == (4, 100.0, 100.0, 0.0, 0.0)
