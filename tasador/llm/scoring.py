@@ -6,7 +6,8 @@ Its logarithm is a sum of terms that each need the counts of runs that end in
 one word only: p(w), what c(u, w) and c(v, u, w) add to it, and the divisor
 that w and the word before it bring as the context of the next word. So
 the corpus is dealt out by word once; each shard counts its words, keeps them
-as a compact trie, and scores its share of every text.
+as a compact trie, and scores its share of every text. The shares of a batch
+of texts come back together and are added up there.
 
 Words that make up 1/65,536 of the corpus or more (there can't be more than
 65,536 of them) are dealt out by word and context together.
@@ -20,6 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ SHARD_TOKENS = 600_000
 BATCH_TOKENS = 1_000_000
 CACHED_WORDS = 500_000
 MIXER = np.uint64(0x9E3779B97F4A7C15)
+#: What a shard adds up for each text, as it is stored on the way back.
+SUMS = {"n_tokens": np.uint32, "n_known": np.uint32, "base": np.float64, "score": np.float64}
 
 
 class WordHashes(dict):
@@ -88,7 +92,8 @@ def _dealt(texts: DataFrame, frequent: np.ndarray, shards: int) -> DataFrame:
     """Tokens with the two words before each, packed in a row for each shard and batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, learn, lengths, tokens in _tokens(batches):
+        task = TaskContext.get().partitionId() << 32
+        for number, (ids, learn, lengths, tokens) in enumerate(_tokens(batches)):
             before = np.concatenate([[START], tokens[:-1]])
             starts = np.cumsum(lengths) - lengths
             before[starts] = START
@@ -106,12 +111,19 @@ def _dealt(texts: DataFrame, frequent: np.ndarray, shards: int) -> DataFrame:
                 part = slice(at[s], at[s + 1])
                 own, docs = np.unique(doc[part], return_inverse=True)
                 data = (np.diff(ids[own], prepend=0), learn[own], docs.astype(np.uint16 if len(own) <= 1 << 16 else np.uint32), words[part], contexts[part])
-                rows.append((s, *(x.tobytes() for x in data)))
-            kinds = [pa.int32()] + [pa.binary()] * 5
-            names = ["shard", "ids", "learn", "docs", "words", "contexts"]
+                rows.append((s, task + number, *(x.tobytes() for x in data)))
+            kinds = [pa.int32(), pa.int64()] + [pa.binary()] * 5
+            names = ["shard", "batch", "ids", "learn", "docs", "words", "contexts"]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    return texts.mapInArrow(run, "shard int, ids binary, learn binary, docs binary, words binary, contexts binary")
+    return texts.mapInArrow(run, "shard int, batch long, ids binary, learn binary, docs binary, words binary, contexts binary")
+
+
+def _added_up(frame: pd.DataFrame) -> pd.DataFrame:
+    """The sums of each text of a batch over all shards; ids come as differences."""
+    ids, place = np.unique(np.concatenate([np.cumsum(np.frombuffer(x, np.int64)) for x in frame["ids"]]), return_inverse=True)
+    sums = {c: np.bincount(place, np.concatenate([np.frombuffer(x, kind) for x in frame[c]])) for c, kind in SUMS.items()}
+    return pd.DataFrame({"doc_id": ids} | sums).astype({"n_tokens": "int64", "n_known": "int64"})
 
 
 def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
@@ -138,15 +150,14 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     shards = max(1, round(tokens / SHARD_TOKENS))
 
     def score(frame: pd.DataFrame) -> pd.DataFrame:
-        ids, learn, docs, words, contexts = (
+        ids, learn, docs, words, contexts = (  # ids are differences, which are mostly small; they go back as they came
             [np.frombuffer(x, kind) for x in frame[c]]
             for c, kind in (("ids", np.int64), ("learn", bool), ("docs", np.uint16), ("words", np.uint64), ("contexts", np.uint64))
         )
         docs = [d if len(d) == len(w) else d.view(np.uint32) for d, w in zip(docs, words)]  # wider where a row has more documents
-        ids = [np.cumsum(x) for x in ids]  # they came as differences, which are mostly small
-        first = np.cumsum([0] + [len(x) for x in ids[:-1]])
+        first = np.cumsum([0] + [len(x) for x in ids])
         doc = np.concatenate([d + np.uint32(f) for d, f in zip(docs, first)])
-        ids, learn, words, contexts = (np.concatenate(x) for x in (ids, learn, words, contexts))
+        learn, words, contexts = (np.concatenate(x) for x in (learn, words, contexts))
         order = np.lexsort((contexts, words))
         doc, words, contexts = doc[order], words[order], contexts[order]
         new_word = np.append(True, words[1:] != words[:-1])
@@ -193,13 +204,14 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
         is_known = np.repeat(found[word] >= 0, each)
         scores = np.repeat(np.where(found[word] >= 0, value[word] + more[triple_pair] + most, unseen), each)
         base = np.repeat(np.log10(1.0 + n[word]), each)
-        sums = [np.bincount(doc, x, len(ids)) for x in (None, is_known, base, scores)]
-        return pd.DataFrame(dict(zip(("doc_id", "n_tokens", "n_known", "base", "score"), (ids, *sums)))).astype(
-            {"n_tokens": "int64", "n_known": "int64"}
-        )
+        sums = (np.bincount(doc, x, first[-1]) for x in (None, is_known, base, scores))
+        packed = {c: [part.tobytes() for part in np.split(x.astype(kind), first[1:-1])] for (c, kind), x in zip(SUMS.items(), sums)}
+        return pd.DataFrame({"batch": frame["batch"], "ids": frame["ids"]} | packed)
 
-    schema = "doc_id long, n_tokens long, n_known long, base double, score double"
-    parts = _dealt(texts, frequent, shards).groupBy("shard").applyInPandas(score, schema)
+    shares = _dealt(texts, frequent, shards).groupBy("shard").applyInPandas(
+        score, "batch long, ids binary, n_tokens binary, n_known binary, base binary, score binary"
+    )
+    parts = shares.groupBy("batch").applyInPandas(_added_up, "doc_id long, n_tokens long, n_known long, base double, score double")
     sums = parts.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
     return sums.select(
         "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
