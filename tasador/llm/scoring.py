@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from tasador.llm.scratch import Scratch
 from tasador.llm.trie import Trie
 
-START, END = np.uint64(1), np.uint64(2)  # not words; hashes of words are above them
+END = np.uint64(2)  # not a word; hashes of words are above it
 PRIOR = 300.0
 FREQUENT = 1 << 16
 #: Tokens of all texts that are scored together; a shard's arrays take some 300 bytes for each.
@@ -36,8 +37,21 @@ SHARD_TOKENS = 600_000
 BATCH_TOKENS = 1_000_000
 CACHED_WORDS = 500_000
 MIXER = np.uint64(0x9E3779B97F4A7C15)
-#: What a shard adds up for each text, as it is stored on the way back.
-SUMS = {"n_tokens": np.uint32, "n_known": np.uint32, "base": np.float64, "score": np.float64}
+#: Parts of one that sums of logarithms are rounded to on the way back from the shards.
+FINE = 1 << 32
+#: What a shard adds up for each text, and the step it is counted in.
+SUMS = {"n_tokens": 1, "n_known": 1, "base": 1 / FINE, "score": Trie.STEP}
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed numbers, their first bytes together, then their second ones and so on."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 class WordHashes(dict):
@@ -88,41 +102,48 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return counts.agg(F.sum("n").alias("n"), F.sum("tokens").alias("tokens"))
 
 
-def _dealt(texts: DataFrame, frequent: np.ndarray, shards: int) -> DataFrame:
-    """Tokens with the two words before each, packed in a row for each shard and batch."""
+def _dealt(texts: DataFrame, frequent: np.ndarray, ranks: np.ndarray, shards: int) -> DataFrame:
+    """Tokens with the two words before each, packed in a row for each shard and batch.
+
+    A word before another is known by its rank (from 1) among the frequent
+    words, or else by 32 bits of its hash; the start of a text is 0.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
         for number, (ids, learn, lengths, tokens) in enumerate(_tokens(batches)):
-            before = np.concatenate([[START], tokens[:-1]])
+            at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
+            common = frequent[at] == tokens
+            short = np.where(common, ranks[at], np.maximum(tokens.astype(np.uint32), np.uint32(FREQUENT + 1)))
             starts = np.cumsum(lengths) - lengths
-            before[starts] = START
-            second = np.concatenate([[START], before[:-1]])
-            second[starts] = START
-            common = frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
-            key = (np.where(common, tokens ^ (before * MIXER), tokens) * MIXER) >> np.uint64(32)
+            before = np.concatenate([[0], short[:-1]]).astype(np.uint32)
+            before[starts] = 0
+            second = np.concatenate([[0], before[:-1]]).astype(np.uint32)
+            second[starts] = 0
+            key = (np.where(common, tokens ^ ((before + np.uint64(1)) * MIXER), tokens) * MIXER) >> np.uint64(32)
             shard = ((key * np.uint64(shards)) >> np.uint64(32)).astype(np.int32)
             order = np.lexsort((tokens, shard))
             doc = np.repeat(np.arange(len(ids), dtype=np.uint32), lengths)[order]
-            words, contexts = tokens[order], (before[order] << np.uint64(32)) | (second[order] & np.uint64(0xFFFFFFFF))
+            words, before, second = tokens[order], before[order], second[order]
             at = np.searchsorted(shard[order], np.arange(shards + 1))
             rows = []
             for s in np.flatnonzero(np.diff(at)).tolist():
                 part = slice(at[s], at[s + 1])
                 own, docs = np.unique(doc[part], return_inverse=True)
-                data = (np.diff(ids[own], prepend=0), learn[own], docs.astype(np.uint16 if len(own) <= 1 << 16 else np.uint32), words[part], contexts[part])
-                rows.append((s, task + number, *(x.tobytes() for x in data)))
-            kinds = [pa.int32(), pa.int64()] + [pa.binary()] * 5
-            names = ["shard", "batch", "ids", "learn", "docs", "words", "contexts"]
+                data = (np.diff(ids[own], prepend=0), learn[own], docs.astype(np.uint32), np.diff(words[part], prepend=np.uint64(0)))
+                rows.append((s, task + number, *map(_packed, (*data, before[part], second[part]))))
+            kinds = [pa.int32(), pa.int64()] + [pa.binary()] * 6
+            names = ["shard", "batch", "ids", "learn", "docs", "words", "before", "second"]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    return texts.mapInArrow(run, "shard int, batch long, ids binary, learn binary, docs binary, words binary, contexts binary")
+    schema = "shard int, batch long, ids binary, learn binary, docs binary, words binary, before binary, second binary"
+    return texts.mapInArrow(run, schema)
 
 
 def _added_up(frame: pd.DataFrame) -> pd.DataFrame:
     """The sums of each text of a batch over all shards; ids come as differences."""
-    ids, place = np.unique(np.concatenate([np.cumsum(np.frombuffer(x, np.int64)) for x in frame["ids"]]), return_inverse=True)
-    sums = {c: np.bincount(place, np.concatenate([np.frombuffer(x, kind) for x in frame[c]])) for c, kind in SUMS.items()}
+    ids, place = np.unique(np.concatenate([np.cumsum(_unpacked(x, np.int64)) for x in frame["ids"]]), return_inverse=True)
+    sums = {c: np.bincount(place, np.concatenate([_unpacked(x, np.int64) for x in frame[c]])) * step for c, step in SUMS.items()}
     return pd.DataFrame({"doc_id": ids} | sums).astype({"n_tokens": "int64", "n_known": "int64"})
 
 
@@ -145,19 +166,23 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     common = counts.where(F.col("tokens") * FREQUENT >= tokens).orderBy("word").collect()
     frequent = np.array([r["word"] for r in common] or [0], np.uint64)
     frequent_n = np.array([r["n"] for r in common] or [0], np.int64)
+    ranks = np.empty(len(frequent), np.uint32)
+    ranks[np.argsort([-r["tokens"] for r in common] or [0], kind="stable")] = np.arange(1, len(frequent) + 1)
     discount = min(0.9, max(0.1, once / (once + 2 * twice))) if once else 0.5
     unseen = np.log10(discount * distinct / total) if total else 0.0
     shards = max(1, round(tokens / SHARD_TOKENS))
 
     def score(frame: pd.DataFrame) -> pd.DataFrame:
-        ids, learn, docs, words, contexts = (  # ids are differences, which are mostly small; they go back as they came
-            [np.frombuffer(x, kind) for x in frame[c]]
-            for c, kind in (("ids", np.int64), ("learn", bool), ("docs", np.uint16), ("words", np.uint64), ("contexts", np.uint64))
+        learn, docs, before, second = (
+            [_unpacked(x, kind) for x in frame[c]]
+            for c, kind in (("learn", bool), ("docs", np.uint32), ("before", np.uint32), ("second", np.uint32))
         )
-        docs = [d if len(d) == len(w) else d.view(np.uint32) for d, w in zip(docs, words)]  # wider where a row has more documents
-        first = np.cumsum([0] + [len(x) for x in ids])
+        first = np.cumsum([0] + [len(x) for x in learn])
         doc = np.concatenate([d + np.uint32(f) for d, f in zip(docs, first)])
-        learn, words, contexts = (np.concatenate(x) for x in (learn, words, contexts))
+        words = np.concatenate([np.cumsum(_unpacked(x, np.uint64)) for x in frame["words"]])
+        learn = np.concatenate(learn)
+        contexts = np.concatenate(before).astype(np.uint64) << np.uint64(32) | np.concatenate(second)
+        del docs, before, second
         order = np.lexsort((contexts, words))
         doc, words, contexts = doc[order], words[order], contexts[order]
         new_word = np.append(True, words[1:] != words[:-1])
@@ -202,19 +227,21 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
         each = np.diff(np.append(triple, len(words)))
         word = pair_word[triple_pair]
         is_known = np.repeat(found[word] >= 0, each)
-        scores = np.repeat(np.where(found[word] >= 0, value[word] + more[triple_pair] + most, unseen), each)
+        scores = np.repeat(np.where(found[word] >= 0, value[word] + more[triple_pair] + most, 0.0), each)
         base = np.repeat(np.log10(1.0 + n[word]), each)
-        sums = (np.bincount(doc, x, first[-1]) for x in (None, is_known, base, scores))
-        packed = {c: [part.tobytes() for part in np.split(x.astype(kind), first[1:-1])] for (c, kind), x in zip(SUMS.items(), sums)}
+        sums = zip(SUMS.items(), (None, is_known, base, scores))
+        counted = {c: np.rint(np.bincount(doc, x, first[-1]) / step).astype(np.int64) for (c, step), x in sums}
+        packed = {c: [_packed(part) for part in np.split(x, first[1:-1])] for c, x in counted.items()}
         return pd.DataFrame({"batch": frame["batch"], "ids": frame["ids"]} | packed)
 
-    shares = _dealt(texts, frequent, shards).groupBy("shard").applyInPandas(
+    shares = _dealt(texts, frequent, ranks, shards).groupBy("shard").applyInPandas(
         score, "batch long, ids binary, n_tokens binary, n_known binary, base binary, score binary"
     )
     parts = shares.groupBy("batch").applyInPandas(_added_up, "doc_id long, n_tokens long, n_known long, base double, score double")
+    unknown = F.col("n_tokens") - F.col("n_known")
     sums = parts.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
     return sums.select(
         "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * F.lit(float(np.log10(total + distinct + 1)))).alias("base_score"),
-        (F.col("score") + F.lit(float(np.log10(PRIOR / (2 * starts + PRIOR))))).alias("score"),
+        (F.col("score") + unknown * F.lit(float(unseen)) + F.lit(float(np.log10(PRIOR / (2 * starts + PRIOR))))).alias("score"),
     )
