@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tasador.config import RunConfig
 from tasador.functions import listing as L
 from tasador.functions.parsing import normalize_text
+from tasador.operators.components import linked_groups
 from tasador.operators.quantiles import exact_percentiles
 from tasador.plans.cleaning import latest_per_listing, prepare_listings, price_per_m2
 from tasador.plans.market import medians
@@ -125,19 +126,26 @@ def time_on_market(history: DataFrame, newest: DataFrame) -> DataFrame:
     return counts.join(medians(urls, by, {"dias_mediana": "days", "variacion_mediana_pct": "change"}), by, "left")
 
 
-def one_listing_per_property(raw: DataFrame, cfg: RunConfig) -> DataFrame:
-    """One row per snapshot and property, however many URLs offer it.
+def _with_address_key(raw: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Priced rows with ``huella``, a hash of street, number, floor, zone, operation and total area.
 
-    A property is known by street, number, floor, zone, operation and total
-    area; without a street, number or area a listing is a property of its own.
-    The newest listing stays, the cheapest of several.
+    Without a street, number or area it is the URL's hash, which no other URL shares.
     """
     rows = prepare_listings(raw, cfg, [DAY, "calle", "numero", "piso"]).where("precio_usd is not null")
     text = {c: F.coalesce(normalize_text(F.col(c)), F.lit("")) for c in ("calle", "numero", "piso", "zona", "tipo_operacion")}
     area = F.coalesce(F.col("m2_totales").cast("string"), F.lit(""))
     address = F.concat_ws("|", *text.values(), area)
     known = (text["calle"] != "") & (text["numero"] != "") & (area != "")
-    rows = rows.withColumn("huella", F.md5(F.when(known, address).otherwise(F.col("url")).cast("binary")))
+    return rows.withColumn("huella", F.md5(F.when(known, address).otherwise(F.col("url")).cast("binary")))
+
+
+def one_listing_per_property(raw: DataFrame, cfg: RunConfig) -> DataFrame:
+    """One row per snapshot and property, however many URLs offer it.
+
+    A property is known by its address and total area. The newest listing
+    stays, the cheapest of several.
+    """
+    rows = _with_address_key(raw, cfg)
     newest_first = F.datediff(F.lit("1970-01-01").cast("date"), F.col("fecha_publicacion")).alias("age")
     kept = F.min(F.struct(newest_first, "precio_usd", "url", "fecha_publicacion")).alias("kept")
     groups = rows.groupBy(DAY, "huella").agg(
@@ -146,6 +154,29 @@ def one_listing_per_property(raw: DataFrame, cfg: RunConfig) -> DataFrame:
     return groups.select(DAY, "huella", "kept.url", "kept.precio_usd", "kept.fecha_publicacion", "n_urls", "precio_min", "precio_max")
 
 
+def property_histories(raw: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Time on offer and first and last price of each property, over all snapshots and URLs.
+
+    URLs with the same address in any snapshots are one property, also through
+    other URLs: one whose address was corrected joins those of both addresses.
+    """
+    rows = _with_address_key(raw, cfg).select(DAY, "url", "huella", "precio_usd", "fecha_publicacion")
+    addresses = rows.select("huella", "url").distinct()
+    first = addresses.groupBy("huella").agg(F.min("url").alias("a"))
+    groups = linked_groups(addresses.join(first, "huella").select("a", F.col("url").alias("b")))
+    rows = rows.join(groups.withColumnRenamed("member", "url"), "url", "left")
+    newest_first = F.datediff(F.lit("1970-01-01").cast("date"), F.col(DAY)).alias("age")
+    return rows.groupBy(F.coalesce("first", "url").alias("propiedad")).agg(
+        F.countDistinct("url").alias("n_urls"),
+        F.countDistinct(DAY).alias("n_snapshots"),
+        F.min(DAY).alias("primera_snapshot"),
+        F.max(DAY).alias("ultima_snapshot"),
+        F.min("fecha_publicacion").alias("primera_publicacion"),
+        F.min(F.struct(DAY, "precio_usd"))["precio_usd"].alias("precio_inicial"),
+        F.min(F.struct(newest_first, "precio_usd"))["precio_usd"].alias("precio_final"),
+    )
+
+
 def listing_states(history: DataFrame) -> DataFrame:
     """Each URL as a snapshot of :func:`silver_history` offers it: its newest row, the dearest of several."""
     newest = F.max(F.struct("fecha_publicacion", *OFFERED)).alias("newest")

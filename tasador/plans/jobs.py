@@ -281,6 +281,12 @@ def estimate_prices_job(spark: SparkSession, data_dir: str, config: RunConfig |
     return estimate_prices(build_silver_history_job(spark, data_dir, config))
 
 
+def yield_by_comparables_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    from tasador.plans.valuation import yield_by_comparables
+
+    return yield_by_comparables(build_silver_history_job(spark, data_dir, config))
+
+
 def monthly_median_price_by_zone_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
     return market.monthly_median_price_by_zone(_star(spark, data_dir, config).wide())
 
@@ -668,6 +674,12 @@ def purge_cross_listings_job(spark: SparkSession, data_dir: str, config: RunConf
     return one_listing_per_property(read_table(spark, data_dir, SNAPSHOTS), resolve(spark, config))
 
 
+def property_histories_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    from tasador.plans.history import property_histories
+
+    return property_histories(read_table(spark, data_dir, SNAPSHOTS), resolve(spark, config))
+
+
 def load_listing_history_job(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Adds the snapshots to the listing history kept for this input folder."""
     from tasador.plans.history import load_listing_history

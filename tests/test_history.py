@@ -1,5 +1,7 @@
 """Snapshots over time, on small made-up listings with results worked out by hand."""
 
+import random
+import statistics
 import tempfile
 from dataclasses import replace
 from datetime import date
@@ -9,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tasador import rules
-from tasador.plans import history, market
+from tasador.operators.components import linked_groups
+from tasador.plans import history, market, valuation
 from tasador.schemas import LANDING_COLUMNS
 from tasador.sources.warehouse import Warehouse
 
@@ -139,3 +142,57 @@ def test_drift_of_raw_columns(snapshots):
     assert got["zona"] == (4, 25.0, 50.0, 25.0, 0.25)
     assert got["url"] == (4, 0.0, 0.0, 50.0, 0.5)
     assert got["piso"] == (4, 100.0, 100.0, 0.0, 0.0)
+
+
+def test_linked_groups_match_a_search(spark):
+    rng = random.Random(5)
+    chain = [(f"c{i:02}", f"c{i + 1:02}") for i in range(40)]
+    star = [("s", f"s{i}") for i in range(30)]
+    links = [*chain, *star, *((f"r{rng.randrange(60):02}", f"r{rng.randrange(60):02}") for _ in range(35)), ("x", "x"), ("y", "x")] * 2
+    rng.shuffle(links)
+    first = {v: v for link in links for v in link}
+    for _ in first:
+        for a, b in links:
+            first[a] = first[b] = min(first[a], first[b])
+    alone = {v for v in first if not any(v in link and link[0] != link[1] for link in links)}
+    got = linked_groups(spark.createDataFrame(links, "a string, b string")).collect()
+    assert sorted(map(tuple, got)) == sorted((v, f) for v, f in first.items() if v not in alone)
+    assert linked_groups(spark.createDataFrame([("x", "x")], "a string, b string")).count() == 0
+
+
+def test_a_property_is_followed_through_new_urls(snapshots, cfg):
+    old, corrected = {"calle": "Mitre", "numero": "12"}, {"calle": "Mitre", "numero": "21"}
+    raw = snapshots(
+        (AUG, "d", 100, old), (AUG, "c", 120, old | {"fecha": "2024-07-01"}), (AUG, "c", 120, old | {"fecha": "2024-07-01"}),
+        (SEP, "d", 95, corrected), (OCT, "b", 90, corrected), (OCT, "a", "NaN", corrected),
+        (AUG, "e", 70, {}), (OCT, "f", 70, {}), (OCT, "g", "consultar", old),
+    )
+    got = {r["propiedad"][-1]: tuple(r)[1:] for r in history.property_histories(raw, cfg).collect()}
+    start, usual = date(2024, 7, 1), date(2024, 7, 22)
+    assert got == {
+        "a": (4, 3, AUG, OCT, start, 100.0, 90.0), "e": (1, 1, AUG, AUG, usual, 70.0, 70.0), "f": (1, 1, OCT, OCT, usual, 70.0, 70.0),
+    }
+    assert history.property_histories(raw.where("false"), cfg).count() == 0
+
+
+def test_yields_from_the_nearest_rentals(spark):
+    rng = random.Random(3)
+    rows = [
+        (rng.choice([AUG, SEP]), f"u{rng.randrange(500)}", Decimal(rng.randrange(0, 900)), "casa", rng.choice(["venta", "alquiler", "alquiler"]),
+         "pilar", rng.choice(["norte"] * 5 + ["sur"]), Decimal(rng.choice([40, 50, 50, 50, rng.randrange(30, 90)])))
+        for _ in range(400)
+    ]
+    rows = list({r[:3]: r for r in rows}.values()) + [(AUG, "alone", Decimal(100), "ph", "venta", "pilar", "norte", Decimal(50))]
+    names = "snapshot_date date, url string, precio_usd decimal(15,2), tipo_propiedad string, tipo_operacion string"
+    table = spark.createDataFrame(rows, f"{names}, partido string, region string, m2_totales decimal(10,2)")
+    expected = {}
+    for day, url, price, kind, operation, _, region, area in rows:
+        if operation == "venta" and price > 0:
+            same = [r for r in rows if (r[0], r[3], r[4], r[6]) == (day, kind, "alquiler", region) and r[2] > 0]
+            rents = [float(r[2]) for r in sorted(same, key=lambda r: (abs(r[7] - area), r[1], r[2]))[:10]]
+            rent = statistics.median(rents) if rents else None
+            expected[day, url, price] = (len(rents), rent, pytest.approx(rent * 12 / float(price) * 100) if rents else None)
+    got = valuation.yield_by_comparables(table).collect()
+    assert len(got) == len(expected)
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in got} == expected
+    assert expected[AUG, "alone", Decimal(100)] == (0, None, None)
