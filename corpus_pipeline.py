@@ -27,8 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines that stand earlier; those that had nothing else go."""
-    kept = dedup_lines(docs).where((F.col("lines_removed") == 0) | (F.trim("text") != ""))
+    """Documents without lines that stand earlier; those that had nothing else but white space go."""
+    kept = dedup_lines(docs).where((F.col("lines_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     n_chars = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return kept.withColumn("n_chars", n_chars.cast("long")).select(docs.columns)
 
