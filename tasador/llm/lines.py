@@ -96,8 +96,8 @@ def dedup_lines(docs: DataFrame, min_words: int = SHORT_LINE, text: str = "text"
     # Both joins are shuffled at any size: what they add grows with the documents.
     repeated = windows.join(earliest.where("n > 1").hint("merge"), ["fingerprint", "around"]).where(place > F.col("earliest"))
     runs = repeated.select("doc_id", F.struct("first", "last").alias("run")).groupBy("doc_id")
-    runs = scratch.put(runs.agg(F.collect_set("run").alias("_runs")), "runs")  # at most one for each line of a document
-    changed = docs.join(runs.hint("merge"), "doc_id", "left").select(*(docs[c] for c in docs.columns), "_runs")
+    runs = scratch.put(runs.agg(F.collect_set("run").alias("runs_removed")), "runs")  # at most one for each line of a document
+    changed = docs.join(runs.hint("merge"), "doc_id", "left").select(*(docs[c] for c in docs.columns), "runs_removed")
     at = docs.columns.index(text)
     names = [*docs.columns, "lines_removed", "runs_removed"]
 

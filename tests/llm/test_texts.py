@@ -205,6 +205,14 @@ def test_a_short_line_of_many_documents_stays_once(spark):
     assert {i: r["text"] for i, r in kept.items()} == {i: text if i == 0 else f"text number {i}\nend {i}" for i, text in rows}
 
 
+def test_line_removal_keeps_columns_of_any_name(spark):
+    names = ["_runs", "run", "first", "last", "fingerprint", "around", "earliest", "n"]
+    rows = [(i, "the same line in both texts", *names) for i in (1, 2)]
+    got = dedup_lines(spark.createDataFrame(rows, ["doc_id", "text", *names]))
+    assert got.columns == ["doc_id", "text", *names, "lines_removed", "runs_removed"]
+    assert sorted(map(tuple, got.collect())) == [(*rows[0], 0, 0), (2, "", *names, 1, 1)]
+
+
 def test_mix_comes_near_its_targets(spark, empty):
     rng = random.Random(5)
     rows = [(i, "w " * rng.randint(0, 9), rng.choice(["a"] * 6 + ["b", None])) for i in range(3000)] + [(3000, None, "c")]
