@@ -26,6 +26,9 @@ TABLES = 6
 PROBES = 4
 WIDTH = 1.4
 BLOCK = 2048
+#: Vectors that are put in their cells, and near pairs that are looked at, at a time: both bound a task's memory.
+PORTION = 512
+PAIRS = 1 << 15
 #: The 240 lattice points next to the origin: two entries of 1 or -1, or eight halves with an even number of minus signs.
 NEIGHBOURS = np.array(
     [[a * (i == x) + b * (i == y) for i in range(8)] for x, y in combinations(range(8), 2) for a, b in product((1, -1), repeat=2)]
@@ -76,7 +79,7 @@ def _in_cells(classes: DataFrame) -> DataFrame:
     """A row for each class and cell: ``cell``, ``id``, ``n``, ``cells``, ``vector``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(start, PORTION) for b in batches for start in range(0, len(b), PORTION)):
             for rows, matrix in matrices(batch["vector"]):
                 cells = lattice_cells(_unit(matrix)) ^ batch["salt"].to_numpy()[rows][:, None]
                 each = np.repeat(rows, cells.shape[1])
@@ -86,29 +89,47 @@ def _in_cells(classes: DataFrame) -> DataFrame:
                 columns = [pa.array(cells.ravel()), taken["id"], taken["n"], again, taken["vector"]]
                 yield pa.record_batch(columns, ["cell", "id", "n", "cells", "vector"])
 
-    schema = "cell long, id long, n long, cells array<long>, vector array<double>"
+    schema = f"cell long, id long, n long, cells array<long>, vector {classes.schema['vector'].dataType.simpleString()}"
     return classes.mapInArrow(run, schema)
 
 
+def near_pairs(unit: np.ndarray, least: float, part: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows at a cosine of ``least`` or more, at most ``PAIRS`` at a time.
+
+    Where the rows are of two parts, only pairs between the parts."""
+    two = part.min() != part.max()
+    for start in range(0, len(unit), PORTION):
+        near = np.triu(unit[start : start + PORTION] @ unit[start:].T >= least, 1)
+        if two:
+            near &= part[start : start + PORTION, None] != part[start:]
+        a, b = np.nonzero(near)
+        for at in range(0, len(a), PAIRS):
+            yield a[at : at + PAIRS] + start, b[at : at + PAIRS] + start
+
+
+def joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The first row of each row's group, once the groups of each pair ``a``, ``b`` are one."""
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
+        root = root.copy()
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _compared(blocks: DataFrame, least: float) -> DataFrame:
     """Links found in each block: ``id``, ``links`` to others, ``root`` (one that it is joined with)."""
 
     def compare(ids: np.ndarray, n: np.ndarray, part: np.ndarray, cells: np.ndarray, unit: np.ndarray, cell: int):
-        near = np.triu(unit @ unit.T >= least, 1)
-        if part.min() != part.max():
-            near &= part[:, None] != part
-        a, b = np.nonzero(near)
-        # A pair that meets in several cells counts in the one with the smallest key.
-        common = np.where((cells[a][:, :, None] == cells[b][:, None, :]).any(axis=2), cells[a], np.iinfo(np.int64).max)
-        counted = common.min(axis=1, initial=np.iinfo(np.int64).max) == cell
-        a, b = a[counted], b[counted]
-        links = np.bincount(a, n[b], len(ids)) + np.bincount(b, n[a], len(ids))
-        root, before = np.arange(len(ids)), None
-        while before is None or (root != before).any():
-            before = root.copy()
-            np.minimum.at(root, a, root[b])
-            np.minimum.at(root, b, root[a])
-            root = root[root]
+        links, root = np.zeros(len(ids)), np.arange(len(ids))
+        for a, b in near_pairs(unit, least, part):
+            # A pair that meets in several cells counts in the one with the smallest key.
+            common = np.where((cells[a][:, :, None] == cells[b][:, None, :]).any(axis=2), cells[a], np.iinfo(np.int64).max)
+            counted = common.min(axis=1, initial=np.iinfo(np.int64).max) == cell
+            a, b = a[counted], b[counted]
+            links += np.bincount(a, n[b], len(ids)) + np.bincount(b, n[a], len(ids))
+            root = joined(root, a, b)
         linked = links > 0
         return ids[linked], links[linked].astype(np.int64), ids[root[linked]]
 
@@ -143,7 +164,9 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.93, vector: str = "
     usable = F.col("label").isNotNull() & finite(vector) & F.exists(vector, lambda x: x != 0)
     plain = F.col(vector).cast("array<double>")
     key = F.when(usable, F.struct(F.xxhash64("label", plain).alias("x"), F.hash(plain, "label").alias("y")))
-    rows = scratch.put(vectors.select("vec_id", "label", plain.alias("vector"), key.alias("key")), "rows")
+    single = vectors.schema[vector].dataType.simpleString() == "array<float>"  # half the size, and exact
+    stored = F.col(vector) if single else plain
+    rows = scratch.put(vectors.select("vec_id", "label", stored.alias("vector"), key.alias("key")), "rows")
     classes = rows.where("key is not null").groupBy("key").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("n"), F.first("label").alias("label"), F.first("vector").alias("vector")
     )
@@ -152,7 +175,8 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.93, vector: str = "
     full = placed.groupBy("cell").count().where(F.col("count") > BLOCK)
     parts = full.select("cell", F.ceil(F.col("count") / BLOCK).cast("int").alias("parts"))
     # The members of a full cell are dealt into parts, and each pair of parts is a block.
-    placed = placed.join(parts, "cell", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    # Few cells are full, so their sizes go to the rows, not the rows to them.
+    placed = placed.join(F.broadcast(parts), "cell", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     placed = placed.withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     with_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     block = F.when(F.col("parts") == 1, F.col("cell")).otherwise(

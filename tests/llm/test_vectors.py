@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tasador.llm.pages import main_text
 from tasador.llm.topk import top_k
-from tasador.llm.vectors import lattice_cells, near_vectors
+from tasador.llm.vectors import PAIRS, joined, lattice_cells, near_pairs, near_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, n string"
 
@@ -60,6 +60,24 @@ def test_vectors_at_the_limit_share_a_cell():
     assert shared.mean() >= 0.9998
 
 
+def test_near_pairs_come_in_bounded_portions():
+    rng = np.random.default_rng(3)
+    unit = np.concatenate([np.tile(rng.normal(size=8), (600, 1)), rng.normal(size=(100, 8))])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    part = rng.integers(0, 2, len(unit))
+    for parts in (np.zeros(len(unit), int), part):
+        portions = list(near_pairs(unit, 0.93, parts))
+        assert len(portions) > 1 and max(len(a) for a, _ in portions) <= PAIRS
+        expected = np.triu(unit @ unit.T >= 0.93, 1)
+        if parts is part:
+            expected &= part[:, None] != part
+        assert sorted(zip(*map(np.concatenate, zip(*portions)))) == sorted(zip(*np.nonzero(expected)))
+    root = np.arange(7)
+    for a, b in (([5, 1], [6, 2]), ([2, 3], [6, 4])):
+        root = joined(root, np.array(a), np.array(b))
+    assert root.tolist() == [0, 1, 1, 3, 3, 1, 1]
+
+
 def test_article_without_what_stands_around_it():
     page = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
       <header><p>Site name, with a slogan, and more</p></header><nav><ul><li><a href="/">Home</a></ul></nav>
