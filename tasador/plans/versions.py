@@ -40,9 +40,9 @@ class Draft(Warehouse):
 
     def overwrite(
         self, df: DataFrame, layer: str, table: str, cluster_by: Sequence[str] = (), comment: str | None = None,
-        tie_breaker: str | None = None,
+        tie_breaker: str | None = None, rows: int | None = None,
     ) -> DataFrame:
-        return write_clustered(df, self.folder(layer, table), cluster_by, tie_breaker)
+        return write_clustered(df, self.folder(layer, table), cluster_by, tie_breaker, rows)
 
 
 class VersionedWarehouse:

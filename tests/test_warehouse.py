@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tasador.plans import market, refresh
 from tasador.plans.jobs import landing_lines
-from tasador.sources.warehouse import Warehouse
+from tasador.sources.warehouse import Warehouse, write_clustered
 from tests.helpers import rows_of
 
 
@@ -124,3 +124,19 @@ def test_hot_cluster_key_is_split_across_files(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert len(stored.inputFiles()) > 1
     assert stored.count() == 20000
+
+
+def test_small_clustered_table_is_written_without_sampling(spark):
+    df = spark.range(0, 20000, 1, 4).withColumn("day", F.col("id") % 7)
+    context = spark.sparkContext
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    context.setJobGroup("small-write", "one job writes, one reads the schema")
+    try:
+        stored = write_clustered(df, tempfile.mkdtemp(prefix="wh-", dir="/tmp") + "/small", ["day"], "id", rows=20000)
+        assert len(context.statusTracker().getJobIdsForGroup("small-write")) == 2
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert len(stored.inputFiles()) == 1
+    assert [r["day"] for r in stored.collect()] == sorted(i % 7 for i in range(20000))
