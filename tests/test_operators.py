@@ -1,5 +1,7 @@
 """Generic operators on small hand-made tables."""
 
+from inspect import signature
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,13 @@ def test_keep_first_breaks_ties(spark):
     ]
 
 
+def test_hash_keys_need_few_offsets(spark):
+    df = spark.range(30000).select(F.md5(F.col("id").cast("string")).alias("h"))
+    keyed = dense_keys_by_hash(df, "k", "h")
+    assert keyed.where(F.col("k").between(1, 30000)).select("k").distinct().count() == 30000
+    assert df.select(F.substring("h", 1, signature(dense_keys_by_hash).parameters["prefix_chars"].default)).distinct().count() <= 4096
+
+
 def test_hash_keys_equal_global_row_number(spark):
     df = spark.range(5000).select(F.md5(F.col("id").cast("string")).alias("h"))
     keyed = dense_keys_by_hash(df, "k", "h", prefix_chars=2)
