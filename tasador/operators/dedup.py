@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each ``keys`` group under ``order``.
 
-    Filtering on ``row_number() == 1`` lets Spark insert a partial group limit
-    before the shuffle, so a key repeated in many partitions sends only one
-    row per partition through it.
+    Rows meet by key before they are sorted. Sorting them where they are read
+    too would drop few rows where most keys differ, and large input files
+    would spill.
     """
-    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    met = df.withColumn("_key", F.xxhash64(*keys)).repartition("_key")
+    w = Window.partitionBy("_key", *keys).orderBy(*order)
+    return met.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_key")
 
 
 def text_order(cols: Sequence[str]) -> list[Column]:

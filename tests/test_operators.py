@@ -31,6 +31,13 @@ def test_keep_first_breaks_ties(spark):
     ]
 
 
+def test_keep_first_sorts_after_rows_have_met(spark, capsys):
+    df = spark.range(100).select(F.col("id").alias("k"), (F.col("id") % 3).alias("d"))
+    keep_first(df, ["k"], [F.col("d")]).explain()
+    before_shuffle = capsys.readouterr().out.partition("Exchange hashpartitioning")[2]
+    assert before_shuffle and "Sort [" not in before_shuffle
+
+
 def test_hash_keys_need_few_offsets(spark):
     df = spark.range(30000).select(F.md5(F.col("id").cast("string")).alias("h"))
     keyed = dense_keys_by_hash(df, "k", "h")
