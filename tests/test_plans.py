@@ -56,3 +56,9 @@ def test_market_median_shuffles_on_value_not_only_group(spark, raw, cfg):
     )
     text = plan_text(market.market_by_zone(wide))
     assert "hashpartitioning(region" in text.replace(" ", "")
+
+
+def test_silver_rows_are_shuffled_once_to_choose_and_number_them(raw, cfg):
+    text = plan_text(cleaning.build_silver(cleaning.latest_in_places(cleaning.prepare_listings(raw, cfg)), cfg))
+    rows = text[:text.index("BroadcastExchange")]  # the rest counts the buckets
+    assert rows.count("Exchange hashpartitioning") == 1
